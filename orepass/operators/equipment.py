@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
 from orepass.functions.text import fold, integer_text_value, is_integer_text
-from orepass.operators.lookup import sized_broadcast
 
 
 def feed_values(equipment: DataFrame, cfg: EnrichConfig) -> DataFrame:
@@ -33,14 +32,13 @@ def loader_label_ids(equipment: DataFrame, target_labels: DataFrame, cfg: Enrich
     """(equip_id, load_attr_id): smallest target label, any attribute, spelled like the name."""
     labels = target_labels.groupBy(fold("label").alias("k")).agg(F.min("label_id").alias("load_attr_id"))
     return equipment.select("equip_id", fold("name").alias("k")).join(
-        sized_broadcast(labels, cfg.broadcast_row_limit), "k"
+        labels, "k"
     ).select("equip_id", "load_attr_id")
 
 
 def class_label_ids(equipment: DataFrame, type_attrs: DataFrame, target_labels: DataFrame,
                     cfg: EnrichConfig) -> DataFrame:
     """(equip_id, class_attr_id): equipment type -> class labels -> target class label."""
-    limit = cfg.broadcast_row_limit
     classes = type_attrs.where(F.col("attr_id") == cfg.equipment_class_attr).select(
         "type_id", fold("label").alias("k")
     )
@@ -48,24 +46,23 @@ def class_label_ids(equipment: DataFrame, type_attrs: DataFrame, target_labels:
         fold("label").alias("k"), "label_id"
     )
     per_type = (
-        classes.join(sized_broadcast(targets, limit), "k")
+        classes.join(targets, "k")
         .groupBy("type_id")
         .agg(F.min("label_id").alias("class_attr_id"))
     )
     return equipment.select("equip_id", "type_id").join(
-        sized_broadcast(per_type, limit), "type_id"
+        per_type, "type_id"
     ).select("equip_id", "class_attr_id")
 
 
 def equipment_profile(equipment: DataFrame, type_attrs: DataFrame, target_labels: DataFrame,
                       cfg: EnrichConfig) -> DataFrame:
     """One prepared row per equipment item: feed number, loader label and class label."""
-    limit = cfg.broadcast_row_limit
     feed = feed_values(equipment, cfg).groupBy("equip_id").agg(F.min("feed_number").alias("feed_number"))
     out = equipment.select("equip_id", "name", "type_id")
     for side in (feed, loader_label_ids(equipment, target_labels, cfg),
                  class_label_ids(equipment, type_attrs, target_labels, cfg)):
-        out = out.join(sized_broadcast(side, limit), "equip_id", "left")
+        out = out.join(side, "equip_id", "left")
     return out.select("equip_id", "name", "type_id", "feed_number", "load_attr_id", "class_attr_id")
 
 
@@ -100,7 +97,7 @@ def equipment_feed_id_check(equipment: DataFrame, cfg: EnrichConfig) -> DataFram
         F.size(comments).cast("int").alias("feed_values"),
         F.size(numbers).cast("int").alias("numeric_values"),
     )
-    return base.join(sized_broadcast(sharers, cfg.broadcast_row_limit), "k", "left").select(
+    return base.join(sharers, "k", "left").select(
         "equip_id",
         "feed_values",
         "numeric_values",

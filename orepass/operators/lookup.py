@@ -28,6 +28,26 @@ def sized_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
+def sized_broadcasts(dims: dict[str, DataFrame], max_rows: int,
+                     cache: bool = False) -> dict[str, DataFrame]:
+    """`sized_broadcast` for several dimensions, checked together in one Spark job.
+
+    Each dimension contributes one bounded count (at most max_rows + 1 rows are
+    read from it), so the check costs one small job however many there are.
+    """
+    if not dims:
+        return {}
+    if cache:
+        dims = {n: d.cache() for n, d in dims.items()}
+    names = list(dims)
+    counts = None
+    for n in names:
+        c = dims[n].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("dim"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r["dim"]: r["n"] for r in counts.collect()}
+    return {n: F.broadcast(d) if sizes[n] <= max_rows else d for n, d in dims.items()}
+
+
 def smallest_per_key(df: DataFrame, keys: Sequence[str], value: str,
                      carry: Sequence[str] = ()) -> DataFrame:
     """One row per key: the smallest non-NULL `value`, plus `carry` columns of that row."""
@@ -50,12 +70,9 @@ def lookup(fact: DataFrame, dim: DataFrame, on: dict[str, Column],
     """
     d = sized_broadcast(dim, broadcast_rows) if broadcast_rows is not None else dim
     names = list(on)
-    tmp = {k: f"_lk_{k}" for k in names}
-    f2 = fact.withColumns({tmp[k]: expr for k, expr in on.items()})
     d2 = d.withColumnsRenamed({k: f"_dk_{k}" for k in names})
     cond = None
-    for k in names:
-        c = F.col(tmp[k]) == F.col(f"_dk_{k}")
+    for k, expr in on.items():
+        c = expr == F.col(f"_dk_{k}")
         cond = c if cond is None else cond & c
-    out = f2.join(d2, cond, "left")
-    return out.drop(*tmp.values(), *[f"_dk_{k}" for k in names])
+    return fact.join(d2, cond, "left").drop(*[f"_dk_{k}" for k in names])

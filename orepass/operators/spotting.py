@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
 from orepass.functions.text import code_of, fold
-from orepass.operators.lookup import sized_broadcast
 
 
 def spotted_descriptions(matrix: DataFrame, target_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
@@ -33,7 +32,7 @@ def spotted_descriptions(matrix: DataFrame, target_labels: DataFrame, cfg: Enric
         fold("converted").alias("code_key"), "spotted", fold("spotted").alias("spot_key")
     )
     return (
-        rows.join(sized_broadcast(desc, cfg.broadcast_row_limit), "spot_key", "left")
+        rows.join(desc, "spot_key", "left")
         .select(
             "code_key",
             "spotted",

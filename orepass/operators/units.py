@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
 from orepass.functions.text import fold
-from orepass.operators.lookup import sized_broadcast
 
 
 def unit_ancestors(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
@@ -19,14 +18,9 @@ def unit_ancestors(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
 
     operation_id is the pit row's parent_id as stored. Unit types are not checked.
     """
-    limit = cfg.broadcast_row_limit
     node = units.select("unit_id", "parent_id")
-    parent = sized_broadcast(
-        units.select(F.col("unit_id").alias("p_id"), F.col("parent_id").alias("p_parent")), limit
-    )
-    grand = sized_broadcast(
-        units.select(F.col("unit_id").alias("g_id"), F.col("parent_id").alias("g_parent")), limit
-    )
+    parent = units.select(F.col("unit_id").alias("p_id"), F.col("parent_id").alias("p_parent"))
+    grand = units.select(F.col("unit_id").alias("g_id"), F.col("parent_id").alias("g_parent"))
     return (
         node.join(parent, F.col("parent_id") == F.col("p_id"), "left")
         .join(grand, F.col("p_parent") == F.col("g_id"), "left")
@@ -53,7 +47,7 @@ def category_ids(unit_attributes: DataFrame, target_labels: DataFrame, attr_name
         fold("label").alias("k"), "label_id"
     )
     return (
-        cats.join(sized_broadcast(targets, cfg.broadcast_row_limit), "k")
+        cats.join(targets, "k")
         .groupBy("unit_id")
         .agg(F.min("label_id").alias(out))
     )
@@ -69,7 +63,7 @@ def hopper_crushers(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
         .groupBy("parent_id")
         .agg(F.min("unit_id").alias("crusher_unit_id"), F.count(F.lit(1)).alias("crushers"))
     )
-    return hoppers.join(sized_broadcast(crushers, cfg.broadcast_row_limit), "parent_id", "left").select(
+    return hoppers.join(crushers, "parent_id", "left").select(
         "unit_id", "crusher_unit_id", F.coalesce("crushers", F.lit(0)).alias("crushers")
     )
 
@@ -77,7 +71,6 @@ def hopper_crushers(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
 def unit_profile(units: DataFrame, unit_attributes: DataFrame, target_labels: DataFrame,
                  cfg: EnrichConfig) -> DataFrame:
     """One prepared row per unit: tree position, category text and ids, hopper crusher."""
-    limit = cfg.broadcast_row_limit
     category = designated_labels(unit_attributes, cfg).groupBy("unit_id").agg(
         F.min("label").alias("category")
     )
@@ -88,7 +81,7 @@ def unit_profile(units: DataFrame, unit_attributes: DataFrame, target_labels: Da
     crusher = hopper_crushers(units, cfg).select("unit_id", "crusher_unit_id")
     out = units.join(unit_ancestors(units, cfg), "unit_id", "left")
     for side in (category, src, dst, crusher):
-        out = out.join(sized_broadcast(side, limit), "unit_id", "left")
+        out = out.join(side, "unit_id", "left")
     return out.select(
         "unit_id", "name", "type_id", "parent_id", "pit_id", "operation_id", "category",
         "source_category_id", "dest_category_id", "crusher_unit_id",
@@ -99,7 +92,7 @@ def orphan_units(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
     """Units whose parent id refers to no unit."""
     ids = units.select(F.col("unit_id").alias("parent_id"))
     return units.where(F.col("parent_id").isNotNull()).join(
-        sized_broadcast(ids, cfg.broadcast_row_limit), "parent_id", "left_anti"
+        ids, "parent_id", "left_anti"
     ).select("unit_id", "name", "type_id", "parent_id")
 
 

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
 from orepass.functions.text import fold, integer_text_value
-from orepass.operators.lookup import sized_broadcast
 
 
 def zone_ranges(range_items: DataFrame, shot_measures: DataFrame, measure_zones: DataFrame,
                 cfg: EnrichConfig) -> DataFrame:
     """One row per (item, start row, end row) of enabled dig-zone range items."""
-    limit = cfg.broadcast_row_limit
     items = range_items.where(
         (F.col("type_id") == cfg.range_item_type)
         & F.col("enabled").isNotNull()
@@ -45,9 +43,9 @@ def zone_ranges(range_items: DataFrame, shot_measures: DataFrame, measure_zones:
         .agg(F.min("label_id").alias("zone_id"))
     )
     return (
-        starts.join(sized_broadcast(items, limit), "item_id")
+        starts.join(items, "item_id")
         .join(ends, "item_id")
-        .join(sized_broadcast(zones, limit), "start_measure_id", "left")
+        .join(zones, "start_measure_id", "left")
         .select("item_id", "start_measure_id", "end_measure_id", "operation_id", "pit_id",
                 "lo", "hi", "zone_id")
     )
@@ -62,7 +60,7 @@ def zone_label_ids(measure_zones: DataFrame, target_labels: DataFrame, cfg: Enri
         fold("label").alias("k"), "label_id"
     )
     return (
-        texts.join(sized_broadcast(targets, cfg.broadcast_row_limit), "k")
+        texts.join(targets, "k")
         .groupBy("zone_id")
         .agg(F.min("label_id").alias("zone_attr_id"))
     )
@@ -75,7 +73,7 @@ def pit_zone_ranges(ranges: DataFrame, zone_labels: DataFrame, cfg: EnrichConfig
     """
     zoned = ranges.where(
         F.col("zone_id").isNotNull() & F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull()
-    ).join(sized_broadcast(zone_labels, cfg.broadcast_row_limit), "zone_id", "left")
+    ).join(zone_labels, "zone_id", "left")
     return zoned.groupBy("operation_id", "pit_id").agg(
         F.collect_list(F.struct("zone_id", "zone_attr_id", "lo", "hi")).alias("ranges")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
 from orepass.functions.text import fold
-from orepass.operators.lookup import sized_broadcast
 
 
 def alias_conflicts(aliases: DataFrame, units: DataFrame, cfg: EnrichConfig) -> DataFrame:
@@ -15,7 +14,7 @@ def alias_conflicts(aliases: DataFrame, units: DataFrame, cfg: EnrichConfig) ->
     pairs = aliases.select(fold("alias").alias("alias"), fold("unit_name").alias("unit_key")).distinct()
     u = units.select(fold("name").alias("unit_key"), "unit_id")
     return (
-        pairs.join(sized_broadcast(u, cfg.broadcast_row_limit), "unit_key", "left")
+        pairs.join(u, "unit_key", "left")
         .groupBy("alias")
         .agg(
             F.countDistinct("unit_key").cast("bigint").alias("unit_names"),
@@ -32,7 +31,6 @@ def alias_usage(aliases: DataFrame, movements: DataFrame, units: DataFrame, cfg:
     The feed is first reduced to counts per folded name (pre-aggregated per
     task), so the alias table joins one row per name.
     """
-    limit = cfg.broadcast_row_limit
     req = movements.where(F.col("required") == 1)
     src = req.groupBy(fold("source_location").alias("k")).agg(F.count(F.lit(1)).alias("source_matches"))
     dst = req.groupBy(fold("dest_location").alias("k")).agg(F.count(F.lit(1)).alias("dest_matches"))
@@ -42,7 +40,7 @@ def alias_usage(aliases: DataFrame, movements: DataFrame, units: DataFrame, cfg:
     out = (
         pairs.join(src, "k", "left")
         .join(dst, "k", "left")
-        .join(sized_broadcast(names, limit), "uk", "left")
+        .join(names, "uk", "left")
     )
     return out.select(
         "alias", "unit_name", "copies",
@@ -64,7 +62,7 @@ def spotting_matrix_check(matrix: DataFrame, cfg: EnrichConfig) -> DataFrame:
         "hit", F.lit(True)
     )
     joined = per.join(
-        sized_broadcast(conv, cfg.broadcast_row_limit),
+        conv,
         (F.col("site") == F.col("c_site")) & (fold("chosen_original") == F.col("c_conv")),
         "left",
     )

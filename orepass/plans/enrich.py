@@ -31,7 +31,7 @@ from orepass.config import EnrichConfig
 from orepass.functions.shifts import shift_date, shift_number
 from orepass.functions.text import fold, is_numeric_text
 from orepass.operators import classify, equipment, locations, spotting, units, zones
-from orepass.operators.lookup import lookup, sized_broadcast
+from orepass.operators.lookup import lookup, sized_broadcasts
 from orepass.operators.schema import add_missing_columns
 from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
 from orepass.sources.tables import Tables
@@ -63,7 +63,7 @@ def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
         tl.where(F.col("attr_id") == cfg.target_source_category_attr)
         .select(F.col("label_id").alias("source_category_id"), F.col("description").alias("src_desc"))
     )
-    unit_dim = unit_rows.join(sized_broadcast(src_desc, limit), "source_category_id", "left").select(
+    unit_dim = unit_rows.join(src_desc, "source_category_id", "left").select(
         "unit_id", "type_id", "pit_id", "operation_id", "source_category_id", "dest_category_id",
         "crusher_unit_id", "src_desc",
     )
@@ -79,16 +79,18 @@ def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
             .scalar()
         )
 
+    # One job checks the row counts of all prepared dimensions.
+    dims = sized_broadcasts({
+        "locations": locations.location_keys(aliases, tables.site_units, cfg),
+        "spot_originals": locations.spot_originals(tables.spotting_matrix, cfg),
+        "spot_verdicts": spotting.spotted_verdicts(descriptions),
+        "equipment": equipment.equipment_keys(tables.equipment, tables.equipment_type_attrs, tl, cfg),
+        "units": unit_dim,
+        "zones": zone_dim,
+        "shifts": shifts,
+    }, limit)
     return Prepared(
-        locations=sized_broadcast(locations.location_keys(aliases, tables.site_units, cfg), limit),
-        spot_originals=sized_broadcast(locations.spot_originals(tables.spotting_matrix, cfg), limit),
-        spot_verdicts=sized_broadcast(spotting.spotted_verdicts(descriptions), limit),
-        equipment=sized_broadcast(
-            equipment.equipment_keys(tables.equipment, tables.equipment_type_attrs, tl, cfg), limit
-        ),
-        units=sized_broadcast(unit_dim, limit),
-        zones=sized_broadcast(zone_dim, limit),
-        shifts=sized_broadcast(shifts, limit),
+        **dims,
         ore_attr=ore_waste_label_id("ore"),
         waste_attr=ore_waste_label_id("waste"),
     )
