@@ -13,6 +13,7 @@ execution may still pick a broadcast from measured sizes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +30,22 @@ def sized_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
 
 
 def sized_broadcasts(dims: dict[str, DataFrame], max_rows: int,
-                     cache: bool = False) -> dict[str, DataFrame]:
+                     materialize: bool = False) -> dict[str, DataFrame]:
     """`sized_broadcast` for several dimensions, checked together in one Spark job.
 
     Each dimension contributes one bounded count (at most max_rows + 1 rows are
     read from it), so the check costs one small job however many there are.
+    With `materialize`, each dimension is first written to the checkpoint folder.
     """
     if not dims:
         return {}
-    if cache:
-        dims = {n: d.cache() for n, d in dims.items()}
+    if materialize:
+        # Write each dimension once to the checkpoint folder: later plans scan
+        # the small stored copy instead of re-running its master-data joins.
+        # The dimensions are independent, so their jobs are submitted together.
+        with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+            done = {n: pool.submit(d.checkpoint, True) for n, d in dims.items()}
+            dims = {n: f.result() for n, f in done.items()}
     names = list(dims)
     counts = None
     for n in names:

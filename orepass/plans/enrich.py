@@ -79,7 +79,8 @@ def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
             .scalar()
         )
 
-    # One job checks the row counts of all prepared dimensions.
+    # Each prepared dimension is written once to the checkpoint folder, which
+    # cuts its master-data lineage; one job then checks all their row counts.
     dims = sized_broadcasts({
         "locations": locations.location_keys(aliases, tables.site_units, cfg),
         "spot_originals": locations.spot_originals(tables.spotting_matrix, cfg),
@@ -88,7 +89,7 @@ def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
         "units": unit_dim,
         "zones": zone_dim,
         "shifts": shifts,
-    }, limit)
+    }, limit, materialize=True)
     return Prepared(
         **dims,
         ore_attr=ore_waste_label_id("ore"),

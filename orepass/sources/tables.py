@@ -7,6 +7,7 @@ before any enrichment runs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,10 @@ class Tables:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Tables":
-        return cls(**{n: read_table(spark, root, n) for n in TABLE_SCHEMAS})
+        # Each read checks a file footer; the checks are independent and run together.
+        with ThreadPoolExecutor(max_workers=len(TABLE_SCHEMAS)) as pool:
+            futures = {n: pool.submit(read_table, spark, root, n) for n in TABLE_SCHEMAS}
+            return cls(**{n: f.result() for n, f in futures.items()})
 
     def replace(self, **frames: DataFrame) -> "Tables":
         values = {n: getattr(self, n) for n in TABLE_SCHEMAS}
