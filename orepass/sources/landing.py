@@ -8,9 +8,9 @@ from orepass.sources.schemas import MOVEMENTS_RAW
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """All landing files under `folder` with the current raw schema.
+    """All landing files under `folder` (any subfolder depth) with the current raw schema.
 
     The schema is declared on read, so files written before the shot column
     existed read it as NULL and no old file is rewritten.
     """
-    return spark.read.schema(MOVEMENTS_RAW).parquet(folder)
+    return spark.read.schema(MOVEMENTS_RAW).option("recursiveFileLookup", "true").parquet(folder)
