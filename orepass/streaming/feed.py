@@ -15,11 +15,13 @@ as the batch job, so the result does not depend on batch sizes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG, EnrichConfig
 from orepass.functions.text import fold
 from orepass.operators import locations, staging
-from orepass.plans import enrich, reports
+from orepass.operators.classify import movement_class
+from orepass.plans import enrich
 from orepass.sources.schemas import HAUL_MOVEMENTS, LOCATION_ALIASES
 from orepass.sources.snapshots import AppendTable, SnapshotTable
 from orepass.sources.tables import Tables
@@ -92,14 +94,18 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
                      max_files_per_trigger: int | None = None) -> SnapshotTable:
     """Live class counts per shift date over the latest version of every movement.
 
-    Each batch updates the staged table and the alias store, re-enriches only
-    the movements whose inputs may have changed, and recounts. Counts can be
-    revised as redeliveries and new aliases arrive; after the last batch they
-    equal the batch report over the staged feed.
+    Per batch: the staged table and the alias store are updated; only the
+    movements of the batch, plus stored movements whose location names equal a
+    newly appended alias, are re-enriched (every other movement's class cannot
+    have changed, since classes are row-local given the aliases); their classes
+    replace the old ones in a per-movement class table, and the counts are
+    re-aggregated from that narrow table. Counts can be revised by later
+    batches; after the last one they equal the batch report over the staged feed.
     """
     staged = SnapshotTable(spark, f"{work}/staged")
     store = AppendTable(spark, f"{work}/aliases")
     store.append(tables.location_aliases.select("alias", "unit_name"))
+    classes = SnapshotTable(spark, f"{work}/classes")
     counts = SnapshotTable(spark, f"{work}/class_counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -107,13 +113,33 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
         merged = staging.latest_deliveries(batch) if current is None else staging.merge_latest(
             spark.read.schema(HAUL_MOVEMENTS).parquet(current), batch
         )
-        path = staged.write(merged)
-        latest = spark.read.schema(HAUL_MOVEMENTS).parquet(path)
+        latest = spark.read.schema(HAUL_MOVEMENTS).parquet(staged.write(merged))
         found = locations.discover_aliases(batch, store.read(LOCATION_ALIASES), tables.site_units, cfg)
-        store.append(found.checkpoint(eager=True))
-        enriched = enrich.enrich_movements(latest, tables.replace(haul_movements=latest),
-                                           store.read(LOCATION_ALIASES), cfg)
-        counts.write(reports.class_counts_by_shift(enriched).coalesce(1))
+        found = found.checkpoint(eager=True)
+        store.append(found)
+        new_keys = found.select(fold("alias").alias("_k")).distinct()
+        renamed = [
+            latest.join(new_keys, fold(c) == F.col("_k"), "left_semi").select("movement_id")
+            for c in ("source_location", "dest_location")
+        ]
+        ids = batch.select("movement_id").unionByName(renamed[0]).unionByName(renamed[1]).distinct()
+        ids = ids.checkpoint(eager=True)
+        rows = latest.join(ids, "movement_id", "left_semi")
+        prep = enrich.prepare(tables.replace(haul_movements=rows), store.read(LOCATION_ALIASES), cfg)
+        fresh = enrich.row_frame(enrich.feed_columns(rows), prep, cfg).select(
+            "movement_id", "required", "shift_date", movement_class().alias("movement_class")
+        )
+        previous = classes.latest_path()
+        table = fresh if previous is None else spark.read.parquet(previous).join(
+            ids, "movement_id", "left_anti"
+        ).unionByName(fresh)
+        stored = spark.read.parquet(classes.write(table))
+        live = stored.where((F.col("required") == 1) & F.col("movement_class").isNotNull())
+        counts.write(
+            live.groupBy("shift_date", "movement_class")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("movements"))
+            .coalesce(1)
+        )
 
     _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_counts")
     return counts
