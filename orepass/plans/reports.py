@@ -7,11 +7,11 @@ master data. Windows are applied to aggregated rows, never to raw movements.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
-from orepass.functions.text import fold, integer_text_value, is_integer_text, is_numeric_text
+from orepass.functions.text import fold, is_integer_text, is_numeric_text
 from orepass.operators.classify import CLASS_NAMES, class_is_valid, hold_reason, movement_class
 from orepass.operators.lookup import sized_broadcast
 from orepass.operators.zones import shot_lookup_value
