@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG as CFG
@@ -35,3 +38,14 @@ def test_dump_rows_share_their_ore_waste_label(spark):
     spread = out.groupBy("dump_id").agg(F.countDistinct("ore_waste_attr_id").alias("n"),
                                         F.count("ore_waste_attr_id").alias("k"), F.count(F.lit(1)).alias("all"))
     assert spread.where((F.col("n") > 1) | ((F.col("k") > 0) & (F.col("k") < F.col("all")))).count() == 0
+
+
+def test_plan_has_no_python_udf_nested_loop_or_cartesian_join(spark):
+    out = enrich.enriched_columns(job.enriched_frame(spark, f"{data_root()}/sf0.001"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        out.explain()
+    plan = buf.getvalue()
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert banned not in plan, banned
+    assert plan.count("ShuffledHashJoin") + plan.count("SortMergeJoin") <= 1
