@@ -31,13 +31,19 @@ def class_type_rules(cfg: EnrichConfig) -> dict[str, tuple[tuple[int, ...], tupl
     }
 
 
-def class_flags(scope: Column, source_type: Column, dest_type: Column,
-                cfg: EnrichConfig) -> dict[str, Column]:
-    """is_<class> columns: 1 when in scope and the two unit types fit the class."""
+def _in(column: str, values: tuple[int, ...]) -> str:
+    return f"{column} IN ({', '.join(str(v) for v in values)})"
+
+
+def class_flags(scope: str, source_type: str, dest_type: str, cfg: EnrichConfig) -> dict[str, Column]:
+    """is_<class> columns: 1 when `scope` holds and the two unit types fit the class.
+
+    Arguments are column names; each flag is one SQL expression.
+    """
     out = {}
     for name, (src, dst) in class_type_rules(cfg).items():
-        hit = scope & source_type.isin(list(src)) & dest_type.isin(list(dst))
-        out[f"is_{name}"] = F.when(hit, F.lit(1))
+        rule = f"{scope} AND {_in(source_type, src)} AND {_in(dest_type, dst)}"
+        out[f"is_{name}"] = F.expr(f"CASE WHEN {rule} THEN 1 END")
     return out
 
 
@@ -46,10 +52,8 @@ def validity_flags(cfg: EnrichConfig) -> dict[str, Column]:
     out = {}
     for name in CLASS_NAMES:
         needed = FULL_ID_COLUMNS if name in FULL_ID_CLASSES else CORE_ID_COLUMNS
-        ok = F.col(f"is_{name}") == 1
-        for c in needed:
-            ok = ok & F.col(c).isNotNull()
-        out[f"is_valid_{name}"] = F.when(ok, F.lit(1))
+        rule = " AND ".join([f"is_{name} = 1"] + [f"{c} IS NOT NULL" for c in needed])
+        out[f"is_valid_{name}"] = F.expr(f"CASE WHEN {rule} THEN 1 END")
     return out
 
 

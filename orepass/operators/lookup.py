@@ -12,7 +12,6 @@ execution may still pick a broadcast from measured sizes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
@@ -55,18 +54,6 @@ def sized_broadcasts(dims: dict[str, DataFrame], max_rows: int,
     return {n: F.broadcast(d) if sizes[n] <= max_rows else d for n, d in dims.items()}
 
 
-def smallest_per_key(df: DataFrame, keys: Sequence[str], value: str,
-                     carry: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the smallest non-NULL `value`, plus `carry` columns of that row."""
-    live = df.where(F.col(value).isNotNull())
-    if not carry:
-        return live.groupBy(*keys).agg(F.min(value).alias(value))
-    packed = F.min(F.struct(F.col(value), *[F.col(c) for c in carry])).alias("_best")
-    return live.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in [value, *carry]]
-    )
-
-
 def lookup(fact: DataFrame, dim: DataFrame, on: dict[str, Column],
            broadcast_rows: int | None) -> DataFrame:
     """Left-join a dimension that has one row per key.

@@ -181,7 +181,7 @@ def with_units(m: DataFrame, prep: Prepared, source_only: bool = False) -> DataF
 
 def with_classes(m: DataFrame, cfg: EnrichConfig) -> DataFrame:
     """Movement class flags, validity flags and the hopper's crusher."""
-    m = m.withColumns(classify.class_flags(F.col(REQ), F.col("_src_type"), F.col("_dst_type"), cfg))
+    m = m.withColumns(classify.class_flags(REQ, "_src_type", "_dst_type", cfg))
     m = m.withColumns(classify.validity_flags(cfg))
     return m.withColumn("crusher_unit_id", F.col("_dst_crusher"))
 
@@ -277,9 +277,25 @@ def with_ore_waste(m: DataFrame, prep: Prepared) -> DataFrame:
     return m.withColumns({"ore_waste": F.when(F.col(REQ), label), "ore_waste_attr_id": attr})
 
 
+def _typed(schema) -> list[str]:
+    """SQL projections casting each column of `schema` to its declared type."""
+    return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer partitions than the cluster's cores a round-robin spread.
+
+    A small feed stored as a single row group is read by one task; every
+    row-local step would then run single-threaded. A large feed is read in many
+    splits already and passes through untouched, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def feed_columns(movements: DataFrame) -> DataFrame:
     """The feed's columns with their declared types (derived columns of a rerun are dropped)."""
-    return movements.select(*[F.col(f.name).cast(f.dataType) for f in HAUL_MOVEMENTS.fields])
+    return spread_narrow_input(movements.selectExpr(*_typed(HAUL_MOVEMENTS)))
 
 
 def row_frame(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
@@ -309,7 +325,7 @@ def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
 
 def enriched_columns(frame: DataFrame) -> DataFrame:
     """Project an enrichment frame to the stored movements schema."""
-    return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENRICHED_MOVEMENTS.fields])
+    return frame.selectExpr(*_typed(ENRICHED_MOVEMENTS))
 
 
 def enrich_movements(movements: DataFrame, tables: Tables, aliases: DataFrame,
