@@ -91,23 +91,35 @@ def best_zone(ranges: Column, v: Column) -> Column:
                                                             r["zone_attr_id"].alias("zone_attr_id"))))
 
 
-def overlapping_dig_ranges(ranges: DataFrame) -> DataFrame:
+def overlapping_dig_ranges(ranges: DataFrame, bucket_width: int = 64) -> DataFrame:
     """Pairs a < b of ranges on the same operation and pit whose closed intervals overlap.
 
-    Ranges are compared only within their (operation, pit) key and only when
-    their intervals intersect: the join condition carries the band test, so
-    the pairs produced are the overlapping ones.
+    Each range is listed under every shot bucket (width `bucket_width`) its
+    interval touches, and ranges are paired only within an (operation, pit,
+    bucket) key, so ranges far apart on the shot axis are never compared. Two
+    overlapping ranges share the bucket where their overlap starts; a pair is
+    kept only there, so it is emitted once without a deduplicating shuffle.
     """
-    r = ranges.where(F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull())
-    a = r.select(*[F.col(c).alias(f"{c}_a") for c in r.columns])
-    b = r.select(*[F.col(c).alias(f"{c}_b") for c in r.columns])
+    r = ranges.where(
+        F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull() & (F.col("lo") <= F.col("hi"))
+    )
+
+    def bucket(x: Column) -> Column:
+        return F.floor(x / F.lit(bucket_width)).cast("bigint")
+
+    listed = r.withColumn("bucket", F.explode(F.sequence(bucket(F.col("lo")), bucket(F.col("hi")))))
+    a = listed.select(*[F.col(c).alias(f"{c}_a") for c in listed.columns])
+    b = listed.select(*[F.col(c).alias(f"{c}_b") for c in listed.columns])
     key_a = F.struct("item_id_a", "start_measure_id_a", "end_measure_id_a")
     key_b = F.struct("item_id_b", "start_measure_id_b", "end_measure_id_b")
+    overlap_lo = F.greatest("lo_a", "lo_b")
     cond = (
         (F.col("operation_id_a") == F.col("operation_id_b"))
         & (F.col("pit_id_a") == F.col("pit_id_b"))
+        & (F.col("bucket_a") == F.col("bucket_b"))
         & (key_a < key_b)
-        & (F.greatest("lo_a", "lo_b") <= F.least("hi_a", "hi_b"))
+        & (overlap_lo <= F.least("hi_a", "hi_b"))
+        & (bucket(overlap_lo) == F.col("bucket_a"))
     )
     return a.join(b, cond).select(
         F.col("operation_id_a").alias("operation_id"),
@@ -118,7 +130,7 @@ def overlapping_dig_ranges(ranges: DataFrame) -> DataFrame:
         F.col("item_id_b").alias("item_b"),
         F.col("start_measure_id_b").alias("start_b"),
         F.col("end_measure_id_b").alias("end_b"),
-        F.greatest("lo_a", "lo_b").alias("overlap_lo"),
+        overlap_lo.alias("overlap_lo"),
         F.least("hi_a", "hi_b").alias("overlap_hi"),
         F.coalesce(F.col("zone_id_a") == F.col("zone_id_b"), F.lit(False)).alias("same_zone"),
     )

@@ -98,3 +98,27 @@ def test_approximate_shot_quantiles_within_rank_tolerance(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vs) if x == got[pit][col]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_overlapping_ranges_against_all_pairs(spark):
+    # Made-up ranges: nested, touching at an end, far apart, reversed, and on another pit.
+    from decimal import Decimal as D
+
+    from orepass.operators import zones
+
+    rows = [(1, 10, 11, 1, 5, D("0"), D("63.5"), 1), (2, 20, 21, 1, 5, D("63.5"), D("64"), 1),
+            (3, 30, 31, 1, 5, D("10"), D("500"), 2), (4, 40, 41, 1, 5, D("900"), D("901"), None),
+            (5, 50, 51, 1, 5, D("70"), D("60"), 1), (6, 60, 61, 1, 6, D("0"), D("1000"), 1),
+            (7, 70, 71, 1, 5, D("-130"), D("-1"), None), (8, 80, 81, 1, 5, D("-1"), D("0"), None)]
+    cols = "item_id bigint, start_measure_id bigint, end_measure_id bigint, operation_id bigint, " \
+           "pit_id bigint, lo decimal(18,4), hi decimal(18,4), zone_id bigint"
+    ranges = spark.createDataFrame(rows, cols)
+    got = sorted((r["item_a"], r["item_b"], float(r["overlap_lo"]), float(r["overlap_hi"]), r["same_zone"])
+                 for r in zones.overlapping_dig_ranges(ranges, bucket_width=16).collect())
+    want = []
+    for a in rows:
+        for b in rows:
+            if a[:3] < b[:3] and a[3:5] == b[3:5] and max(a[5], b[5]) <= min(a[6], b[6]):
+                want.append((a[0], b[0], float(max(a[5], b[5])), float(min(a[6], b[6])),
+                             a[7] is not None and a[7] == b[7]))
+    assert got == sorted(want)
