@@ -347,6 +347,10 @@ def approx_shot_quantiles(spark, root):
     return reports.approx_shot_quantiles(_enriched(spark, root), unit_ancestors(spark, root), CFG)
 
 
+def shift_kpis(spark, root):
+    return reports.shift_kpis(_enriched(spark, root), src.read_table(spark, root, "target_labels"), CFG)
+
+
 def late_arrivals(spark, root):
     return reports.late_arrivals(src.read_table(spark, root, "haul_movements"))
 

@@ -442,6 +442,18 @@ SELECT step, in_scope, resolved, in_scope - resolved AS unresolved FROM (
 ) t
 """)
 
+SHIFT_KPIS_SQL = _with(ENRICHED_CTES, f"""
+SELECT shift_date, shift_name, count(*) AS movements,
+       count(*) FILTER (WHERE class_valid) AS valid,
+       count(*) FILTER (WHERE class_valid IS NOT TRUE) AS held,
+       count(*) FILTER (WHERE (SELECT min({_fold('t.label')}) FROM target_labels t
+                               WHERE t.attr_id = 15 AND t.label_id = c.ore_waste_attr_id) = 'ore') AS ore_loads,
+       count(*) FILTER (WHERE (SELECT min({_fold('t.label')}) FROM target_labels t
+                               WHERE t.attr_id = 15 AND t.label_id = c.ore_waste_attr_id) = 'waste') AS waste_loads,
+       count(DISTINCT haul_equip_id) AS trucks
+FROM classed c WHERE required = 1 GROUP BY shift_date, shift_name
+""")
+
 SHOT_QUALITY_REPORT_SQL = f"""
 SELECT shot_class, count(*) AS movements, count(*) FILTER (WHERE required = 1) AS required_movements
 FROM (
@@ -635,4 +647,5 @@ def all_queries() -> dict[str, str]:
         "daily_flow_matrix": DAILY_FLOW_MATRIX_SQL,
         "truck_loads_per_shift": TRUCK_LOADS_PER_SHIFT_SQL,
         "loader_loads_per_shift": LOADER_LOADS_PER_SHIFT_SQL,
+        "shift_kpis": SHIFT_KPIS_SQL,
     }

@@ -330,3 +330,28 @@ def approx_distinct_trucks_per_day(feed: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
+
+
+def shift_kpis(enriched: DataFrame, target_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """Per shift (date and name): required movements, valid and held ones, ore and waste loads, trucks.
+
+    The shift supervisor's one-line view of a shift. Ore and waste loads are
+    movements whose written ore/waste label id is the output vocabulary's
+    'Ore' or 'Waste' label (folded text).
+    """
+    labels = sized_broadcast(
+        target_labels.where(F.col("attr_id") == cfg.target_ore_waste_attr)
+        .select(F.col("label_id").alias("ore_waste_attr_id"), fold("label").alias("_ow")),
+        cfg.broadcast_row_limit,
+    )
+    rows = required(enriched).join(labels, "ore_waste_attr_id", "left").select(
+        "shift_date", "shift_name", "haul_equip_id", "_ow", class_is_valid().alias("_ok")
+    )
+    return rows.groupBy("shift_date", "shift_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("movements"),
+        F.count(F.when(F.col("_ok"), 1)).cast("bigint").alias("valid"),
+        F.count(F.when(~F.col("_ok"), 1)).cast("bigint").alias("held"),
+        F.count(F.when(F.col("_ow") == "ore", 1)).cast("bigint").alias("ore_loads"),
+        F.count(F.when(F.col("_ow") == "waste", 1)).cast("bigint").alias("waste_loads"),
+        F.countDistinct("haul_equip_id").cast("bigint").alias("trucks"),
+    )
