@@ -38,8 +38,15 @@ def resolved_aliases(tables: Tables, cfg: EnrichConfig) -> DataFrame:
 
 
 def load_inputs(spark: SparkSession, root: str, cfg: EnrichConfig = DEFAULT_CONFIG) -> Inputs:
+    """Inputs with prepared dimensions.
+
+    The alias table stays lazy here: the discovery scan runs inside the job that
+    materialises the location key table, concurrently with the other dimensions.
+    """
     tables = Tables.load(spark, root)
-    aliases = resolved_aliases(tables, cfg)
+    checkpoint_root(spark)
+    found = locations.discover_aliases(tables.haul_movements, tables.location_aliases, tables.site_units, cfg)
+    aliases = locations.append_aliases(tables.location_aliases, found)
     return Inputs(tables, aliases, enrich.prepare(tables, aliases, cfg))
 
 
