@@ -75,5 +75,11 @@ class EnrichConfig:
     # larger ones are joined with a shuffle.
     broadcast_row_limit: int = 2_000_000
 
+    # A dump with more movements than this is "hot": its summary reaches its
+    # movements by broadcast instead of through the shuffle join, so no single
+    # task receives all of its rows. There are at most rows / hot_dump_rows such
+    # dumps, and their number is checked before broadcasting.
+    hot_dump_rows: int = 1_000_000
+
 
 DEFAULT_CONFIG = EnrichConfig()

@@ -31,7 +31,7 @@ from orepass.config import EnrichConfig
 from orepass.functions.shifts import shift_date, shift_number
 from orepass.functions.text import fold, is_numeric_text
 from orepass.operators import classify, equipment, locations, spotting, units, zones
-from orepass.operators.lookup import lookup, sized_broadcasts
+from orepass.operators.lookup import fits_broadcast, lookup, sized_broadcasts
 from orepass.operators.schema import add_missing_columns
 from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
 from orepass.sources.tables import Tables
@@ -253,15 +253,51 @@ def dump_summary(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
         F.max("spot_any").alias("_d_any"),
         F.max(counted.cast("int")).alias("_d_req_src"),
         F.min(F.when(counted, src_label_id)).alias("_d_src_attr"),
+        F.count(F.lit(1)).alias("_d_rows"),
     )
 
 
-def attach_dump_summary(m: DataFrame, summary: DataFrame) -> DataFrame:
-    """Left-join the per-dump summary by dump id; rows without a dump are spread by their own id."""
-    d = summary.withColumns({"_dk": F.col("dump_id"), "_dnull": F.lit(False)}).drop("dump_id")
-    f = m.withColumns({"_dk": F.coalesce(F.col("dump_id"), F.col("movement_id")),
-                       "_dnull": F.col("dump_id").isNull()})
-    return f.join(d.hint("shuffle_hash"), ["_dk", "_dnull"], "left").drop("_dk", "_dnull")
+SUMMARY_COLUMNS = ["_d_ore", "_d_any", "_d_req_src", "_d_src_attr"]
+
+
+def attach_dump_summary(m: DataFrame, summary: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """Left-join the per-dump summary to every movement by dump id.
+
+    The summary (narrow, one row per dump) is written once to the checkpoint
+    folder. Hot dumps (more than `hot_dump_rows` movements) are looked up by
+    broadcast when their number fits the broadcast limit; every other dump goes
+    through a shuffled hash join. Movements of hot dumps and movements without a
+    dump carry a key that spreads them by their own id and matches nothing, so
+    no shuffle partition receives a whole hot dump.
+    """
+    summary = summary.checkpoint(eager=True)
+    hot = summary.where(F.col("_d_rows") > cfg.hot_dump_rows)
+    f = m
+    if fits_broadcast(hot, cfg.broadcast_row_limit):
+        hot_side = hot.select(F.col("dump_id").alias("_hk"), *[F.col(c).alias(f"_h{c}") for c in SUMMARY_COLUMNS])
+        f = f.join(F.broadcast(hot_side), F.col("dump_id") == F.col("_hk"), "left")
+        is_hot = F.col("_hk").isNotNull()
+        cold = summary.where(F.col("_d_rows") <= cfg.hot_dump_rows)
+    else:
+        hot_side = None
+        is_hot = F.lit(False)
+        cold = summary
+    cold_side = cold.select(
+        F.col("dump_id").alias("_dk"), F.lit(False).alias("_dnull"), *[F.col(c).alias(f"_c{c}") for c in SUMMARY_COLUMNS]
+    )
+    f = f.withColumns({
+        "_dk": F.coalesce(F.when(~is_hot, F.col("dump_id")), F.col("movement_id")),
+        "_dnull": F.col("dump_id").isNull() | is_hot,
+    })
+    joined = f.join(cold_side.hint("shuffle_hash"), ["_dk", "_dnull"], "left")
+    values = {
+        c: (F.coalesce(F.col(f"_h{c}"), F.col(f"_c{c}")) if hot_side is not None else F.col(f"_c{c}"))
+        for c in SUMMARY_COLUMNS
+    }
+    helper = [f"_c{c}" for c in SUMMARY_COLUMNS] + (
+        ["_hk", *[f"_h{c}" for c in SUMMARY_COLUMNS]] if hot_side is not None else []
+    )
+    return joined.withColumns(values).drop("_dk", "_dnull", *helper)
 
 
 def with_ore_waste(m: DataFrame, prep: Prepared) -> DataFrame:
@@ -319,7 +355,7 @@ def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
     """
     prep = prep if prep is not None else prepare(tables, aliases, cfg)
     m = feed_columns(movements)
-    m = attach_dump_summary(m, dump_summary(m, prep, cfg))
+    m = attach_dump_summary(m, dump_summary(m, prep, cfg), cfg)
     return with_ore_waste(row_frame(m, prep, cfg), prep)
 
 

@@ -28,3 +28,20 @@ def test_whole_enrichment_matches_reference_sql(spark, folder):
     got = rows_of_spark(queries.enrich_movements(spark, root))
     want = rows_of_duck(duck_catalog(root), SQL["enrich_movements"])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hot_dump_path_gives_the_same_enrichment(spark, folder):
+    from orepass.config import EnrichConfig
+    from orepass.plans import enrich, job
+    from orepass.sources.tables import Tables
+
+    root = f"{data_root()}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is absent")
+    cfg = EnrichConfig(hot_dump_rows=1)
+    tables = Tables.load(spark, root)
+    aliases = job.resolved_aliases(tables, cfg)
+    got = rows_of_spark(enrich.enrich_movements(tables.haul_movements, tables, aliases, cfg))
+    want = rows_of_duck(duck_catalog(root), SQL["enrich_movements"])
+    assert got == want, diff(got, want)
