@@ -123,50 +123,51 @@ def hopper_crusher_coverage(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
     )
 
 
-def unit_tree_paths(units: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def unit_tree_paths(units: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Walk every unit's parent links to its root: depth, root_id, path, in_cycle.
 
-    The walk advances all units one link per round with one join against the
-    parent table, until no walk is active; depth is unbounded. The lineage is
-    cut with a reliable checkpoint every few rounds.
+    Pointer jumping: each unit holds the first nodes of its walk (`seg`) and the
+    node that follows them (`nxt`). Every round joins each open walk to the
+    state of its `nxt` and appends that node's segment, so segments double and
+    a walk of any depth closes in O(log depth) rounds. A walk that meets a node
+    twice, or runs into a walk known to cycle, is a cycle. The lineage is cut
+    with a reliable checkpoint every few rounds.
     """
-    parents = units.select(F.col("unit_id").alias("node"), F.col("parent_id").alias("next"))
-    state = units.select(
+    ids = units.select(F.col("unit_id").alias("parent_id"), F.lit(True).alias("_known"))
+    first = units.select("unit_id", "parent_id").join(ids, "parent_id", "left")
+    ends = F.col("parent_id").isNull() | F.col("_known").isNull()
+    self_loop = F.col("parent_id") == F.col("unit_id")
+    state = first.select(
         "unit_id",
-        F.col("unit_id").alias("node"),
-        F.array(F.col("unit_id")).alias("path"),
-        F.lit(False).alias("done"),
-        F.lit(False).alias("in_cycle"),
+        F.array(F.col("unit_id")).alias("seg"),
+        F.when(~ends & ~self_loop, F.col("parent_id")).alias("nxt"),
+        F.when(ends, F.lit("root")).when(self_loop, F.lit("cycle")).otherwise(F.lit("open")).alias("status"),
     )
     rounds = 0
-    while True:
-        active = state.where(~F.col("done"))
-        if active.limit(1).count() == 0:
-            break
-        stepped = active.join(parents, "node", "left")
-        has_parent_row = F.col("next").isNotNull()
-        # A parent id that matches no unit ends the walk like a NULL parent.
-        nxt_exists = stepped.join(
-            units.select(F.col("unit_id").alias("next"), F.lit(True).alias("exists")), "next", "left"
+    while state.where(F.col("status") == "open").limit(1).count() > 0:
+        other = state.select(
+            F.col("unit_id").alias("nxt"), F.col("seg").alias("seg2"), F.col("nxt").alias("nxt2"),
+            F.col("status").alias("status2"),
         )
-        goes_on = has_parent_row & F.coalesce(F.col("exists"), F.lit(False))
-        cycles = goes_on & F.array_contains(F.col("path"), F.col("next"))
-        advanced = nxt_exists.select(
+        open_rows = state.where(F.col("status") == "open").join(other, "nxt", "left")
+        joined = F.concat(F.col("seg"), F.col("seg2"))
+        repeats = F.size(F.array_distinct(joined)) < F.size(joined)
+        cycle = (F.col("status2") == "cycle") | repeats
+        advanced = open_rows.select(
             "unit_id",
-            F.when(goes_on & ~cycles, F.col("next")).otherwise(F.col("node")).alias("node"),
-            F.when(goes_on & ~cycles, F.concat(F.col("path"), F.array(F.col("next"))))
-            .otherwise(F.col("path")).alias("path"),
-            (~goes_on | cycles).alias("done"),
-            cycles.alias("in_cycle"),
+            F.when(cycle, F.col("seg")).otherwise(joined).alias("seg"),
+            F.when(cycle, F.lit(None).cast("bigint")).otherwise(F.col("nxt2")).alias("nxt"),
+            F.when(cycle, F.lit("cycle")).otherwise(F.col("status2")).alias("status"),
         )
-        state = state.where(F.col("done")).unionByName(advanced)
+        state = state.where(F.col("status") != "open").unionByName(advanced)
         rounds += 1
         if rounds % checkpoint_every == 0:
             state = state.checkpoint(eager=True)
+    closed = F.col("status") == "root"
     return state.select(
         "unit_id",
-        F.when(~F.col("in_cycle"), (F.size("path") - 1)).cast("int").alias("depth"),
-        F.when(~F.col("in_cycle"), F.col("node")).alias("root_id"),
-        F.when(~F.col("in_cycle"), F.col("path")).alias("path"),
-        F.col("in_cycle"),
+        F.when(closed, F.size("seg") - 1).cast("int").alias("depth"),
+        F.when(closed, F.element_at("seg", -1)).alias("root_id"),
+        F.when(closed, F.col("seg")).alias("path"),
+        (F.col("status") == "cycle").alias("in_cycle"),
     )

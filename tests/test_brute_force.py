@@ -122,3 +122,37 @@ def test_overlapping_ranges_against_all_pairs(spark):
                 want.append((a[0], b[0], float(max(a[5], b[5])), float(min(a[6], b[6])),
                              a[7] is not None and a[7] == b[7]))
     assert got == sorted(want)
+
+
+def test_unit_tree_paths_on_a_deep_chain(spark):
+    # A made-up chain 300 links deep with a branch and a long cycle hanging off it.
+    rows = [(0, "n0", 1, None)] + [(i, f"n{i}", 1, i - 1) for i in range(1, 301)]
+    rows += [(1000 + i, f"c{i}", 1, 1000 + (i + 1) % 50) for i in range(50)] + [(2000, "t", 1, 1000)]
+    t = make_tables(spark, site_units=rows)
+    got = {r["unit_id"]: r for r in units.unit_tree_paths(t.site_units).collect()}
+    assert got[300]["depth"] == 300 and got[300]["root_id"] == 0
+    assert got[300]["path"] == list(range(300, -1, -1))
+    assert got[0]["depth"] == 0 and got[0]["path"] == [0]
+    assert all(got[1000 + i]["in_cycle"] and got[1000 + i]["path"] is None for i in range(50))
+    assert got[2000]["in_cycle"]
+
+
+def test_unit_tree_paths_on_shipped_units_against_a_walk(spark):
+    rows = [tuple(r) for r in spark.read.parquet(f"{data_root()}/sf0.01/site_units.parquet")
+            .select("unit_id", "parent_id").collect()]
+    parent = dict(rows)
+    got = {r["unit_id"]: (r["depth"], r["root_id"], r["path"], r["in_cycle"])
+           for r in queries.unit_tree_paths(spark, f"{data_root()}/sf0.01").collect()}
+    assert len(got) == len(rows)
+    for u in parent:
+        path, node, want = [u], u, None
+        while want is None:
+            p = parent[node]
+            if p is None or p not in parent:
+                want = (len(path) - 1, node, path, False)
+            elif p in path:
+                want = (None, None, None, True)
+            else:
+                path.append(p)
+                node = p
+        assert got[u] == want, u
