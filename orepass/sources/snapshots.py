@@ -32,6 +32,11 @@ def _complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 class SnapshotTable:
     """A versioned Parquet table under `root`."""
 
@@ -46,6 +51,9 @@ class SnapshotTable:
         v = self.versions()
         return f"{self.root}/v={v[-1]}" if v else None
 
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
     def write(self, df: DataFrame) -> str:
         """Write `df` as the next version and return its path."""
         v = self.versions()

@@ -8,8 +8,9 @@ repeating deliveries; every batch handler is idempotent, so a batch replayed
 after a failure between its write and its commit changes nothing.
 
 State lives in the stored tables themselves rather than in streaming state:
-the staged table is merged batch by batch with the same latest-delivery rule
-as the batch job, so the result does not depend on batch sizes.
+the staged table is appended batch by batch and read with the same
+latest-delivery rule as the batch job, so the result does not depend on batch
+sizes, stops or restarts.
 """
 
 from __future__ import annotations
@@ -47,21 +48,18 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def run_latest_movements(spark: SparkSession, landing: str, work: str,
-                         max_files_per_trigger: int | None = None) -> SnapshotTable:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = 8) -> staging.StagedMovements:
     """Keep `work/staged` holding the latest delivery of every movement.
 
-    Each batch is merged into the current staged snapshot by movement id
-    (newest delivery wins, ties as in staging) and written as the next snapshot.
+    Each batch is appended to the staged table's log (newest delivery per
+    movement wins on read, ties as in staging); the log is compacted into a
+    snapshot version every `compact_every` batches.
     """
-    staged = SnapshotTable(spark, f"{work}/staged")
+    staged = staging.StagedMovements(spark, f"{work}/staged", compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = staged.latest_path()
-        if current is None:
-            merged = staging.latest_deliveries(batch)
-        else:
-            merged = staging.merge_latest(spark.read.schema(HAUL_MOVEMENTS).parquet(current), batch)
-        staged.write(merged)
+        staged.append(batch)
 
     _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_latest")
     return staged
@@ -98,22 +96,20 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
     movements of the batch, plus stored movements whose location names equal a
     newly appended alias, are re-enriched (every other movement's class cannot
     have changed, since classes are row-local given the aliases); their classes
-    replace the old ones in a per-movement class table, and the counts are
-    re-aggregated from that narrow table. Counts can be revised by later
-    batches; after the last one they equal the batch report over the staged feed.
+    are appended to a class log tagged with the batch id, each movement's class
+    is the one from the last batch that re-enriched it, and the counts are
+    re-aggregated from that narrow log. Counts can be revised by later batches;
+    after the last one they equal the batch report over the staged feed.
     """
-    staged = SnapshotTable(spark, f"{work}/staged")
+    staged = staging.StagedMovements(spark, f"{work}/staged")
     store = AppendTable(spark, f"{work}/aliases")
     store.append(tables.location_aliases.select("alias", "unit_name"))
-    classes = SnapshotTable(spark, f"{work}/classes")
+    classes = AppendTable(spark, f"{work}/classes")
     counts = SnapshotTable(spark, f"{work}/class_counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = staged.latest_path()
-        merged = staging.latest_deliveries(batch) if current is None else staging.merge_latest(
-            spark.read.schema(HAUL_MOVEMENTS).parquet(current), batch
-        )
-        latest = spark.read.schema(HAUL_MOVEMENTS).parquet(staged.write(merged))
+        staged.append(batch)
+        latest = staged.current()
         found = locations.discover_aliases(batch, store.read(LOCATION_ALIASES), tables.site_units, cfg)
         found = found.checkpoint(eager=True)
         store.append(found)
@@ -123,18 +119,18 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
             for c in ("source_location", "dest_location")
         ]
         ids = batch.select("movement_id").unionByName(renamed[0]).unionByName(renamed[1]).distinct()
-        ids = ids.checkpoint(eager=True)
-        rows = latest.join(ids, "movement_id", "left_semi")
+        rows = latest.join(ids, "movement_id", "left_semi").checkpoint(eager=True)
         prep = enrich.prepare(tables.replace(haul_movements=rows), store.read(LOCATION_ALIASES), cfg)
         fresh = enrich.row_frame(enrich.feed_columns(rows), prep, cfg).select(
-            "movement_id", "required", "shift_date", movement_class().alias("movement_class")
+            "movement_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "required", "shift_date",
+            movement_class().alias("movement_class"),
         )
-        previous = classes.latest_path()
-        table = fresh if previous is None else spark.read.parquet(previous).join(
-            ids, "movement_id", "left_anti"
-        ).unionByName(fresh)
-        stored = spark.read.parquet(classes.write(table))
-        live = stored.where((F.col("required") == 1) & F.col("movement_class").isNotNull())
+        classes.append(fresh)
+        # Each movement's class is the one from the last batch that re-enriched it.
+        current = classes.read().groupBy("movement_id").agg(
+            F.max_by(F.struct("required", "shift_date", "movement_class"), "batch_id").alias("c")
+        ).select("c.*")
+        live = current.where((F.col("required") == 1) & F.col("movement_class").isNotNull())
         counts.write(
             live.groupBy("shift_date", "movement_class")
             .agg(F.count(F.lit(1)).cast("bigint").alias("movements"))
