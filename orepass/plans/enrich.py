@@ -260,20 +260,25 @@ def dump_summary(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
 SUMMARY_COLUMNS = ["_d_ore", "_d_any", "_d_req_src", "_d_src_attr"]
 
 
-def attach_dump_summary(m: DataFrame, summary: DataFrame, cfg: EnrichConfig) -> DataFrame:
+def attach_dump_summary(m: DataFrame, summary: DataFrame, cfg: EnrichConfig,
+                        may_have_hot_dumps: bool = True) -> DataFrame:
     """Left-join the per-dump summary to every movement by dump id.
 
-    The summary (narrow, one row per dump) is written once to the checkpoint
-    folder. Hot dumps (more than `hot_dump_rows` movements) are looked up by
-    broadcast when their number fits the broadcast limit; every other dump goes
-    through a shuffled hash join. Movements of hot dumps and movements without a
-    dump carry a key that spreads them by their own id and matches nothing, so
-    no shuffle partition receives a whole hot dump.
+    Hot dumps (more than `hot_dump_rows` movements) are looked up by broadcast
+    when their number fits the broadcast limit; for that the summary (narrow,
+    one row per dump) is first written once to the checkpoint folder. Every
+    other dump goes through a shuffled hash join. Movements of hot dumps and
+    movements without a dump carry a key that spreads them by their own id and
+    matches nothing, so no shuffle partition receives a whole hot dump. When
+    the feed itself has no more than `hot_dump_rows` rows no dump can be hot,
+    and the summary is joined directly.
     """
-    summary = summary.checkpoint(eager=True)
-    hot = summary.where(F.col("_d_rows") > cfg.hot_dump_rows)
     f = m
-    if fits_broadcast(hot, cfg.broadcast_row_limit):
+    hot = None
+    if may_have_hot_dumps:
+        summary = summary.checkpoint(eager=True)
+        hot = summary.where(F.col("_d_rows") > cfg.hot_dump_rows)
+    if hot is not None and fits_broadcast(hot, cfg.broadcast_row_limit):
         hot_side = hot.select(F.col("dump_id").alias("_hk"), *[F.col(c).alias(f"_h{c}") for c in SUMMARY_COLUMNS])
         f = f.join(F.broadcast(hot_side), F.col("dump_id") == F.col("_hk"), "left")
         is_hot = F.col("_hk").isNotNull()
@@ -355,7 +360,8 @@ def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
     """
     prep = prep if prep is not None else prepare(tables, aliases, cfg)
     m = feed_columns(movements)
-    m = attach_dump_summary(m, dump_summary(m, prep, cfg), cfg)
+    large = movements.limit(cfg.hot_dump_rows + 1).count() > cfg.hot_dump_rows
+    m = attach_dump_summary(m, dump_summary(m, prep, cfg), cfg, may_have_hot_dumps=large)
     return with_ore_waste(row_frame(m, prep, cfg), prep)
 
 
