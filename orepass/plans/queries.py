@@ -31,6 +31,7 @@ def _per_row(frame: DataFrame, **cols) -> DataFrame:
 # --- sources, schema and staging -------------------------------------------
 
 def scan_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One row per input table: name, row count, column count; fails on a schema mismatch."""
     return src.scan_tables(spark, root)
 
 
@@ -50,10 +51,12 @@ def evolve_movement_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivered_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Movements delivered more than once: deliveries, distinct versions, first and last arrival."""
     return staging.redelivered_movements(src.read_table(spark, root, "haul_movements"))
 
 
 def reset_derived(spark: SparkSession, root: str) -> DataFrame:
+    """Derived values of each movement after clearing those of rows flagged for recomputation."""
     m = enrich.with_scope(enrich.feed_columns(src.read_table(spark, root, "haul_movements")))
     return m.select(*KEYS, "required", "shift_date", "shift_name", "source_unit_id", "spotted_location",
                     "scenario_id", "source_key")
@@ -62,121 +65,150 @@ def reset_derived(spark: SparkSession, root: str) -> DataFrame:
 # --- row-level enrichment steps ---------------------------------------------
 
 def shift_date(spark, root):
+    """Shift date per movement: stored value, else the date of record time minus the day-start hour."""
     return _per_row(job.row_frame(spark, root), shift_date=F.col("shift_date"))
 
 
 def shift_name(spark, root):
+    """Shift name per movement: stored value, else the shift table's name for the record time's shift."""
     return _per_row(job.row_frame(spark, root), shift_name=F.col("shift_name"))
 
 
 def shift_id(spark, root):
+    """Shift number (1 day, 2 night) of each required movement from its record time."""
     return _per_row(job.row_frame(spark, root), shift_id=F.col("shift_id"))
 
 
 def discover_aliases(spark, root):
+    """New stockpile aliases (name~suffix whose name is a known unit) found in the feed."""
     t = Tables.load(spark, root)
     return locations.discover_aliases(t.haul_movements, t.location_aliases, t.site_units, CFG)
 
 
 def append_aliases(spark, root):
+    """The alias table after appending the discovered aliases once."""
     return job.resolved_aliases(Tables.load(spark, root), CFG)
 
 
 def source_by_alias(spark, root):
+    """Source unit of each required movement reached through the alias table (any type)."""
     return _per_row(job.row_frame(spark, root), source_alias_unit_id=F.col("_src_alias"))
 
 
 def source_by_name(spark, root):
+    """Source unit of each required movement whose name equals the location (any type)."""
     return _per_row(job.row_frame(spark, root), source_name_unit_id=F.col("_src_name"))
 
 
 def spot_rewrite(spark, root):
+    """Spotted name of each required movement at the spotting site: converted codes turned back."""
     return _per_row(job.row_frame(spark, root), spotted_location=F.col("spotted_location"))
 
 
 def source_by_spotted(spark, root):
+    """Source unit of each required movement whose name equals the spotted name."""
     return _per_row(job.row_frame(spark, root), source_spotted_unit_id=F.col("_src_spot"))
 
 
 def resolve_source(spark, root):
+    """Source unit of each movement: alias, then name, then spotted name (others keep theirs)."""
     return _per_row(job.row_frame(spark, root), source_unit_id=F.col("source_unit_id"))
 
 
 def dest_by_alias(spark, root):
+    """Destination unit of each required movement through the alias table, allowed types only."""
     return _per_row(job.row_frame(spark, root), dest_alias_unit_id=F.col("_dst_alias"))
 
 
 def dest_by_name(spark, root):
+    """Destination unit of each required movement by name, allowed types only."""
     return _per_row(job.row_frame(spark, root), dest_name_unit_id=F.col("_dst_name"))
 
 
 def resolve_destination(spark, root):
+    """Destination unit of each required movement: alias first, then name."""
     return _per_row(job.row_frame(spark, root), dest_unit_id=F.col("dest_unit_id"))
 
 
 def haul_equipment(spark, root):
+    """Truck of each required movement, matched by folded name and feed number together."""
     return _per_row(job.row_frame(spark, root), haul_equip_id=F.col("haul_equip_id"))
 
 
 def load_equipment(spark, root):
+    """Loader of each required movement, matched by folded name and feed number together."""
     return _per_row(job.row_frame(spark, root), load_equip_id=F.col("load_equip_id"))
 
 
 def load_equipment_attr(spark, root):
+    """Output label carrying the loader's name, for each required movement."""
     return _per_row(job.row_frame(spark, root), load_attr_id=F.col("load_attr_id"))
 
 
 def equipment_class_attr(spark, root):
+    """Equipment class output label of each required movement's loader."""
     return _per_row(job.row_frame(spark, root), class_attr_id=F.col("class_attr_id"))
 
 
 def classify_movement(spark, root):
+    """The six movement-class flags of each movement (1 or NULL)."""
     f = job.row_frame(spark, root)
     return f.select(*KEYS, *[f"is_{c}" for c in CLASS_NAMES])
 
 
 def validate_movement(spark, root):
+    """The six validity flags of each movement (1 or NULL)."""
     f = job.row_frame(spark, root)
     return f.select(*KEYS, *[f"is_valid_{c}" for c in CLASS_NAMES])
 
 
 def crusher_for_hopper(spark, root):
+    """Crusher sharing the parent of each required movement's hopper destination."""
     return _per_row(job.row_frame(spark, root), crusher_unit_id=F.col("crusher_unit_id"))
 
 
 def source_category(spark, root):
+    """Source Category label of each required movement's source unit."""
     return _per_row(job.row_frame(spark, root), source_category_id=F.col("source_category_id"))
 
 
 def dest_category(spark, root):
+    """Destination Category label of each required movement's destination unit."""
     return _per_row(job.row_frame(spark, root), dest_category_id=F.col("dest_category_id"))
 
 
 def assign_scenario(spark, root):
+    """Reporting scenario of each movement from its active flag."""
     return _per_row(job.row_frame(spark, root), scenario_id=F.col("scenario_id"))
 
 
 def source_key(spark, root):
+    """Lineage key of each movement, built from the feed id when missing."""
     return _per_row(job.row_frame(spark, root), source_key=F.col("source_key"))
 
 
 def clean_shot(spark, root):
+    """Shot of each movement, with non-numeric shots of required movements cleared."""
     return _per_row(job.row_frame(spark, root), shot=F.col("shot"))
 
 
 def dig_zone(spark, root):
+    """Dig zone of each required movement from its source pit and shot number."""
     return _per_row(job.row_frame(spark, root), zone_id=F.col("zone_id"))
 
 
 def dig_zone_attr(spark, root):
+    """Zone output label of each required movement's dig zone."""
     return _per_row(job.row_frame(spark, root), zone_attr_id=F.col("zone_attr_id"))
 
 
 def ore_waste(spark, root):
+    """Ore or Waste label of each required movement (dump spotting overrides the source)."""
     return _per_row(job.enriched_frame(spark, root), ore_waste=F.col("ore_waste"))
 
 
 def ore_waste_attr(spark, root):
+    """Ore/Waste output label id of each required movement, shared across its dump."""
     return _per_row(job.enriched_frame(spark, root), ore_waste_attr_id=F.col("ore_waste_attr_id"))
 
 
@@ -197,59 +229,72 @@ def spotted_category(spark, root):
 # --- master data ------------------------------------------------------------
 
 def unit_ancestors(spark, root):
+    """Pit (grandparent) and operation of every unit."""
     return units.unit_ancestors(src.read_table(spark, root, "site_units"), CFG)
 
 
 def zone_ranges(spark, root):
+    """Dig-zone shot ranges: each enabled item's start rows paired with its end rows."""
     t = Tables.load(spark, root)
     return zones.zone_ranges(t.range_items, t.shot_measures, t.measure_zones, CFG)
 
 
 def unit_profile(spark, root):
+    """One prepared row per unit: tree position, category and category ids, crusher."""
     t = Tables.load(spark, root)
     return units.unit_profile(t.site_units, t.unit_attributes, t.target_labels, CFG)
 
 
 def equipment_profile(spark, root):
+    """One prepared row per equipment item: feed number, loader and class labels."""
     t = Tables.load(spark, root)
     return equipment.equipment_profile(t.equipment, t.equipment_type_attrs, t.target_labels, CFG)
 
 
 def duplicate_unit_names(spark, root):
+    """Folded unit names held by several units, with the unit a lookup picks."""
     return units.duplicate_unit_names(src.read_table(spark, root, "site_units"))
 
 
 def orphan_units(spark, root):
+    """Units whose parent id refers to no unit."""
     return units.orphan_units(src.read_table(spark, root, "site_units"), CFG)
 
 
 def unit_tree_paths(spark, root):
+    """Every unit's walk to its root: depth, root, path, or a cycle flag."""
     checkpoint_root(spark)
     return units.unit_tree_paths(src.read_table(spark, root, "site_units"))
 
 
 def overlapping_dig_ranges(spark, root):
+    """Pairs of dig ranges of one operation and pit whose shot intervals overlap."""
     return zones.overlapping_dig_ranges(zone_ranges(spark, root))
 
 
 def hopper_crusher_coverage(spark, root):
+    """Every hopper with the crushers sharing its parent and the one picked."""
     return units.hopper_crusher_coverage(src.read_table(spark, root, "site_units"), CFG)
 
 
 def equipment_feed_id_check(spark, root):
+    """Per equipment item: feed-number comments, usable numbers, name sharers, status."""
     return equipment.equipment_feed_id_check(src.read_table(spark, root, "equipment"), CFG)
 
 
 def spotting_matrix_check(spark, root):
+    """Per folded site and converted code: originals, the chosen one, and NULL spotted codes."""
     return checks.spotting_matrix_check(src.read_table(spark, root, "spotting_matrix"), CFG)
 
 
 def alias_conflicts(spark, root):
+    """Aliases pointing to several unit names, with the unit the enrichment picks."""
     t = Tables.load(spark, root)
     return checks.alias_conflicts(t.location_aliases, t.site_units, CFG)
 
 
 def alias_usage(spark, root):
+    """Each stored alias: copies, required source and destination matches, unit exists."""
     t = Tables.load(spark, root)
     return checks.alias_usage(t.location_aliases, t.haul_movements, t.site_units, CFG)
 
@@ -257,10 +302,12 @@ def alias_usage(spark, root):
 # --- the whole job and reports over its output ---------------------------------
 
 def enrich_movements(spark, root):
+    """The whole enrichment job, written as a snapshot; returns the snapshot."""
     return job.enrich_to_snapshot(spark, root)
 
 
 def step_audit(spark, root):
+    """Per derived column, required rows resolved and unresolved (written beside the snapshot)."""
     return job.written_audit(spark, root)
 
 
@@ -278,92 +325,114 @@ def quarantine_status(spark, root):
 
 
 def class_counts_by_shift(spark, root):
+    """Required movements per shift date and movement class."""
     return reports.class_counts_by_shift(_enriched(spark, root))
 
 
 def validity_summary(spark, root):
+    """Per shift and class: classified, valid and invalid required movements."""
     return reports.validity_summary(_enriched(spark, root))
 
 
 def ore_waste_by_shift(spark, root):
+    """Required movements per shift date and Ore/Waste label id."""
     return reports.ore_waste_by_shift(_enriched(spark, root))
 
 
 def dig_zone_coverage(spark, root):
+    """Per pit: required movements, those with a usable shot, a zone and a zone label."""
     return reports.dig_zone_coverage(_enriched(spark, root), unit_ancestors(spark, root), CFG)
 
 
 def resolution_rate_by_site(spark, root):
+    """Per source site: required movements with resolved source, destination, both."""
     return reports.resolution_rate_by_site(_enriched(spark, root))
 
 
 def unresolved_locations(spark, root):
+    """Every folded location name of required movements that resolved to no unit."""
     return reports.unresolved_locations(_enriched(spark, root))
 
 
 def unresolved_equipment(spark, root):
+    """Truck and loader name/feed-number pairs of required movements that matched nothing."""
     return reports.unresolved_equipment(_enriched(spark, root))
 
 
 def alias_suggestions(spark, root):
+    """Unit names within edit distance 2 of unresolved location names."""
     return checks.alias_suggestions(unresolved_locations(spark, root),
                                     src.read_table(spark, root, "site_units"), CFG)
 
 
 def daily_flow_matrix(spark, root):
+    """Required movements per shift date between source and destination unit types."""
     return reports.daily_flow_matrix(_enriched(spark, root), src.read_table(spark, root, "site_units"), CFG)
 
 
 def truck_loads_per_shift(spark, root):
+    """Per truck and shift: loads, distinct destinations, first and last load time."""
     return reports.truck_loads_per_shift(_enriched(spark, root))
 
 
 def loader_loads_per_shift(spark, root):
+    """Per loader and shift: loads and distinct trucks served."""
     return reports.loader_loads_per_shift(_enriched(spark, root))
 
 
 def stockpile_balance(spark, root):
+    """Per stockpile and shift date: loads in and out and the running net balance."""
     return reports.stockpile_balance(_enriched(spark, root), src.read_table(spark, root, "site_units"), CFG)
 
 
 def rolling_class_counts(spark, root):
+    """Daily class counts with their trailing seven-day totals."""
     return reports.rolling_class_counts(class_counts_by_shift(spark, root))
 
 
 def dump_conflicts(spark, root):
+    """Dumps whose required movements disagree on Ore versus Waste."""
     return reports.dump_conflicts(job.enriched_frame(spark, root))
 
 
 def destination_hourly_load(spark, root):
+    """Arrivals per destination and hour of day, with each hour's share."""
     return reports.destination_hourly_load(_enriched(spark, root))
 
 
 def production_by_pit(spark, root):
+    """Mined loads per shift date, pit and source category: loads, valid, waste."""
     return reports.production_by_pit(_enriched(spark, root), unit_ancestors(spark, root),
                                       src.read_table(spark, root, "target_labels"), CFG)
 
 
 def approx_shot_quantiles(spark, root):
+    """Per pit: exact count and approximate median and 90th percentile shot."""
     return reports.approx_shot_quantiles(_enriched(spark, root), unit_ancestors(spark, root), CFG)
 
 
 def shift_kpis(spark, root):
+    """Per shift: required movements, valid and held, ore and waste loads, trucks."""
     return reports.shift_kpis(_enriched(spark, root), src.read_table(spark, root, "target_labels"), CFG)
 
 
 def late_arrivals(spark, root):
+    """Per record date: movements stored more than a day late and the longest delay."""
     return reports.late_arrivals(src.read_table(spark, root, "haul_movements"))
 
 
 def shot_quality_report(spark, root):
+    """Shot values by how the dig-zone lookup treats them, over all and required rows."""
     return reports.shot_quality_report(src.read_table(spark, root, "haul_movements"), CFG)
 
 
 def approx_distinct_trucks_per_day(spark, root):
+    """Per record date, an estimate of distinct truck names."""
     return reports.approx_distinct_trucks_per_day(src.read_table(spark, root, "haul_movements"))
 
 
 def source_resolution_paths(spark, root):
+    """Per source site, which fallback resolved required movements' sources."""
     f = job.row_frame(spark, root).where(F.col("required") == 1)
     path = (
         F.when(F.col("_src_alias").isNotNull(), "alias")
