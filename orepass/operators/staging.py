@@ -96,7 +96,8 @@ class StagedMovements:
     def _log(self, version: int) -> str:
         return f"{self.root}/log_after_{version + 1}"
 
-    def current(self) -> DataFrame:
+    def versions(self) -> DataFrame:
+        """Every stored version of every movement (newest snapshot plus its log), unresolved."""
         v = self._version()
         read = self.spark.read.schema(HAUL_MOVEMENTS)
         parts = [read.parquet(self.snapshots.path(v))] if v >= 0 else []
@@ -104,8 +105,19 @@ class StagedMovements:
             parts.append(read.parquet(self._log(v)))
         if not parts:
             return self.spark.createDataFrame([], HAUL_MOVEMENTS)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_deliveries(rows)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def current(self) -> DataFrame:
+        """The staged table: the latest delivery of every movement."""
+        return latest_deliveries(self.versions())
+
+    def current_for(self, ids: DataFrame) -> DataFrame:
+        """The latest delivery of the movements in `ids` (a movement_id column) only.
+
+        The ids are applied before the latest-delivery aggregation, so the cost
+        follows the number of movements asked for.
+        """
+        return latest_deliveries(self.versions().join(ids, "movement_id", "left_semi"))
 
     def append(self, batch: DataFrame) -> None:
         latest_deliveries(batch).write.mode("append").parquet(self._log(self._version()))

@@ -22,6 +22,7 @@ from orepass.config import DEFAULT_CONFIG, EnrichConfig
 from orepass.functions.text import fold
 from orepass.operators import locations, staging
 from orepass.operators.classify import movement_class
+from orepass.operators.lookup import sized_broadcast
 from orepass.plans import enrich
 from orepass.sources.schemas import HAUL_MOVEMENTS, LOCATION_ALIASES
 from orepass.sources.snapshots import AppendTable, SnapshotTable
@@ -94,7 +95,8 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
 
     Per batch: the staged table and the alias store are updated; only the
     movements of the batch, plus stored movements whose location names equal a
-    newly appended alias, are re-enriched (every other movement's class cannot
+    newly appended alias (looked for only when the batch appended aliases), are
+    read back and re-enriched (every other movement's class cannot
     have changed, since classes are row-local given the aliases); their classes
     are appended to a class log tagged with the batch id, each movement's class
     is the one from the last batch that re-enriched it, and the counts are
@@ -109,17 +111,18 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged.append(batch)
-        latest = staged.current()
         found = locations.discover_aliases(batch, store.read(LOCATION_ALIASES), tables.site_units, cfg)
         found = found.checkpoint(eager=True)
         store.append(found)
-        new_keys = found.select(fold("alias").alias("_k")).distinct()
-        renamed = [
-            latest.join(new_keys, fold(c) == F.col("_k"), "left_semi").select("movement_id")
-            for c in ("source_location", "dest_location")
-        ]
-        ids = batch.select("movement_id").unionByName(renamed[0]).unionByName(renamed[1]).distinct()
-        rows = latest.join(ids, "movement_id", "left_semi").checkpoint(eager=True)
+        ids = batch.select("movement_id")
+        if found.limit(1).count() > 0:
+            # New aliases can change the resolution of stored movements with those names.
+            new_keys = sized_broadcast(found.select(fold("alias").alias("_k")).distinct(), cfg.broadcast_row_limit)
+            stored = staged.versions()
+            for c in ("source_location", "dest_location"):
+                ids = ids.unionByName(stored.join(new_keys, fold(c) == F.col("_k"), "left_semi").select("movement_id"))
+        ids = ids.distinct().checkpoint(eager=True)
+        rows = staged.current_for(sized_broadcast(ids, cfg.broadcast_row_limit)).checkpoint(eager=True)
         prep = enrich.prepare(tables.replace(haul_movements=rows), store.read(LOCATION_ALIASES), cfg)
         fresh = enrich.row_frame(enrich.feed_columns(rows), prep, cfg).select(
             "movement_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "required", "shift_date",
