@@ -70,3 +70,12 @@ def lookup(fact: DataFrame, dim: DataFrame, on: dict[str, Column],
         c = expr == F.col(f"_dk_{k}")
         cond = c if cond is None else cond & c
     return fact.join(d2, cond, "left").drop(*[f"_dk_{k}" for k in names])
+
+
+def scoped_update(df: DataFrame, scope: Column, updates: dict[str, Column]) -> DataFrame:
+    """Set columns to new values on rows in `scope`; every other row keeps its values.
+
+    The DataFrame form of an in-place `UPDATE ... WHERE scope`: the row count
+    never changes and rows outside the scope are untouched.
+    """
+    return df.withColumns({c: F.when(scope, v).otherwise(F.col(c)) for c, v in updates.items()})

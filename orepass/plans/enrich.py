@@ -31,7 +31,7 @@ from orepass.config import EnrichConfig
 from orepass.functions.shifts import shift_date, shift_number
 from orepass.functions.text import fold, is_numeric_text
 from orepass.operators import classify, equipment, locations, spotting, units, zones
-from orepass.operators.lookup import fits_broadcast, lookup, sized_broadcasts
+from orepass.operators.lookup import fits_broadcast, lookup, scoped_update, sized_broadcasts
 from orepass.operators.schema import add_missing_columns
 from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
 from orepass.sources.tables import Tables
@@ -136,11 +136,11 @@ def with_source(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
                       locations.spot_code_key(F.col("source_location"), cfg))
     m = lookup(m, prep.spot_originals, {"code_key": site_key}, None)
     rewritten = locations.spot_rewrite_expr(F.col("source_location"), F.col("original"), cfg)
-    m = m.withColumn("spotted_location", F.when(req, rewritten).otherwise(F.col("spotted_location")))
+    m = scoped_update(m, req, {"spotted_location": rewritten})
     m = m.drop("original")
     m = _location_lookup(m, prep, F.when(req, fold("spotted_location")), {"name_any": "_src_spot"})
     resolved = F.coalesce("_src_alias", "_src_name", "_src_spot")
-    return m.withColumn("source_unit_id", F.when(req, resolved).otherwise(F.col("source_unit_id")))
+    return scoped_update(m, req, {"source_unit_id": resolved})
 
 
 def with_destination(m: DataFrame, prep: Prepared) -> DataFrame:

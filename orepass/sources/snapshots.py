@@ -76,6 +76,14 @@ class AppendTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.root)
+
+    def seed(self, df: DataFrame) -> None:
+        """Write the initial rows, unless the table already exists (e.g. on a restart)."""
+        if not self.exists():
+            self.append(df)
+
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.root)
 

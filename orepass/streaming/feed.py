@@ -24,7 +24,7 @@ from orepass.operators import locations, staging
 from orepass.operators.classify import movement_class
 from orepass.operators.lookup import sized_broadcast
 from orepass.plans import enrich
-from orepass.sources.schemas import HAUL_MOVEMENTS, LOCATION_ALIASES
+from orepass.sources.schemas import ENRICHED_MOVEMENTS, HAUL_MOVEMENTS, LOCATION_ALIASES
 from orepass.sources.snapshots import AppendTable, SnapshotTable
 from orepass.sources.tables import Tables
 
@@ -71,13 +71,13 @@ def run_alias_discovery(spark: SparkSession, landing: str, aliases: DataFrame, u
                         max_files_per_trigger: int | None = None) -> AppendTable:
     """Append newly discovered aliases of each batch to `work/aliases`.
 
-    The store starts as a copy of `aliases`. A batch's pairs are checked
+    The store starts as a copy of `aliases` (kept as it is on a restart). A batch's pairs are checked
     against the store as it stands (including earlier batches' appends), so a
     pair is appended once, in the batch where it first appears; a replayed
     batch finds its pairs already stored and appends nothing.
     """
     store = AppendTable(spark, f"{work}/aliases")
-    store.append(aliases.select("alias", "unit_name"))
+    store.seed(aliases.select("alias", "unit_name"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = store.read(LOCATION_ALIASES)
@@ -105,7 +105,7 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
     """
     staged = staging.StagedMovements(spark, f"{work}/staged")
     store = AppendTable(spark, f"{work}/aliases")
-    store.append(tables.location_aliases.select("alias", "unit_name"))
+    store.seed(tables.location_aliases.select("alias", "unit_name"))
     classes = AppendTable(spark, f"{work}/classes")
     counts = SnapshotTable(spark, f"{work}/class_counts")
 
@@ -144,6 +144,39 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
     return counts
 
 
+def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, work: str,
+                          cfg: EnrichConfig = DEFAULT_CONFIG,
+                          max_files_per_trigger: int | None = None) -> str:
+    """Enrich each newly arrived batch of deliveries with current master data.
+
+    Per batch, the aliases found in the batch are appended to the alias store
+    first; the batch is then enriched against the whole store and written to
+    `<work>/enriched/batch_id=<id>`, replacing that folder if the batch is
+    replayed. Aliases carry over to later batches through the store. The
+    dump-wide ore/waste label is computed within a batch; a dump whose
+    movements arrive in different batches is reconciled by a batch run of the
+    whole job. Returns the output folder.
+    """
+    store = AppendTable(spark, f"{work}/aliases")
+    store.seed(tables.location_aliases.select("alias", "unit_name"))
+    out_root = f"{work}/enriched"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = locations.discover_aliases(batch, store.read(LOCATION_ALIASES), tables.site_units, cfg)
+        store.append(found.checkpoint(eager=True))
+        enriched = enrich.enrich_movements(batch, tables.replace(haul_movements=batch),
+                                           store.read(LOCATION_ALIASES), cfg)
+        enriched.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+
+    _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_enrich")
+    return out_root
+
+
+def read_enriched_batches(spark: SparkSession, out_root: str) -> DataFrame:
+    """All batches written by `run_enrichment_stream`, with the enriched movements' columns."""
+    return spark.read.parquet(out_root).select(*ENRICHED_MOVEMENTS.fieldNames())
+
+
 def folded_alias_pairs(store: AppendTable, initial: DataFrame) -> DataFrame:
     """The folded (alias, unit name) pairs appended to a store beyond its initial rows."""
 
