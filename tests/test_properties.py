@@ -49,3 +49,30 @@ def test_plan_has_no_python_udf_nested_loop_or_cartesian_join(spark):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert banned not in plan, banned
     assert plan.count("ShuffledHashJoin") + plan.count("SortMergeJoin") <= 1
+
+
+def test_partitioning_and_row_order_do_not_matter(spark):
+    root = f"{data_root()}/sf0.001"
+    tables = Tables.load(spark, root)
+    aliases = job.resolved_aliases(tables, CFG)
+    base = enrich.enrich_movements(tables.haul_movements, tables, aliases, CFG)
+    shuffled = tables.haul_movements.repartition(5, "source_location").orderBy(F.desc("movement_id"))
+    other = enrich.enrich_movements(shuffled, tables.replace(haul_movements=shuffled), aliases, CFG)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_rows_not_flagged_change_only_in_missing_shift_fields(spark):
+    root = f"{data_root()}/sf0.001"
+    feed = Tables.load(spark, root).haul_movements
+    out = job.enriched_frame(spark, root)
+    out = enrich.enriched_columns(out).where(F.coalesce(F.col("required") == 1, F.lit(False)) == F.lit(False))
+    kept = [c for c in feed.columns if c not in ("shift_date", "shift_name")]
+    before = feed.where(F.coalesce(F.col("required") == 1, F.lit(False)) == F.lit(False))
+    assert out.select(*kept).exceptAll(before.select(*kept)).count() == 0
+    assert before.count() == out.count()
+    for c in ("shift_date", "shift_name"):
+        changed = out.select("movement_id", "loaded_at", F.col(c).alias("new")).join(
+            before.select("movement_id", "loaded_at", F.col(c).alias("old")), ["movement_id", "loaded_at"])
+        assert changed.where(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).count() == 0
+    derived = ["dest_unit_id", "haul_equip_id", "shift_id", "zone_id", "ore_waste_attr_id", "is_mining"]
+    assert out.where(F.coalesce(*[F.col(c) for c in derived]).isNotNull()).count() == 0
