@@ -1,40 +1,30 @@
 """Snapshot tables: every write is a new version, published whole or not at all.
 
 Parquet files cannot be updated in place. A table here is a folder of
-versions `v=<n>`; a version is written through Spark's file committer, which
-marks a complete write with `_SUCCESS`. Readers take the highest complete
-version, so a failed or running write is never seen, and a rerun simply
-writes the next version. Old versions stay until removed by retention policy.
+versions `v=<n>` plus a small `commits` table. A version's data is written
+first, through Spark's file committer; only after that write succeeds is a
+one-row commit record appended. Readers take the highest committed version,
+so a failed or running write is never seen, and a rerun simply writes the
+next version. Old versions stay until removed by a retention policy.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
-
-
-def _complete_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+_COMMITS = T.StructType([T.StructField("version", T.IntegerType(), False)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
+    """True when `path` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 class SnapshotTable:
@@ -43,28 +33,37 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = f"{self.root}/commits"
 
     def versions(self) -> list[int]:
-        return _complete_versions(self.spark, self.root)
-
-    def latest_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.root}/v={v[-1]}" if v else None
+        """Committed versions, oldest first."""
+        if not path_exists(self.spark, self.commits):
+            return []
+        rows = self.spark.read.schema(_COMMITS).parquet(self.commits).agg(
+            F.sort_array(F.collect_set("version")).alias("v")
+        ).collect()
+        return list(rows[0]["v"]) if rows else []
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
+    def latest_path(self) -> str | None:
+        v = self.versions()
+        return self.path(v[-1]) if v else None
+
     def write(self, df: DataFrame) -> str:
-        """Write `df` as the next version and return its path."""
+        """Write `df` as the next version, then commit it; returns the version's path."""
         v = self.versions()
-        path = f"{self.root}/v={(v[-1] + 1) if v else 0}"
+        version = (v[-1] + 1) if v else 0
+        path = self.path(version)
         df.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(version,)], _COMMITS).write.mode("append").parquet(self.commits)
         return path
 
     def read(self, schema=None) -> DataFrame:
         path = self.latest_path()
         if path is None:
-            raise FileNotFoundError(f"no complete snapshot under {self.root}")
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
         r = self.spark.read
         return (r.schema(schema) if schema is not None else r).parquet(path)
 
