@@ -5,10 +5,13 @@ carrying a zone) and end-shot rows. Every start is paired with every end of
 the same item. A movement's zone is the smallest zone among the ranges of its
 source block's operation and pit that contain its shot number, ends included.
 
-The lookup keeps the (operation, pit) equality as a hash key and tests the
-interval inside the matched row: each pit's ranges are packed into one array,
-so the join stays a one-row-per-key broadcast lookup and no fact row is ever
-multiplied and re-aggregated.
+The shot value a movement is looked up with is an integer read from at most
+`shot_lookup_chars` characters, so it lies in a small closed domain, and
+lo <= v <= hi holds exactly when ceil(lo) <= v <= floor(hi). Each range is
+therefore expanded over the integers of that domain it covers, and the
+smallest zone is kept per (operation, pit, shot value): the movement-side
+lookup becomes a one-row-per-key equi-join, so no fact row is ever multiplied,
+re-aggregated or tested against a list of ranges.
 """
 
 from __future__ import annotations
@@ -66,17 +69,33 @@ def zone_label_ids(measure_zones: DataFrame, target_labels: DataFrame, cfg: Enri
     )
 
 
-def pit_zone_ranges(ranges: DataFrame, zone_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
-    """(operation_id, pit_id, ranges): each pit's zoned ranges packed as an array of structs.
+def shot_value_domain(cfg: EnrichConfig) -> tuple[int, int]:
+    """Smallest and largest integer a shot can be read as (sign and digits in the leading characters)."""
+    n = cfg.shot_lookup_chars
+    return -(10 ** (n - 1) - 1), 10 ** n - 1
 
-    Ranges without a zone are dropped here: they can never be the answer.
+
+def zone_points(ranges: DataFrame, zone_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """(operation_id, pit_id, v, zone_id, zone_attr_id): the smallest zone covering each shot value.
+
+    Only ranges with a zone and both keys can answer a lookup; each is expanded
+    over the integers of the shot domain it covers.
     """
-    zoned = ranges.where(
-        F.col("zone_id").isNotNull() & F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull()
-    ).join(zone_labels, "zone_id", "left")
-    return zoned.groupBy("operation_id", "pit_id").agg(
-        F.collect_list(F.struct("zone_id", "zone_attr_id", "lo", "hi")).alias("ranges")
+    lowest, highest = shot_value_domain(cfg)
+    first = F.greatest(F.ceil("lo").cast("bigint"), F.lit(lowest).cast("bigint"))
+    last = F.least(F.floor("hi").cast("bigint"), F.lit(highest).cast("bigint"))
+    zoned = (
+        ranges.where(F.col("zone_id").isNotNull() & F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull())
+        .join(zone_labels, "zone_id", "left")
+        .select("operation_id", "pit_id", "zone_id", "zone_attr_id", first.alias("first"), last.alias("last"))
+        .where(F.col("first") <= F.col("last"))
+    )
+    points = zoned.select(
+        "operation_id", "pit_id", "zone_id", "zone_attr_id", F.explode(F.sequence("first", "last")).alias("v")
     )
+    return points.groupBy("operation_id", "pit_id", "v").agg(
+        F.min(F.struct("zone_id", "zone_attr_id")).alias("z")
+    ).select("operation_id", "pit_id", "v", "z.zone_id", "z.zone_attr_id")
 
 
 def shot_lookup_value(shot: Column, cfg: EnrichConfig) -> Column:
@@ -84,13 +103,6 @@ def shot_lookup_value(shot: Column, cfg: EnrichConfig) -> Column:
     return integer_text_value(F.substring(shot, 1, cfg.shot_lookup_chars))
 
 
-def best_zone(ranges: Column, v: Column) -> Column:
-    """Smallest-zone struct (zone_id, zone_attr_id) among ranges containing v, else NULL."""
-    hits = F.filter(ranges, lambda r: (r["lo"] <= v) & (v <= r["hi"]))
-    return F.array_min(F.transform(hits, lambda r: F.struct(r["zone_id"].alias("zone_id"),
-                                                            r["zone_attr_id"].alias("zone_attr_id"))))
-
-
 def overlapping_dig_ranges(ranges: DataFrame, bucket_width: int = 64) -> DataFrame:
     """Pairs a < b of ranges on the same operation and pit whose closed intervals overlap.
 

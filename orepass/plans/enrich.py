@@ -48,7 +48,7 @@ class Prepared:
     spot_verdicts: DataFrame  # code_key -> spot_ore, spot_any
     equipment: DataFrame  # name_key, feed_number -> equip_id, load_attr_id, class_attr_id
     units: DataFrame  # unit_id -> type, ancestors, categories, crusher, source description
-    zones: DataFrame  # operation_id, pit_id -> ranges
+    zones: DataFrame  # operation_id, pit_id, shot value -> zone_id, zone_attr_id
     shifts: DataFrame  # shift_id -> name
     ore_attr: Column  # target label id of 'Ore' (scalar subquery)
     waste_attr: Column  # target label id of 'Waste' (scalar subquery)
@@ -68,7 +68,7 @@ def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
         "crusher_unit_id", "src_desc",
     )
     ranges = zones.zone_ranges(tables.range_items, tables.shot_measures, tables.measure_zones, cfg)
-    zone_dim = zones.pit_zone_ranges(ranges, zones.zone_label_ids(tables.measure_zones, tl, cfg), cfg)
+    zone_dim = zones.zone_points(ranges, zones.zone_label_ids(tables.measure_zones, tl, cfg), cfg)
     descriptions = spotting.spotted_descriptions(tables.spotting_matrix, tl, cfg)
     shifts = tables.shift_types.groupBy("shift_id").agg(F.min("name").alias("shift_type_name"))
 
@@ -210,12 +210,12 @@ def with_scenario_key_shot(m: DataFrame, cfg: EnrichConfig) -> DataFrame:
 def with_zone(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
     """Dig zone and its output label from the source's operation and pit and the shot."""
     v = zones.shot_lookup_value(F.col("shot"), cfg)
-    on = {"operation_id": F.when(F.col(REQ) & v.isNotNull(), F.col("_src_op")), "pit_id": F.col("_src_pit")}
-    m = lookup(m, prep.zones, on, None)
-    best = zones.best_zone(F.col("ranges"), v)
-    return m.withColumns({
-        "zone_id": best["zone_id"], "zone_attr_id": best["zone_attr_id"],
-    }).drop("ranges")
+    on = {
+        "operation_id": F.when(F.col(REQ), F.col("_src_op")),
+        "pit_id": F.col("_src_pit"),
+        "v": v,
+    }
+    return lookup(m, prep.zones, on, None)
 
 
 def with_spot_verdict(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:

@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoint files of prepared dimensions are removed once no plan uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The enrichment fuses a dozen lookups into one generated method, which is
+    # larger than the JVM compiles by default; let the JIT compile it.
+    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+    "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 
