@@ -56,8 +56,8 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self._dense[s].sum(dtype=np.float64), -500, 500))))
 
 
-def train(examples: list[np.ndarray], labels: np.ndarray, bits: int, alpha: float = 0.05, beta: float = 1.0,
-          l1: float = 1.0, l2: float = 1.0, epochs: int = 3) -> Model:
+def train(examples: list[np.ndarray], labels: np.ndarray, bits: int, alpha: float = 3.0, beta: float = 1.0,
+          l1: float = 12.0, l2: float = 0.1, epochs: int = 5) -> Model:
     """FTRL-proximal over examples given as distinct slots, in the given order."""
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
     bias = 1 << bits  # the last slot, without L1
