@@ -71,15 +71,9 @@ class EnrichConfig:
     # Shot numbers are looked up on this many leading characters.
     shot_lookup_chars: int = 5
 
-    # A prepared dimension is broadcast only when it has at most this many rows;
-    # larger ones are joined with a shuffle.
-    broadcast_row_limit: int = 2_000_000
-
-    # A dump with more movements than this is "hot": its summary reaches its
-    # movements by broadcast instead of through the shuffle join, so no single
-    # task receives all of its rows. There are at most rows / hot_dump_rows such
-    # dumps, and their number is checked before broadcasting.
-    hot_dump_rows: int = 1_000_000
+    # A prepared dimension is broadcast only when its rows take at most this many
+    # bytes; larger ones are joined with a shuffle.
+    broadcast_bytes: int = 96 << 20
 
 
 DEFAULT_CONFIG = EnrichConfig()

@@ -52,7 +52,7 @@ def discover_aliases(movements: DataFrame, aliases: DataFrame, units: DataFrame,
     cand = alias_candidates(movements, cfg).withColumn("unit_key", fold("unit_name"))
     known = aliases.select(fold("alias").alias("alias_key"), fold("unit_name").alias("unit_key")).distinct()
     unit_keys = units.select(fold("name").alias("unit_key")).distinct()
-    limit = cfg.broadcast_row_limit
+    limit = cfg.broadcast_bytes
     kept = cand.join(sized_broadcast(known, limit), ["alias_key", "unit_key"], "left_anti").join(
         sized_broadcast(unit_keys, limit), "unit_key", "left_semi"
     )
@@ -115,7 +115,3 @@ def at_spot_site(source_site: Column, cfg: EnrichConfig) -> Column:
     """Exactly the spotting site (the rewrite's rule)."""
     return fold(source_site) == cfg.spot_site
 
-
-def near_spot_site(source_site: Column, cfg: EnrichConfig) -> Column:
-    """The spotting site or a site whose folded name starts with it (the category's rule)."""
-    return fold(source_site).startswith(cfg.spot_site)

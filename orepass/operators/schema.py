@@ -22,18 +22,3 @@ def add_missing_columns(df: DataFrame, columns: T.StructType | Iterable[tuple[st
     missing = {f.name: F.lit(None).cast(f.dataType) for f in fields if f.name not in have}
     return df.withColumns(missing) if missing else df
 
-
-def read_evolving(spark, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Read files written before and after columns were added as one table.
-
-    Each path is read with its own stored columns and aligned by name; columns
-    a file lacks read as NULL.
-    """
-    parts = []
-    for p in paths:
-        stored = spark.read.parquet(p)
-        parts.append(add_missing_columns(stored, schema).select(*[f.name for f in schema.fields]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -6,7 +6,7 @@ Plan shape
    alias table *before* resolution (the caller stores them, which also cuts
    the lineage between discovery and use).
 2. Master data is reduced to a few prepared dimensions, one row per key
-   (`Prepared`). Each is broadcast only after a row-count check.
+   (`Prepared`). Each is broadcast only after a check of its size.
 3. The one cross-row rule (ore/waste is shared by all movements of a dump) is
    reduced to a per-dump aggregate over a narrow projection, with partial
    aggregation, and joined back to the raw feed by dump id. This is the only
@@ -22,6 +22,7 @@ recomputed from current master data, so a rerun on the output changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,8 @@ from orepass.config import EnrichConfig
 from orepass.functions.shifts import shift_date, shift_number
 from orepass.functions.text import fold, is_numeric_text
 from orepass.operators import classify, equipment, locations, spotting, units, zones
-from orepass.operators.lookup import fits_broadcast, lookup, scoped_update, sized_broadcasts
-from orepass.operators.schema import add_missing_columns
-from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
+from orepass.operators.lookup import lookup, scoped_update, sized_broadcasts
+from orepass.sources.schemas import ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
 from orepass.sources.tables import Tables
 
 REQ = "_req"
@@ -41,7 +41,7 @@ REQ = "_req"
 
 @dataclass(frozen=True)
 class Prepared:
-    """Master data reduced to one row per lookup key, each size-checked for broadcast."""
+    """Master data reduced to one row per lookup key, each size-checked for broadcast; None if not asked for."""
 
     locations: DataFrame  # key -> alias_any, alias_dest, name_any, name_dest
     spot_originals: DataFrame  # code_key -> original
@@ -54,23 +54,37 @@ class Prepared:
     waste_attr: Column  # target label id of 'Waste' (scalar subquery)
 
 
-def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
-    """Build the prepared dimensions from master data and the full alias table."""
-    limit = cfg.broadcast_row_limit
+# The master tables that each prepared dimension is made of.
+DIMENSION_TABLES = {
+    "locations": ("location_aliases", "site_units"),
+    "spot_originals": ("spotting_matrix",),
+    "spot_verdicts": ("spotting_matrix", "target_labels"),
+    "equipment": ("equipment", "equipment_type_attrs", "target_labels"),
+    "units": ("site_units", "unit_attributes", "target_labels"),
+    "zones": ("range_items", "shot_measures", "measure_zones", "target_labels"),
+    "shifts": ("shift_types",),
+}
+
+
+def prepare(tables: Tables, aliases: DataFrame | None, cfg: EnrichConfig,
+            only: Iterable[str] = tuple(DIMENSION_TABLES)) -> Prepared:
+    """Build the prepared dimensions named in `only` from master data and the full alias table."""
     tl = tables.target_labels
-    unit_rows = units.unit_profile(tables.site_units, tables.unit_attributes, tl, cfg)
-    src_desc = (
-        tl.where(F.col("attr_id") == cfg.target_source_category_attr)
-        .select(F.col("label_id").alias("source_category_id"), F.col("description").alias("src_desc"))
-    )
-    unit_dim = unit_rows.join(src_desc, "source_category_id", "left").select(
-        "unit_id", "type_id", "pit_id", "operation_id", "source_category_id", "dest_category_id",
-        "crusher_unit_id", "src_desc",
-    )
-    ranges = zones.zone_ranges(tables.range_items, tables.shot_measures, tables.measure_zones, cfg)
-    zone_dim = zones.zone_points(ranges, zones.zone_label_ids(tables.measure_zones, tl, cfg), cfg)
-    descriptions = spotting.spotted_descriptions(tables.spotting_matrix, tl, cfg)
-    shifts = tables.shift_types.groupBy("shift_id").agg(F.min("name").alias("shift_type_name"))
+
+    def unit_rows() -> DataFrame:
+        profile = units.unit_profile(tables.site_units, tables.unit_attributes, tl, cfg)
+        src_desc = (
+            tl.where(F.col("attr_id") == cfg.target_source_category_attr)
+            .select(F.col("label_id").alias("source_category_id"), F.col("description").alias("src_desc"))
+        )
+        return profile.join(src_desc, "source_category_id", "left").select(
+            "unit_id", "type_id", "pit_id", "operation_id", "source_category_id", "dest_category_id",
+            "crusher_unit_id", "src_desc",
+        )
+
+    def zone_rows() -> DataFrame:
+        ranges = zones.zone_ranges(tables.range_items, tables.shot_measures, tables.measure_zones, cfg)
+        return zones.zone_points(ranges, zones.zone_label_ids(tables.measure_zones, tl, cfg), cfg)
 
     def ore_waste_label_id(text: str) -> Column:
         return (
@@ -81,19 +95,20 @@ def prepare(tables: Tables, aliases: DataFrame, cfg: EnrichConfig) -> Prepared:
 
     # Each prepared dimension is written once to the checkpoint folder, which
     # cuts its master-data lineage; one job then checks all their row counts.
-    dims = sized_broadcasts({
-        "locations": locations.location_keys(aliases, tables.site_units, cfg),
-        "spot_originals": locations.spot_originals(tables.spotting_matrix, cfg),
-        "spot_verdicts": spotting.spotted_verdicts(descriptions),
-        "equipment": equipment.equipment_keys(tables.equipment, tables.equipment_type_attrs, tl, cfg),
-        "units": unit_dim,
-        "zones": zone_dim,
-        "shifts": shifts,
-    }, limit, materialize=True)
+    build = {
+        "locations": lambda: locations.location_keys(aliases, tables.site_units, cfg),
+        "spot_originals": lambda: locations.spot_originals(tables.spotting_matrix, cfg),
+        "spot_verdicts": lambda: spotting.spotted_verdicts(spotting.spotted_descriptions(tables.spotting_matrix, tl, cfg)),
+        "equipment": lambda: equipment.equipment_keys(tables.equipment, tables.equipment_type_attrs, tl, cfg),
+        "units": unit_rows,
+        "zones": zone_rows,
+        "shifts": lambda: tables.shift_types.groupBy("shift_id").agg(F.min("name").alias("shift_type_name")),
+    }
+    dims = sized_broadcasts({n: build[n]() for n in only}, cfg.broadcast_bytes, materialize=True)
     return Prepared(
-        **dims,
-        ore_attr=ore_waste_label_id("ore"),
-        waste_attr=ore_waste_label_id("waste"),
+        **{n: dims.get(n) for n in build},
+        ore_attr=ore_waste_label_id("ore") if tl is not None else None,
+        waste_attr=ore_waste_label_id("waste") if tl is not None else None,
     )
 
 
@@ -109,17 +124,22 @@ def with_scope(m: DataFrame) -> DataFrame:
     return m.withColumn(REQ, req).withColumns(cleared)
 
 
-def with_shift(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
-    """Fill missing shift date and name (all rows); set shift id (required rows)."""
+def with_shift_times(m: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """Fill the missing shift date (all rows); set the shift id (required rows)."""
     ts = F.col("record_ts")
-    number = shift_number(ts, cfg.day_start_hour, cfg.night_start_hour)
-    m = m.withColumn("_shift_no", number)
-    m = lookup(m, prep.shifts, {"shift_id": F.when(F.col("shift_name").isNull(), F.col("_shift_no"))}, None)
     return m.withColumns({
         "shift_date": F.coalesce(F.col("shift_date"), shift_date(ts, cfg.day_start_hour)),
-        "shift_name": F.coalesce(F.col("shift_name"), F.col("shift_type_name")),
-        "shift_id": F.when(F.col(REQ), F.col("_shift_no")).cast("int"),
-    }).drop("_shift_no", "shift_type_name")
+        "shift_id": F.when(F.col(REQ), shift_number(ts, cfg.day_start_hour, cfg.night_start_hour)).cast("int"),
+    })
+
+
+def with_shift(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
+    """Fill missing shift date and name (all rows); set shift id (required rows)."""
+    number = shift_number(F.col("record_ts"), cfg.day_start_hour, cfg.night_start_hour)
+    m = with_shift_times(m, cfg).withColumnRenamed("shift_id", "_shift_id")
+    m = lookup(m, prep.shifts, {"shift_id": F.when(F.col("shift_name").isNull(), number)}, None)
+    return m.withColumn("shift_name", F.coalesce(F.col("shift_name"), F.col("shift_type_name"))).drop(
+        "shift_type_name").withColumnRenamed("_shift_id", "shift_id")
 
 
 def _location_lookup(m: DataFrame, prep: Prepared, key: Column, take: dict[str, str]) -> DataFrame:
@@ -127,17 +147,21 @@ def _location_lookup(m: DataFrame, prep: Prepared, key: Column, take: dict[str,
     return lookup(m, dim, {"key": key}, None)
 
 
+def with_spotted_name(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
+    """At the spotting site, turn the converted code in a required row's source name back."""
+    site_key = F.when(F.col(REQ) & locations.at_spot_site(F.col("source_site"), cfg),
+                      locations.spot_code_key(F.col("source_location"), cfg))
+    m = lookup(m, prep.spot_originals, {"code_key": site_key}, None)
+    rewritten = locations.spot_rewrite_expr(F.col("source_location"), F.col("original"), cfg)
+    return scoped_update(m, F.col(REQ), {"spotted_location": rewritten}).drop("original")
+
+
 def with_source(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
     """Resolve the source unit: alias, then name, then the spotted (rewritten) name."""
     req = F.col(REQ)
     m = _location_lookup(m, prep, F.when(req, fold("source_location")),
                          {"alias_any": "_src_alias", "name_any": "_src_name"})
-    site_key = F.when(req & locations.at_spot_site(F.col("source_site"), cfg),
-                      locations.spot_code_key(F.col("source_location"), cfg))
-    m = lookup(m, prep.spot_originals, {"code_key": site_key}, None)
-    rewritten = locations.spot_rewrite_expr(F.col("source_location"), F.col("original"), cfg)
-    m = scoped_update(m, req, {"spotted_location": rewritten})
-    m = m.drop("original")
+    m = with_spotted_name(m, prep, cfg)
     m = _location_lookup(m, prep, F.when(req, fold("spotted_location")), {"name_any": "_src_spot"})
     resolved = F.coalesce("_src_alias", "_src_name", "_src_spot")
     return scoped_update(m, req, {"source_unit_id": resolved})
@@ -253,56 +277,37 @@ def dump_summary(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
         F.max("spot_any").alias("_d_any"),
         F.max(counted.cast("int")).alias("_d_req_src"),
         F.min(F.when(counted, src_label_id)).alias("_d_src_attr"),
-        F.count(F.lit(1)).alias("_d_rows"),
     )
 
 
-SUMMARY_COLUMNS = ["_d_ore", "_d_any", "_d_req_src", "_d_src_attr"]
+# The movements of one dump are joined in this many parts.
+DUMP_PARTS = 8
 
 
-def attach_dump_summary(m: DataFrame, summary: DataFrame, cfg: EnrichConfig,
-                        may_have_hot_dumps: bool = True) -> DataFrame:
-    """Left-join the per-dump summary to every movement by dump id.
+def attach_dump_summary(m: DataFrame, summary: DataFrame) -> DataFrame:
+    """Left-join the per-dump summary (one row per dump) to every movement by dump id.
 
-    Hot dumps (more than `hot_dump_rows` movements) are looked up by broadcast
-    when their number fits the broadcast limit; for that the summary (narrow,
-    one row per dump) is first written once to the checkpoint folder. Every
-    other dump goes through a shuffled hash join. Movements of hot dumps and
-    movements without a dump carry a key that spreads them by their own id and
-    matches nothing, so no shuffle partition receives a whole hot dump. When
-    the feed itself has no more than `hot_dump_rows` rows no dump can be hot,
-    and the summary is joined directly.
+    A dump's movements are spread over `DUMP_PARTS` parts, to each of which its summary
+    row is copied, and adaptive execution can split parts that are still large.
+    Movements without a dump carry a key that spreads them by their own id and
+    matches nothing.
     """
-    f = m
-    hot = None
-    if may_have_hot_dumps:
-        summary = summary.checkpoint(eager=True)
-        hot = summary.where(F.col("_d_rows") > cfg.hot_dump_rows)
-    if hot is not None and fits_broadcast(hot, cfg.broadcast_row_limit):
-        hot_side = hot.select(F.col("dump_id").alias("_hk"), *[F.col(c).alias(f"_h{c}") for c in SUMMARY_COLUMNS])
-        f = f.join(F.broadcast(hot_side), F.col("dump_id") == F.col("_hk"), "left")
-        is_hot = F.col("_hk").isNotNull()
-        cold = summary.where(F.col("_d_rows") <= cfg.hot_dump_rows)
-    else:
-        hot_side = None
-        is_hot = F.lit(False)
-        cold = summary
-    cold_side = cold.select(
-        F.col("dump_id").alias("_dk"), F.lit(False).alias("_dnull"), *[F.col(c).alias(f"_c{c}") for c in SUMMARY_COLUMNS]
-    )
-    f = f.withColumns({
-        "_dk": F.coalesce(F.when(~is_hot, F.col("dump_id")), F.col("movement_id")),
-        "_dnull": F.col("dump_id").isNull() | is_hot,
+    side = summary.select(
+        F.col("dump_id").alias("_dk"), F.explode(F.sequence(F.lit(0), F.lit(DUMP_PARTS - 1))).alias("_part"),
+        F.lit(False).alias("_dnull"), *[c for c in summary.columns if c != "dump_id"])
+    keyed = m.withColumns({
+        "_dk": F.coalesce("dump_id", "movement_id"),
+        "_part": F.pmod(F.xxhash64("movement_id"), F.lit(DUMP_PARTS)).cast("int"),
+        "_dnull": F.col("dump_id").isNull(),
     })
-    joined = f.join(cold_side.hint("shuffle_hash"), ["_dk", "_dnull"], "left")
-    values = {
-        c: (F.coalesce(F.col(f"_h{c}"), F.col(f"_c{c}")) if hot_side is not None else F.col(f"_c{c}"))
-        for c in SUMMARY_COLUMNS
-    }
-    helper = [f"_c{c}" for c in SUMMARY_COLUMNS] + (
-        ["_hk", *[f"_h{c}" for c in SUMMARY_COLUMNS]] if hot_side is not None else []
-    )
-    return joined.withColumns(values).drop("_dk", "_dnull", *helper)
+    return keyed.join(side, ["_dk", "_part", "_dnull"], "left").drop("_dk", "_part", "_dnull")
+
+
+def dump_label_id(ore_attr: Column, waste_attr: Column) -> Column:
+    """The label id that a dump's summary gives all its required movements."""
+    spotted = F.when(F.col("_d_ore") == 1, ore_attr).otherwise(waste_attr)
+    by_spot = F.coalesce((F.col("_d_ore") == 1) | (F.col("_d_any") == 1), F.lit(False))
+    return F.when(by_spot, F.when(F.col("_d_req_src") == 1, spotted)).otherwise(F.col("_d_src_attr"))
 
 
 def with_ore_waste(m: DataFrame, prep: Prepared) -> DataFrame:
@@ -310,33 +315,18 @@ def with_ore_waste(m: DataFrame, prep: Prepared) -> DataFrame:
     spot_label = F.when(F.col("_d_ore") == 1, F.lit("Ore")).when(F.col("_d_any") == 1, F.lit("Waste"))
     src_label, _ = _source_label(prep)
     label = F.when(F.col("_src_desc").isNotNull(), F.coalesce(spot_label, src_label))
-    spot_label_id = F.when(spot_label == "Waste", prep.waste_attr).when(spot_label == "Ore", prep.ore_attr)
-    dump_id_value = F.when(spot_label.isNotNull(), F.when(F.col("_d_req_src") == 1, spot_label_id)).otherwise(
-        F.col("_d_src_attr")
-    )
-    attr = F.when(F.col(REQ) & F.col("dump_id").isNotNull(), dump_id_value)
+    attr = F.when(F.col(REQ) & F.col("dump_id").isNotNull(), dump_label_id(prep.ore_attr, prep.waste_attr))
     return m.withColumns({"ore_waste": F.when(F.col(REQ), label), "ore_waste_attr_id": attr})
 
 
-def _typed(schema) -> list[str]:
-    """SQL projections casting each column of `schema` to its declared type."""
-    return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than the cluster's cores a round-robin spread.
-
-    A small feed stored as a single row group is read by one task; every
-    row-local step would then run single-threaded. A large feed is read in many
-    splits already and passes through untouched, so this adds no shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def _typed(fields) -> list[str]:
+    """SQL projections casting each column to its declared type."""
+    return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
 
 
 def feed_columns(movements: DataFrame) -> DataFrame:
     """The feed's columns with their declared types (derived columns of a rerun are dropped)."""
-    return spread_narrow_input(movements.selectExpr(*_typed(HAUL_MOVEMENTS)))
+    return movements.selectExpr(*_typed(HAUL_MOVEMENTS.fields))
 
 
 def row_frame(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
@@ -360,14 +350,16 @@ def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
     """
     prep = prep if prep is not None else prepare(tables, aliases, cfg)
     m = feed_columns(movements)
-    large = movements.limit(cfg.hot_dump_rows + 1).count() > cfg.hot_dump_rows
-    m = attach_dump_summary(m, dump_summary(m, prep, cfg), cfg, may_have_hot_dumps=large)
+    m = attach_dump_summary(m, dump_summary(m, prep, cfg))
     return with_ore_waste(row_frame(m, prep, cfg), prep)
 
 
 def enriched_columns(frame: DataFrame) -> DataFrame:
-    """Project an enrichment frame to the stored movements schema."""
-    return frame.selectExpr(*_typed(ENRICHED_MOVEMENTS))
+    """Project an enrichment frame to the stored movements schema.
+
+    A frame of the row-local steps alone lacks the dump-wide ore/waste label, and so does the result.
+    """
+    return frame.selectExpr(*_typed([f for f in ENRICHED_MOVEMENTS.fields if f.name in frame.columns]))
 
 
 def enrich_movements(movements: DataFrame, tables: Tables, aliases: DataFrame,
@@ -375,11 +367,3 @@ def enrich_movements(movements: DataFrame, tables: Tables, aliases: DataFrame,
     """The enriched movements table: feed columns followed by the derived columns."""
     return enriched_columns(enrich_frame(movements, tables, aliases, cfg))
 
-
-def derived_column_names() -> list[str]:
-    return [n for n, _ in DERIVED_COLUMNS]
-
-
-def ensure_enriched_schema(m: DataFrame) -> DataFrame:
-    """Add any derived column the input lacks, so a stored table of any age can be enriched."""
-    return add_missing_columns(m, ENRICHED_MOVEMENTS)

@@ -25,6 +25,18 @@ class Inputs:
     prep: enrich.Prepared
 
 
+def appended_aliases(spark: SparkSession, tables: Tables, store: AppendTable, cfg: EnrichConfig) -> DataFrame:
+    """Append the pairs discovered in the feed to the stored alias table, and read it back.
+
+    The pairs are computed completely before the append, since the table they are
+    checked against is the one appended to. Known pairs are not appended again.
+    """
+    checkpoint_root(spark)
+    found = locations.discover_aliases(tables.haul_movements, store.read(LOCATION_ALIASES), tables.site_units, cfg)
+    store.append(found.checkpoint(eager=True))
+    return store.read(LOCATION_ALIASES)
+
+
 def resolved_aliases(tables: Tables, cfg: EnrichConfig) -> DataFrame:
     """The alias table after one append of the pairs discovered in the feed.
 
@@ -56,6 +68,42 @@ def enriched_frame(spark: SparkSession, root: str, cfg: EnrichConfig = DEFAULT_C
     return enrich.enrich_frame(i.tables.haul_movements, i.tables, i.aliases, cfg, prep=i.prep)
 
 
+# What a single step needs besides the feed: the prepared dimensions it looks up.
+STEPS = {
+    "times": (lambda m, p, c: enrich.with_shift_times(m, c), ()),
+    "shift": (enrich.with_shift, ("shifts",)),
+    "spotted": (enrich.with_spotted_name, ("spot_originals",)),
+    "source": (enrich.with_source, ("locations", "spot_originals")),
+    "destination": (lambda m, p, c: enrich.with_destination(m, p), ("locations",)),
+    "equipment": (lambda m, p, c: enrich.with_equipment(m, p), ("equipment",)),
+    "source_unit": (lambda m, p, c: enrich.with_units(m, p, source_only=True), ("units",)),
+    "units": (lambda m, p, c: enrich.with_units(m, p), ("units",)),
+    "key": (lambda m, p, c: enrich.with_scenario_key_shot(m, c), ()),
+    "zone": (enrich.with_zone, ("zones",)),
+}
+
+
+def step_frame(spark: SparkSession, root: str, *steps: str, learn_aliases: bool = False,
+               cfg: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feed after the named row-local steps, reading only the tables that these need.
+
+    With `learn_aliases`, aliases found in the feed count besides the stored ones.
+    """
+    dims = list(dict.fromkeys(d for s in steps for d in STEPS[s][1]))
+    tables = Tables.load(spark, root, {"haul_movements", *(t for d in dims for t in enrich.DIMENSION_TABLES[d])})
+    aliases = tables.location_aliases
+    if dims:
+        checkpoint_root(spark)
+    if learn_aliases:
+        found = locations.discover_aliases(tables.haul_movements, aliases, tables.site_units, cfg)
+        aliases = locations.append_aliases(aliases, found)
+    prep = enrich.prepare(tables, aliases, cfg, dims)
+    m = enrich.with_scope(enrich.feed_columns(tables.haul_movements))
+    for s in steps:
+        m = STEPS[s][0](m, prep, cfg)
+    return m
+
+
 def row_frame(spark: SparkSession, root: str, cfg: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
     """Row-local enrichment steps only (no dump-wide ore/waste, so no shuffle)."""
     i = load_inputs(spark, root, cfg)
@@ -80,10 +128,7 @@ def run_enrichment(spark: SparkSession, tables: Tables, alias_store: AppendTable
     3. Write the enriched movements as a new snapshot, then the step audit of
        that snapshot beside it.
     """
-    current = alias_store.read(LOCATION_ALIASES)
-    found = locations.discover_aliases(tables.haul_movements, current, tables.site_units, cfg)
-    alias_store.append(found.checkpoint(eager=True))
-    aliases = alias_store.read(LOCATION_ALIASES)
+    aliases = appended_aliases(spark, tables, alias_store, cfg)
     out = enrich.enrich_movements(tables.haul_movements, tables, aliases, cfg)
     path = output.write(out)
     stored = spark.read.schema(ENRICHED_MOVEMENTS).parquet(path)

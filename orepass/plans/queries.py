@@ -13,12 +13,11 @@ from orepass.config import DEFAULT_CONFIG as CFG
 from orepass.operators import equipment, locations, spotting, staging, units, zones
 from orepass.operators.classify import CLASS_NAMES
 from orepass.operators.lookup import sized_broadcast
-from orepass.operators.schema import add_missing_columns
 from orepass.plans import checks, enrich, job, reports
 from orepass.session import checkpoint_root, new_work_dir
 from orepass.sources import tables as src
-from orepass.sources.schemas import HAUL_MOVEMENTS, SCHEMA_CHANGE_COLUMNS
-from orepass.sources.snapshots import SnapshotTable
+from orepass.sources.schemas import HAUL_MOVEMENTS
+from orepass.sources.snapshots import AppendTable, SnapshotTable
 from orepass.sources.tables import Tables
 
 KEYS = ["movement_id", "loaded_at"]
@@ -44,10 +43,8 @@ def stage_movements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolve_movement_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The movements table read with the shot and dig-zone columns added (schema on read)."""
-    feed = src.read_table(spark, root, "haul_movements")
-    evolved = add_missing_columns(feed, SCHEMA_CHANGE_COLUMNS).schema
-    return spark.read.schema(evolved).parquet(f"{root.rstrip('/')}/haul_movements.parquet")
+    """The movements table, of any schema age, with the shot and dig-zone columns added where missing."""
+    return src.read_stored_movements(spark, f"{root.rstrip('/')}/haul_movements.parquet")
 
 
 def redelivered_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -66,17 +63,17 @@ def reset_derived(spark: SparkSession, root: str) -> DataFrame:
 
 def shift_date(spark, root):
     """Shift date per movement: stored value, else the date of record time minus the day-start hour."""
-    return _per_row(job.row_frame(spark, root), shift_date=F.col("shift_date"))
+    return _per_row(job.step_frame(spark, root, "times"), shift_date=F.col("shift_date"))
 
 
 def shift_name(spark, root):
     """Shift name per movement: stored value, else the shift table's name for the record time's shift."""
-    return _per_row(job.row_frame(spark, root), shift_name=F.col("shift_name"))
+    return _per_row(job.step_frame(spark, root, "shift"), shift_name=F.col("shift_name"))
 
 
 def shift_id(spark, root):
     """Shift number (1 day, 2 night) of each required movement from its record time."""
-    return _per_row(job.row_frame(spark, root), shift_id=F.col("shift_id"))
+    return _per_row(job.step_frame(spark, root, "times"), shift_id=F.col("shift_id"))
 
 
 def discover_aliases(spark, root):
@@ -86,68 +83,71 @@ def discover_aliases(spark, root):
 
 
 def append_aliases(spark, root):
-    """The alias table after appending the discovered aliases once."""
-    return job.resolved_aliases(Tables.load(spark, root), CFG)
+    """The stored alias table after appending the discovered aliases once."""
+    t = Tables.load(spark, root, ("haul_movements", "location_aliases", "site_units"))
+    store = AppendTable(spark, new_work_dir(spark, "aliases"))
+    store.seed(t.location_aliases)
+    return job.appended_aliases(spark, t, store, CFG)
 
 
 def source_by_alias(spark, root):
     """Source unit of each required movement reached through the alias table (any type)."""
-    return _per_row(job.row_frame(spark, root), source_alias_unit_id=F.col("_src_alias"))
+    return _per_row(job.step_frame(spark, root, "source", learn_aliases=True), source_alias_unit_id=F.col("_src_alias"))
 
 
 def source_by_name(spark, root):
     """Source unit of each required movement whose name equals the location (any type)."""
-    return _per_row(job.row_frame(spark, root), source_name_unit_id=F.col("_src_name"))
+    return _per_row(job.step_frame(spark, root, "source"), source_name_unit_id=F.col("_src_name"))
 
 
 def spot_rewrite(spark, root):
     """Spotted name of each required movement at the spotting site: converted codes turned back."""
-    return _per_row(job.row_frame(spark, root), spotted_location=F.col("spotted_location"))
+    return _per_row(job.step_frame(spark, root, "spotted"), spotted_location=F.col("spotted_location"))
 
 
 def source_by_spotted(spark, root):
     """Source unit of each required movement whose name equals the spotted name."""
-    return _per_row(job.row_frame(spark, root), source_spotted_unit_id=F.col("_src_spot"))
+    return _per_row(job.step_frame(spark, root, "source"), source_spotted_unit_id=F.col("_src_spot"))
 
 
 def resolve_source(spark, root):
     """Source unit of each movement: alias, then name, then spotted name (others keep theirs)."""
-    return _per_row(job.row_frame(spark, root), source_unit_id=F.col("source_unit_id"))
+    return _per_row(job.step_frame(spark, root, "source", learn_aliases=True), source_unit_id=F.col("source_unit_id"))
 
 
 def dest_by_alias(spark, root):
     """Destination unit of each required movement through the alias table, allowed types only."""
-    return _per_row(job.row_frame(spark, root), dest_alias_unit_id=F.col("_dst_alias"))
+    return _per_row(job.step_frame(spark, root, "destination", learn_aliases=True), dest_alias_unit_id=F.col("_dst_alias"))
 
 
 def dest_by_name(spark, root):
     """Destination unit of each required movement by name, allowed types only."""
-    return _per_row(job.row_frame(spark, root), dest_name_unit_id=F.col("_dst_name"))
+    return _per_row(job.step_frame(spark, root, "destination"), dest_name_unit_id=F.col("_dst_name"))
 
 
 def resolve_destination(spark, root):
     """Destination unit of each required movement: alias first, then name."""
-    return _per_row(job.row_frame(spark, root), dest_unit_id=F.col("dest_unit_id"))
+    return _per_row(job.step_frame(spark, root, "destination", learn_aliases=True), dest_unit_id=F.col("dest_unit_id"))
 
 
 def haul_equipment(spark, root):
     """Truck of each required movement, matched by folded name and feed number together."""
-    return _per_row(job.row_frame(spark, root), haul_equip_id=F.col("haul_equip_id"))
+    return _per_row(job.step_frame(spark, root, "equipment"), haul_equip_id=F.col("haul_equip_id"))
 
 
 def load_equipment(spark, root):
     """Loader of each required movement, matched by folded name and feed number together."""
-    return _per_row(job.row_frame(spark, root), load_equip_id=F.col("load_equip_id"))
+    return _per_row(job.step_frame(spark, root, "equipment"), load_equip_id=F.col("load_equip_id"))
 
 
 def load_equipment_attr(spark, root):
     """Output label carrying the loader's name, for each required movement."""
-    return _per_row(job.row_frame(spark, root), load_attr_id=F.col("load_attr_id"))
+    return _per_row(job.step_frame(spark, root, "equipment"), load_attr_id=F.col("load_attr_id"))
 
 
 def equipment_class_attr(spark, root):
     """Equipment class output label of each required movement's loader."""
-    return _per_row(job.row_frame(spark, root), class_attr_id=F.col("class_attr_id"))
+    return _per_row(job.step_frame(spark, root, "equipment"), class_attr_id=F.col("class_attr_id"))
 
 
 def classify_movement(spark, root):
@@ -164,42 +164,42 @@ def validate_movement(spark, root):
 
 def crusher_for_hopper(spark, root):
     """Crusher sharing the parent of each required movement's hopper destination."""
-    return _per_row(job.row_frame(spark, root), crusher_unit_id=F.col("crusher_unit_id"))
+    return _per_row(job.step_frame(spark, root, "source", "destination", "units", learn_aliases=True), crusher_unit_id=F.col("_dst_crusher"))
 
 
 def source_category(spark, root):
     """Source Category label of each required movement's source unit."""
-    return _per_row(job.row_frame(spark, root), source_category_id=F.col("source_category_id"))
+    return _per_row(job.step_frame(spark, root, "source", "source_unit", learn_aliases=True), source_category_id=F.col("source_category_id"))
 
 
 def dest_category(spark, root):
     """Destination Category label of each required movement's destination unit."""
-    return _per_row(job.row_frame(spark, root), dest_category_id=F.col("dest_category_id"))
+    return _per_row(job.step_frame(spark, root, "source", "destination", "units", learn_aliases=True), dest_category_id=F.col("dest_category_id"))
 
 
 def assign_scenario(spark, root):
     """Reporting scenario of each movement from its active flag."""
-    return _per_row(job.row_frame(spark, root), scenario_id=F.col("scenario_id"))
+    return _per_row(job.step_frame(spark, root, "key"), scenario_id=F.col("scenario_id"))
 
 
 def source_key(spark, root):
     """Lineage key of each movement, built from the feed id when missing."""
-    return _per_row(job.row_frame(spark, root), source_key=F.col("source_key"))
+    return _per_row(job.step_frame(spark, root, "key"), source_key=F.col("source_key"))
 
 
 def clean_shot(spark, root):
     """Shot of each movement, with non-numeric shots of required movements cleared."""
-    return _per_row(job.row_frame(spark, root), shot=F.col("shot"))
+    return _per_row(job.step_frame(spark, root, "key"), shot=F.col("shot"))
 
 
 def dig_zone(spark, root):
     """Dig zone of each required movement from its source pit and shot number."""
-    return _per_row(job.row_frame(spark, root), zone_id=F.col("zone_id"))
+    return _per_row(job.step_frame(spark, root, "source", "source_unit", "key", "zone", learn_aliases=True), zone_id=F.col("zone_id"))
 
 
 def dig_zone_attr(spark, root):
     """Zone output label of each required movement's dig zone."""
-    return _per_row(job.row_frame(spark, root), zone_attr_id=F.col("zone_attr_id"))
+    return _per_row(job.step_frame(spark, root, "source", "source_unit", "key", "zone", learn_aliases=True), zone_attr_id=F.col("zone_attr_id"))
 
 
 def ore_waste(spark, root):
@@ -221,7 +221,7 @@ def spotted_category(spark, root):
         spotting.spotted_code_key(F.col("spotted_location"), F.col("source_site"), CFG).alias("code_key"),
     ).where(F.col("code_key").isNotNull()).distinct()
     desc = spotting.spotted_descriptions(i.tables.spotting_matrix, i.tables.target_labels, CFG)
-    return keys.join(sized_broadcast(desc, CFG.broadcast_row_limit), "code_key").select(
+    return keys.join(sized_broadcast(desc, CFG.broadcast_bytes), "code_key").select(
         "dump_id", "spotted", "description"
     ).distinct()
 
@@ -315,23 +315,27 @@ def _enriched(spark, root):
     return enrich.enriched_columns(job.enriched_frame(spark, root))
 
 
+def _resolved(spark, root):
+    """The enriched movements without the dump-wide ore/waste label, which takes no shuffle."""
+    return enrich.enriched_columns(job.row_frame(spark, root))
+
+
 def quarantine_status(spark, root):
     """Required movements split into valid and held; both outputs are written, then read back."""
-    status = reports.quarantine_status(_enriched(spark, root))
-    work = new_work_dir(spark, "quarantine")
-    valid = SnapshotTable(spark, f"{work}/valid").write(status.where(F.col("status") == "valid"))
-    held = SnapshotTable(spark, f"{work}/held").write(status.where(F.col("status") == "held"))
-    return spark.read.parquet(valid).unionByName(spark.read.parquet(held))
+    status = reports.quarantine_status(_resolved(spark, root))
+    columns, folder = status.columns, new_work_dir(spark, "quarantine")
+    status.withColumn("output", F.col("status")).write.partitionBy("output").parquet(folder)
+    return spark.read.schema(status.schema).parquet(folder).select(*columns)
 
 
 def class_counts_by_shift(spark, root):
     """Required movements per shift date and movement class."""
-    return reports.class_counts_by_shift(_enriched(spark, root))
+    return reports.class_counts_by_shift(_resolved(spark, root))
 
 
 def validity_summary(spark, root):
     """Per shift and class: classified, valid and invalid required movements."""
-    return reports.validity_summary(_enriched(spark, root))
+    return reports.validity_summary(_resolved(spark, root))
 
 
 def ore_waste_by_shift(spark, root):
@@ -341,22 +345,22 @@ def ore_waste_by_shift(spark, root):
 
 def dig_zone_coverage(spark, root):
     """Per pit: required movements, those with a usable shot, a zone and a zone label."""
-    return reports.dig_zone_coverage(_enriched(spark, root), unit_ancestors(spark, root), CFG)
+    return reports.dig_zone_coverage(_resolved(spark, root), unit_ancestors(spark, root), CFG)
 
 
 def resolution_rate_by_site(spark, root):
     """Per source site: required movements with resolved source, destination, both."""
-    return reports.resolution_rate_by_site(_enriched(spark, root))
+    return reports.resolution_rate_by_site(_resolved(spark, root))
 
 
 def unresolved_locations(spark, root):
     """Every folded location name of required movements that resolved to no unit."""
-    return reports.unresolved_locations(_enriched(spark, root))
+    return reports.unresolved_locations(_resolved(spark, root))
 
 
 def unresolved_equipment(spark, root):
     """Truck and loader name/feed-number pairs of required movements that matched nothing."""
-    return reports.unresolved_equipment(_enriched(spark, root))
+    return reports.unresolved_equipment(_resolved(spark, root))
 
 
 def alias_suggestions(spark, root):
@@ -367,22 +371,22 @@ def alias_suggestions(spark, root):
 
 def daily_flow_matrix(spark, root):
     """Required movements per shift date between source and destination unit types."""
-    return reports.daily_flow_matrix(_enriched(spark, root), src.read_table(spark, root, "site_units"), CFG)
+    return reports.daily_flow_matrix(_resolved(spark, root), src.read_table(spark, root, "site_units"), CFG)
 
 
 def truck_loads_per_shift(spark, root):
     """Per truck and shift: loads, distinct destinations, first and last load time."""
-    return reports.truck_loads_per_shift(_enriched(spark, root))
+    return reports.truck_loads_per_shift(_resolved(spark, root))
 
 
 def loader_loads_per_shift(spark, root):
     """Per loader and shift: loads and distinct trucks served."""
-    return reports.loader_loads_per_shift(_enriched(spark, root))
+    return reports.loader_loads_per_shift(_resolved(spark, root))
 
 
 def stockpile_balance(spark, root):
     """Per stockpile and shift date: loads in and out and the running net balance."""
-    return reports.stockpile_balance(_enriched(spark, root), src.read_table(spark, root, "site_units"), CFG)
+    return reports.stockpile_balance(_resolved(spark, root), src.read_table(spark, root, "site_units"), CFG)
 
 
 def rolling_class_counts(spark, root):
@@ -397,7 +401,7 @@ def dump_conflicts(spark, root):
 
 def destination_hourly_load(spark, root):
     """Arrivals per destination and hour of day, with each hour's share."""
-    return reports.destination_hourly_load(_enriched(spark, root))
+    return reports.destination_hourly_load(_resolved(spark, root))
 
 
 def production_by_pit(spark, root):
@@ -408,7 +412,7 @@ def production_by_pit(spark, root):
 
 def approx_shot_quantiles(spark, root):
     """Per pit: exact count and approximate median and 90th percentile shot."""
-    return reports.approx_shot_quantiles(_enriched(spark, root), unit_ancestors(spark, root), CFG)
+    return reports.approx_shot_quantiles(_resolved(spark, root), unit_ancestors(spark, root), CFG)
 
 
 def shift_kpis(spark, root):
@@ -457,11 +461,7 @@ def stale_prior_values(spark, root):
         aggs += [F.count(s).alias(f"{c}__stored"),
                  F.count(F.when(s.isNotNull() & (n.isNull() | (n != s)), 1)).alias(f"{c}__stale")]
     wide = fresh.agg(*aggs)
-    parts = [wide.select(F.lit(c).alias("column_name"), F.col(f"{c}__stored").cast("bigint").alias("stored"),
-                         F.col(f"{c}__stale").cast("bigint").alias("stale")) for c in stored]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
+    # One aggregate, turned into one row per column.
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__stored").cast("bigint").alias("stored"),
+                              F.col(f"{c}__stale").cast("bigint").alias("stale")) for c in stored])
+    return wide.select(F.explode(each).alias("x")).select("x.*")

@@ -91,7 +91,7 @@ def quarantine_status(enriched: DataFrame) -> DataFrame:
 
 def _with_source_pit(enriched: DataFrame, ancestors: DataFrame, cfg: EnrichConfig) -> DataFrame:
     pits = ancestors.select(F.col("unit_id").alias("source_unit_id"), "pit_id")
-    return enriched.join(sized_broadcast(pits, cfg.broadcast_row_limit), "source_unit_id", "left")
+    return enriched.join(sized_broadcast(pits, cfg.broadcast_bytes), "source_unit_id", "left")
 
 
 def dig_zone_coverage(enriched: DataFrame, ancestors: DataFrame, cfg: EnrichConfig) -> DataFrame:
@@ -168,7 +168,7 @@ def unresolved_equipment(enriched: DataFrame) -> DataFrame:
 
 
 def _unit_types(units: DataFrame, cfg: EnrichConfig) -> DataFrame:
-    return sized_broadcast(units.select("unit_id", "type_id"), cfg.broadcast_row_limit)
+    return sized_broadcast(units.select("unit_id", "type_id"), cfg.broadcast_bytes)
 
 
 def daily_flow_matrix(enriched: DataFrame, units: DataFrame, cfg: EnrichConfig) -> DataFrame:
@@ -215,7 +215,7 @@ def stockpile_balance(enriched: DataFrame, units: DataFrame, cfg: EnrichConfig)
     """Loads into and out of each stockpile per shift date, with a running net balance."""
     piles = sized_broadcast(
         units.where(F.col("type_id").isin(list(cfg.balance_stockpile_types))).select("unit_id"),
-        cfg.broadcast_row_limit,
+        cfg.broadcast_bytes,
     )
     moves = required(enriched).where(F.col("shift_date").isNotNull()).select(
         F.explode(F.array(
@@ -276,7 +276,7 @@ def production_by_pit(enriched: DataFrame, ancestors: DataFrame, target_labels:
         target_labels.where((F.col("attr_id") == cfg.target_ore_waste_attr) & (F.col("label") == "Waste"))
         .select(F.col("label_id").alias("ore_waste_attr_id"), F.lit(1).alias("_waste"))
         .distinct(),
-        cfg.broadcast_row_limit,
+        cfg.broadcast_bytes,
     )
     mined = required(enriched).where((F.col("is_mining") == 1) | (F.col("is_direct_feed") == 1))
     rows = _with_source_pit(mined, ancestors, cfg).join(waste_ids, "ore_waste_attr_id", "left")
@@ -342,7 +342,7 @@ def shift_kpis(enriched: DataFrame, target_labels: DataFrame, cfg: EnrichConfig)
     labels = sized_broadcast(
         target_labels.where(F.col("attr_id") == cfg.target_ore_waste_attr)
         .select(F.col("label_id").alias("ore_waste_attr_id"), fold("label").alias("_ow")),
-        cfg.broadcast_row_limit,
+        cfg.broadcast_bytes,
     )
     rows = required(enriched).join(labels, "ore_waste_attr_id", "left").select(
         "shift_date", "shift_name", "haul_equip_id", "_ow", class_is_valid().alias("_ok")

@@ -1,21 +1,24 @@
 """Snapshot tables: every write is a new version, published whole or not at all.
 
-Parquet files cannot be updated in place. A table here is a folder of
-versions `v=<n>` plus a small `commits` table. A version's data is written
-first, through Spark's file committer; only after that write succeeds is a
-one-row commit record appended. Readers take the highest committed version,
-so a failed or running write is never seen, and a rerun simply writes the
-next version. Old versions stay until removed by a retention policy.
+Parquet files cannot be updated in place. A table here is a folder of written
+attempts plus a small `commits` table. An attempt's data is written first, to a
+folder that no other attempt uses; only after that write succeeds is a one-row
+commit record appended that names the version and the folder. Readers take the
+highest committed version, so what a failed write left behind is never seen and
+never in the way of the next one. Old versions stay until removed by a retention
+policy.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("version", T.IntegerType(), False)])
+_COMMITS = T.StructType([T.StructField("version", T.IntegerType(), False), T.StructField("folder", T.StringType(), False)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,30 +38,32 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/commits"
 
+    def _committed(self) -> dict[int, str]:
+        """Folder by committed version, oldest first."""
+        if not path_exists(self.spark, self.commits):
+            return {}
+        rows = self.spark.read.schema(_COMMITS).parquet(self.commits).groupBy("version").agg(F.min("folder").alias("folder"))
+        return {r["version"]: r["folder"] for r in rows.orderBy("version").collect()}
+
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        if not path_exists(self.spark, self.commits):
-            return []
-        rows = self.spark.read.schema(_COMMITS).parquet(self.commits).agg(
-            F.sort_array(F.collect_set("version")).alias("v")
-        ).collect()
-        return list(rows[0]["v"]) if rows else []
+        return list(self._committed())
 
     def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+        return f"{self.root}/{self._committed()[version]}"
 
     def latest_path(self) -> str | None:
-        v = self.versions()
-        return self.path(v[-1]) if v else None
+        folders = list(self._committed().values())
+        return f"{self.root}/{folders[-1]}" if folders else None
 
     def write(self, df: DataFrame) -> str:
         """Write `df` as the next version, then commit it; returns the version's path."""
         v = self.versions()
         version = (v[-1] + 1) if v else 0
-        path = self.path(version)
-        df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(version,)], _COMMITS).write.mode("append").parquet(self.commits)
-        return path
+        folder = f"v={version}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        self.spark.createDataFrame([(version, folder)], _COMMITS).coalesce(1).write.mode("append").parquet(self.commits)
+        return f"{self.root}/{folder}"
 
     def read(self, schema=None) -> DataFrame:
         path = self.latest_path()

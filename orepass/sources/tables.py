@@ -7,6 +7,7 @@ before any enrichment runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orepass.sources.schemas import TABLE_SCHEMAS
+from orepass.operators.schema import add_missing_columns
+from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, SCHEMA_CHANGE_COLUMNS, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -67,9 +69,26 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(declared).parquet(path)
 
 
+def read_stored_movements(spark: SparkSession, path: str) -> DataFrame:
+    """A movements table of any schema age: the feed as delivered, or as stored by the job.
+
+    The columns that came with later schema changes may be absent, and read as NULL;
+    every column that is present must have its declared type.
+    """
+    found = spark.read.parquet(path).schema
+    optional = {n for n, _ in SCHEMA_CHANGE_COLUMNS + DERIVED_COLUMNS}
+    declared = T.StructType([f for f in ENRICHED_MOVEMENTS.fields if f.name in found.names or f.name not in optional])
+    check_schema(found, declared, "haul_movements")
+    ordered = T.StructType([declared[n] for n in found.names])
+    return add_missing_columns(spark.read.schema(ordered).parquet(path), SCHEMA_CHANGE_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Tables:
-    """The movements feed and the master tables, each read with its declared schema."""
+    """The movements feed and the master tables, each read with its declared schema.
+
+    Tables that were not asked for are None.
+    """
 
     haul_movements: DataFrame
     site_units: DataFrame
@@ -85,11 +104,11 @@ class Tables:
     measure_zones: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "Tables":
+    def load(cls, spark: SparkSession, root: str, names: Iterable[str] = tuple(TABLE_SCHEMAS)) -> "Tables":
         # Each read checks a file footer; the checks are independent and run together.
         with ThreadPoolExecutor(max_workers=len(TABLE_SCHEMAS)) as pool:
-            futures = {n: pool.submit(read_table, spark, root, n) for n in TABLE_SCHEMAS}
-            return cls(**{n: f.result() for n, f in futures.items()})
+            futures = {n: pool.submit(read_table, spark, root, n) for n in set(names)}
+            return cls(**{n: futures[n].result() if n in futures else None for n in TABLE_SCHEMAS})
 
     def replace(self, **frames: DataFrame) -> "Tables":
         values = {n: getattr(self, n) for n in TABLE_SCHEMAS}

@@ -117,12 +117,12 @@ def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: st
         ids = batch.select("movement_id")
         if found.limit(1).count() > 0:
             # New aliases can change the resolution of stored movements with those names.
-            new_keys = sized_broadcast(found.select(fold("alias").alias("_k")).distinct(), cfg.broadcast_row_limit)
+            new_keys = sized_broadcast(found.select(fold("alias").alias("_k")).distinct(), cfg.broadcast_bytes)
             stored = staged.versions()
             for c in ("source_location", "dest_location"):
                 ids = ids.unionByName(stored.join(new_keys, fold(c) == F.col("_k"), "left_semi").select("movement_id"))
         ids = ids.distinct().checkpoint(eager=True)
-        rows = staged.current_for(sized_broadcast(ids, cfg.broadcast_row_limit)).checkpoint(eager=True)
+        rows = staged.current_for(sized_broadcast(ids, cfg.broadcast_bytes)).checkpoint(eager=True)
         prep = enrich.prepare(tables.replace(haul_movements=rows), store.read(LOCATION_ALIASES), cfg)
         fresh = enrich.row_frame(enrich.feed_columns(rows), prep, cfg).select(
             "movement_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "required", "shift_date",
@@ -153,9 +153,9 @@ def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, wor
     first; the batch is then enriched against the whole store and written to
     `<work>/enriched/batch_id=<id>`, replacing that folder if the batch is
     replayed. Aliases carry over to later batches through the store. The
-    dump-wide ore/waste label is computed within a batch; a dump whose
-    movements arrive in different batches is reconciled by a batch run of the
-    whole job. Returns the output folder.
+    dump-wide ore/waste label depends on all movements of a dump, which may arrive in
+    different batches: each batch stores the summary of its dumps beside its rows, and
+    `read_enriched_batches` derives the label from all of them. Returns the output folder.
     """
     store = AppendTable(spark, f"{work}/aliases")
     store.seed(tables.location_aliases.select("alias", "unit_name"))
@@ -164,9 +164,13 @@ def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, wor
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = locations.discover_aliases(batch, store.read(LOCATION_ALIASES), tables.site_units, cfg)
         store.append(found.checkpoint(eager=True))
-        enriched = enrich.enrich_movements(batch, tables.replace(haul_movements=batch),
-                                           store.read(LOCATION_ALIASES), cfg)
-        enriched.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        prep = enrich.prepare(tables.replace(haul_movements=batch), store.read(LOCATION_ALIASES), cfg)
+        m = enrich.feed_columns(batch)
+        labels = {"ore_attr": prep.ore_attr, "waste_attr": prep.waste_attr}
+        enrich.dump_summary(m, prep, cfg).withColumns(labels).write.mode("overwrite").parquet(
+            f"{out_root}/dumps/batch_id={batch_id}")
+        enrich.enriched_columns(enrich.row_frame(m, prep, cfg)).write.mode("overwrite").parquet(
+            f"{out_root}/rows/batch_id={batch_id}")
 
     _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_enrich")
     return out_root
@@ -174,7 +178,13 @@ def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, wor
 
 def read_enriched_batches(spark: SparkSession, out_root: str) -> DataFrame:
     """All batches written by `run_enrichment_stream`, with the enriched movements' columns."""
-    return spark.read.parquet(out_root).select(*ENRICHED_MOVEMENTS.fieldNames())
+    dumps = spark.read.parquet(f"{out_root}/dumps").groupBy("dump_id").agg(
+        *[F.max(c).alias(c) for c in ("_d_ore", "_d_any", "_d_req_src")], F.min("_d_src_attr").alias("_d_src_attr"),
+        F.max("ore_attr").alias("ore_attr"), F.max("waste_attr").alias("waste_attr"))
+    label = enrich.dump_label_id(F.col("ore_attr"), F.col("waste_attr"))
+    rows = enrich.attach_dump_summary(spark.read.parquet(f"{out_root}/rows"), dumps)
+    shared = F.when((F.col("required") == 1) & F.col("dump_id").isNotNull(), label)
+    return rows.withColumn("ore_waste_attr_id", shared).select(*ENRICHED_MOVEMENTS.fieldNames())
 
 
 def folded_alias_pairs(store: AppendTable, initial: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG as CFG
 from orepass.operators.classify import CLASS_NAMES
-from orepass.plans import enrich, job
+from orepass.plans import enrich, job, queries
 from orepass.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -76,3 +77,27 @@ def test_rows_not_flagged_change_only_in_missing_shift_fields(spark):
         assert changed.where(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).count() == 0
     derived = ["dest_unit_id", "haul_equip_id", "shift_id", "zone_id", "ore_waste_attr_id", "is_mining"]
     assert out.where(F.coalesce(*[F.col(c) for c in derived]).isNotNull()).count() == 0
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+@pytest.mark.parametrize("name", ["shift_date", "shift_id", "assign_scenario", "source_key", "clean_shot"])
+def test_steps_of_the_feed_alone_read_only_the_feed(spark, name, tmp_path):
+    (tmp_path / "haul_movements.parquet").symlink_to(f"{data_root()}/sf0.001/haul_movements.parquet")
+    plan = _plan(getattr(queries, name)(spark, str(tmp_path)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["class_counts_by_shift", "unresolved_locations", "truck_loads_per_shift", "stockpile_balance"])
+def test_reports_without_ore_and_waste_do_not_join_dumps(spark, name):
+    plan = _plan(getattr(queries, name)(spark, f"{data_root()}/sf0.001"))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_stale_values_take_one_scan(spark):
+    assert _plan(queries.stale_prior_values(spark, f"{data_root()}/sf0.001")).count("haul_movements.parquet") == 1

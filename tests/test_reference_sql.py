@@ -6,7 +6,12 @@ import os
 
 import pytest
 
-from orepass.plans import queries, reference_sql
+from pyspark.sql import functions as F
+
+from orepass.config import DEFAULT_CONFIG
+from orepass.plans import enrich, job, queries, reference_sql
+from orepass.session import new_work_dir
+from orepass.sources.tables import Tables
 from tests.conftest import data_root, diff, duck_catalog, rows_of_duck, rows_of_spark
 
 SQL = reference_sql.all_queries()
@@ -31,17 +36,18 @@ def test_whole_enrichment_matches_reference_sql(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_hot_dump_path_gives_the_same_enrichment(spark, folder):
-    from orepass.config import EnrichConfig
-    from orepass.plans import enrich, job
-    from orepass.sources.tables import Tables
-
+def test_a_dump_with_a_third_of_all_movements_is_labelled_right(spark, folder):
     root = f"{data_root()}/{folder}"
     if not os.path.isdir(root):
         pytest.skip(f"{root} is absent")
-    cfg = EnrichConfig(hot_dump_rows=1)
     tables = Tables.load(spark, root)
-    aliases = job.resolved_aliases(tables, cfg)
-    got = rows_of_spark(enrich.enrich_movements(tables.haul_movements, tables, aliases, cfg))
-    want = rows_of_duck(duck_catalog(root), SQL["enrich_movements"])
+    feed = tables.haul_movements.withColumn("dump_id", F.when(F.col("movement_id") % 3 == 0, 1).otherwise(F.col("dump_id")))
+    path = new_work_dir(spark, "hot-dump")
+    feed.write.parquet(path)
+    feed = spark.read.parquet(path)
+    tables = tables.replace(haul_movements=feed)
+    got = rows_of_spark(enrich.enrich_movements(feed, tables, job.resolved_aliases(tables, DEFAULT_CONFIG), DEFAULT_CONFIG))
+    con = duck_catalog(root)
+    con.execute(f"CREATE OR REPLACE VIEW haul_movements AS SELECT * FROM read_parquet('{path.removeprefix('file:')}/*.parquet')")
+    want = rows_of_duck(con, SQL["enrich_movements"])
     assert got == want, diff(got, want)
