@@ -81,7 +81,7 @@ def _sequences(lists: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.nda
 class _Counter:
     """Counts of integers, kept as sorted distinct values with bounded memory for the new ones."""
 
-    def __init__(self, limit: int = 1 << 23):
+    def __init__(self, limit: int = 1 << 22):
         self.keys, self.n, self.new, self.size, self.limit = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, limit
 
     def add(self, keys: np.ndarray) -> None:
