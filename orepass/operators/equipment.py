@@ -66,18 +66,22 @@ def equipment_profile(equipment: DataFrame, type_attrs: DataFrame, target_labels
     return out.select("equip_id", "name", "type_id", "feed_number", "load_attr_id", "class_attr_id")
 
 
-def equipment_keys(equipment: DataFrame, type_attrs: DataFrame, target_labels: DataFrame,
-                   cfg: EnrichConfig) -> DataFrame:
-    """(name_key, feed_number) -> smallest equip_id, with that item's loader and class labels."""
+def named_equipment(equipment: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """(name_key, feed_number) -> smallest equip_id."""
     feeds = feed_values(equipment, cfg).where(F.col("feed_number").isNotNull())
     keyed = equipment.select("equip_id", fold("name").alias("name_key")).join(
         feeds.select("equip_id", "feed_number"), "equip_id"
     )
-    best = keyed.groupBy("name_key", "feed_number").agg(F.min("equip_id").alias("equip_id"))
+    return keyed.groupBy("name_key", "feed_number").agg(F.min("equip_id").alias("equip_id"))
+
+
+def equipment_keys(equipment: DataFrame, type_attrs: DataFrame, target_labels: DataFrame,
+                   cfg: EnrichConfig) -> DataFrame:
+    """(name_key, feed_number) -> smallest equip_id, with that item's loader and class labels."""
     prof = equipment_profile(equipment, type_attrs, target_labels, cfg).select(
         "equip_id", "load_attr_id", "class_attr_id"
     )
-    return best.join(prof, "equip_id", "left")
+    return named_equipment(equipment, cfg).join(prof, "equip_id", "left")
 
 
 def equipment_feed_id_check(equipment: DataFrame, cfg: EnrichConfig) -> DataFrame:

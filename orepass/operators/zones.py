@@ -75,8 +75,8 @@ def shot_value_domain(cfg: EnrichConfig) -> tuple[int, int]:
     return -(10 ** (n - 1) - 1), 10 ** n - 1
 
 
-def zone_points(ranges: DataFrame, zone_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
-    """(operation_id, pit_id, v, zone_id, zone_attr_id): the smallest zone covering each shot value.
+def zone_id_points(ranges: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """(operation_id, pit_id, v, zone_id): the smallest zone covering each shot value.
 
     Only ranges with a zone and both keys can answer a lookup; each is expanded
     over the integers of the shot domain it covers.
@@ -86,16 +86,17 @@ def zone_points(ranges: DataFrame, zone_labels: DataFrame, cfg: EnrichConfig) ->
     last = F.least(F.floor("hi").cast("bigint"), F.lit(highest).cast("bigint"))
     zoned = (
         ranges.where(F.col("zone_id").isNotNull() & F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull())
-        .join(zone_labels, "zone_id", "left")
-        .select("operation_id", "pit_id", "zone_id", "zone_attr_id", first.alias("first"), last.alias("last"))
+        .select("operation_id", "pit_id", "zone_id", first.alias("first"), last.alias("last"))
         .where(F.col("first") <= F.col("last"))
     )
-    points = zoned.select(
-        "operation_id", "pit_id", "zone_id", "zone_attr_id", F.explode(F.sequence("first", "last")).alias("v")
-    )
-    return points.groupBy("operation_id", "pit_id", "v").agg(
-        F.min(F.struct("zone_id", "zone_attr_id")).alias("z")
-    ).select("operation_id", "pit_id", "v", "z.zone_id", "z.zone_attr_id")
+    points = zoned.select("operation_id", "pit_id", "zone_id", F.explode(F.sequence("first", "last")).alias("v"))
+    return points.groupBy("operation_id", "pit_id", "v").agg(F.min("zone_id").alias("zone_id"))
+
+
+def zone_points(ranges: DataFrame, zone_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """`zone_id_points` with each zone's output label (zone_attr_id)."""
+    return zone_id_points(ranges, cfg).join(zone_labels, "zone_id", "left").select(
+        "operation_id", "pit_id", "v", "zone_id", "zone_attr_id")
 
 
 def shot_lookup_value(shot: Column, cfg: EnrichConfig) -> Column:
@@ -103,46 +104,56 @@ def shot_lookup_value(shot: Column, cfg: EnrichConfig) -> Column:
     return integer_text_value(F.substring(shot, 1, cfg.shot_lookup_chars))
 
 
-def overlapping_dig_ranges(ranges: DataFrame, bucket_width: int = 64) -> DataFrame:
+# Shot buckets of level n are this wide, times 16 to the power n; the last level holds any decimal(18, 4).
+BUCKET_WIDTH = 64
+LAST_LEVEL = 11
+
+
+def overlapping_dig_ranges(ranges: DataFrame) -> DataFrame:
     """Pairs a < b of ranges on the same operation and pit whose closed intervals overlap.
 
-    Each range is listed under every shot bucket (width `bucket_width`) its
-    interval touches, and ranges are paired only within an (operation, pit,
-    bucket) key, so ranges far apart on the shot axis are never compared. Two
-    overlapping ranges share the bucket where their overlap starts; a pair is
-    kept only there, so it is emitted once without a deduplicating shuffle.
+    Ranges are paired within shot buckets, whose width depends on their level. A range's own
+    level is the first with buckets at least as wide as the range, so it touches two at
+    most. It waits there, and looks for partners in its buckets of this and every higher
+    level; of two overlapping ranges the longer is thus met by the shorter, however wide it
+    is. A pair is kept only in the bucket where its overlap starts, so it is found once.
     """
+    key = ("item_id", "start_measure_id", "end_measure_id")
+    length = (F.col("hi") - F.col("lo") + 1).cast("double")
+    own = F.greatest(F.lit(0), F.ceil(F.log(16.0, length / BUCKET_WIDTH))).cast("int")
     r = ranges.where(
         F.col("operation_id").isNotNull() & F.col("pit_id").isNotNull() & (F.col("lo") <= F.col("hi"))
+    ).withColumn("own", F.least(own, F.lit(LAST_LEVEL)))
+
+    def bucket(x: Column, level: Column) -> Column:
+        return F.floor(x.cast("double") / (BUCKET_WIDTH * F.pow(F.lit(16.0), level))).cast("bigint")
+
+    def in_buckets(df: DataFrame, suffix: str) -> DataFrame:
+        touched = F.sequence(bucket(F.col("lo"), F.col("level")), bucket(F.col("hi"), F.col("level")))
+        df = df.withColumn("bucket", F.explode(touched))
+        return df.select("level", "bucket", *[F.col(c).alias(f"{c}{suffix}") for c in (*ranges.columns, "own")])
+
+    waiting = in_buckets(r.withColumn("level", F.col("own")), "_x")
+    looking = in_buckets(r.withColumn("level", F.explode(F.sequence("own", F.lit(LAST_LEVEL)))), "_y")
+    overlap_lo, overlap_hi = F.greatest("lo_x", "lo_y"), F.least("hi_x", "hi_y")
+    x, y = (F.struct(*[F.col(f"{c}{s}").alias(c) for c in (*key, "zone_id")]) for s in ("_x", "_y"))
+    same_place = (F.col("operation_id_x") == F.col("operation_id_y")) & (F.col("pit_id_x") == F.col("pit_id_y"))
+    pairs = waiting.join(looking, ["level", "bucket"]).where(
+        same_place
+        # Two ranges of one level find each other twice.
+        & F.when(F.col("own_x") == F.col("own_y"), x < y).otherwise(F.lit(True))
+        & (overlap_lo <= overlap_hi)
+        & (bucket(overlap_lo, F.col("level")) == F.col("bucket"))
     )
-
-    def bucket(x: Column) -> Column:
-        return F.floor(x / F.lit(bucket_width)).cast("bigint")
-
-    listed = r.withColumn("bucket", F.explode(F.sequence(bucket(F.col("lo")), bucket(F.col("hi")))))
-    a = listed.select(*[F.col(c).alias(f"{c}_a") for c in listed.columns])
-    b = listed.select(*[F.col(c).alias(f"{c}_b") for c in listed.columns])
-    key_a = F.struct("item_id_a", "start_measure_id_a", "end_measure_id_a")
-    key_b = F.struct("item_id_b", "start_measure_id_b", "end_measure_id_b")
-    overlap_lo = F.greatest("lo_a", "lo_b")
-    cond = (
-        (F.col("operation_id_a") == F.col("operation_id_b"))
-        & (F.col("pit_id_a") == F.col("pit_id_b"))
-        & (F.col("bucket_a") == F.col("bucket_b"))
-        & (key_a < key_b)
-        & (overlap_lo <= F.least("hi_a", "hi_b"))
-        & (bucket(overlap_lo) == F.col("bucket_a"))
-    )
-    return a.join(b, cond).select(
-        F.col("operation_id_a").alias("operation_id"),
-        F.col("pit_id_a").alias("pit_id"),
-        F.col("item_id_a").alias("item_a"),
-        F.col("start_measure_id_a").alias("start_a"),
-        F.col("end_measure_id_a").alias("end_a"),
-        F.col("item_id_b").alias("item_b"),
-        F.col("start_measure_id_b").alias("start_b"),
-        F.col("end_measure_id_b").alias("end_b"),
-        overlap_lo.alias("overlap_lo"),
-        F.least("hi_a", "hi_b").alias("overlap_hi"),
-        F.coalesce(F.col("zone_id_a") == F.col("zone_id_b"), F.lit(False)).alias("same_zone"),
+    return pairs.select(
+        F.col("operation_id_x").alias("operation_id"), F.col("pit_id_x").alias("pit_id"),
+        F.least(x, y).alias("a"), F.greatest(x, y).alias("b"),
+        overlap_lo.alias("overlap_lo"), overlap_hi.alias("overlap_hi"),
+    ).select(
+        "operation_id", "pit_id",
+        F.col("a.item_id").alias("item_a"), F.col("a.start_measure_id").alias("start_a"),
+        F.col("a.end_measure_id").alias("end_a"), F.col("b.item_id").alias("item_b"),
+        F.col("b.start_measure_id").alias("start_b"), F.col("b.end_measure_id").alias("end_b"),
+        "overlap_lo", "overlap_hi",
+        F.coalesce(F.col("a.zone_id") == F.col("b.zone_id"), F.lit(False)).alias("same_zone"),
     )

@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
@@ -33,7 +33,7 @@ from orepass.functions.shifts import shift_date, shift_number
 from orepass.functions.text import fold, is_numeric_text
 from orepass.operators import classify, equipment, locations, spotting, units, zones
 from orepass.operators.lookup import lookup, scoped_update, sized_broadcasts
-from orepass.sources.schemas import ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
+from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
 from orepass.sources.tables import Tables
 
 REQ = "_req"
@@ -50,6 +50,9 @@ class Prepared:
     units: DataFrame  # unit_id -> type, ancestors, categories, crusher, source description
     zones: DataFrame  # operation_id, pit_id, shot value -> zone_id, zone_attr_id
     shifts: DataFrame  # shift_id -> name
+    trucks: DataFrame  # name_key, feed_number -> equip_id
+    pits: DataFrame  # unit_id -> type, pit, operation
+    zone_ids: DataFrame  # operation_id, pit_id, shot value -> zone_id
     ore_attr: Column  # target label id of 'Ore' (scalar subquery)
     waste_attr: Column  # target label id of 'Waste' (scalar subquery)
 
@@ -63,11 +66,16 @@ DIMENSION_TABLES = {
     "units": ("site_units", "unit_attributes", "target_labels"),
     "zones": ("range_items", "shot_measures", "measure_zones", "target_labels"),
     "shifts": ("shift_types",),
+    # Narrower forms of the above, for single steps that need no labels.
+    "trucks": ("equipment",),
+    "pits": ("site_units",),
+    "zone_ids": ("range_items", "shot_measures", "measure_zones"),
 }
+JOB_DIMENSIONS = ("locations", "spot_originals", "spot_verdicts", "equipment", "units", "zones", "shifts")
 
 
 def prepare(tables: Tables, aliases: DataFrame | None, cfg: EnrichConfig,
-            only: Iterable[str] = tuple(DIMENSION_TABLES)) -> Prepared:
+            only: Iterable[str] = JOB_DIMENSIONS) -> Prepared:
     """Build the prepared dimensions named in `only` from master data and the full alias table."""
     tl = tables.target_labels
 
@@ -82,9 +90,8 @@ def prepare(tables: Tables, aliases: DataFrame | None, cfg: EnrichConfig,
             "crusher_unit_id", "src_desc",
         )
 
-    def zone_rows() -> DataFrame:
-        ranges = zones.zone_ranges(tables.range_items, tables.shot_measures, tables.measure_zones, cfg)
-        return zones.zone_points(ranges, zones.zone_label_ids(tables.measure_zones, tl, cfg), cfg)
+    def zone_ranges() -> DataFrame:
+        return zones.zone_ranges(tables.range_items, tables.shot_measures, tables.measure_zones, cfg)
 
     def ore_waste_label_id(text: str) -> Column:
         return (
@@ -101,8 +108,13 @@ def prepare(tables: Tables, aliases: DataFrame | None, cfg: EnrichConfig,
         "spot_verdicts": lambda: spotting.spotted_verdicts(spotting.spotted_descriptions(tables.spotting_matrix, tl, cfg)),
         "equipment": lambda: equipment.equipment_keys(tables.equipment, tables.equipment_type_attrs, tl, cfg),
         "units": unit_rows,
-        "zones": zone_rows,
+        "zones": lambda: zones.zone_points(
+            zone_ranges(), zones.zone_label_ids(tables.measure_zones, tl, cfg), cfg),
         "shifts": lambda: tables.shift_types.groupBy("shift_id").agg(F.min("name").alias("shift_type_name")),
+        "trucks": lambda: equipment.named_equipment(tables.equipment, cfg),
+        "pits": lambda: tables.site_units.select("unit_id", "type_id").join(
+            units.unit_ancestors(tables.site_units, cfg), "unit_id"),
+        "zone_ids": lambda: zones.zone_id_points(zone_ranges(), cfg),
     }
     dims = sized_broadcasts({n: build[n]() for n in only}, cfg.broadcast_bytes, materialize=True)
     return Prepared(
@@ -174,12 +186,17 @@ def with_destination(m: DataFrame, prep: Prepared) -> DataFrame:
     return m.withColumn("dest_unit_id", F.coalesce("_dst_alias", "_dst_name"))
 
 
+def with_truck(m: DataFrame, keys: DataFrame) -> DataFrame:
+    """Find the truck by folded name and feed number."""
+    haul = keys.select("name_key", "feed_number", F.col("equip_id").alias("haul_equip_id"))
+    return lookup(m, haul, {"name_key": F.when(F.col(REQ), fold("haul_name")),
+                            "feed_number": F.col("haul_feed_id").cast("bigint")}, None)
+
+
 def with_equipment(m: DataFrame, prep: Prepared) -> DataFrame:
     """Find truck and loader by folded name and feed number; carry the loader's labels."""
     req = F.col(REQ)
-    haul = prep.equipment.select("name_key", "feed_number", F.col("equip_id").alias("haul_equip_id"))
-    m = lookup(m, haul, {"name_key": F.when(req, fold("haul_name")),
-                         "feed_number": F.col("haul_feed_id").cast("bigint")}, None)
+    m = with_truck(m, prep.equipment)
     load = prep.equipment.select(
         "name_key", "feed_number", F.col("equip_id").alias("load_equip_id"), "load_attr_id", "class_attr_id"
     )
@@ -231,15 +248,22 @@ def with_scenario_key_shot(m: DataFrame, cfg: EnrichConfig) -> DataFrame:
     })
 
 
-def with_zone(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
-    """Dig zone and its output label from the source's operation and pit and the shot."""
+def with_source_pit(m: DataFrame, prep: Prepared) -> DataFrame:
+    """Attach type, pit and operation of the resolved source unit."""
+    src = prep.pits.select("unit_id", F.col("type_id").alias("_src_type"), F.col("pit_id").alias("_src_pit"),
+                           F.col("operation_id").alias("_src_op"))
+    return lookup(m, src, {"unit_id": F.when(F.col(REQ), F.col("source_unit_id"))}, None)
+
+
+def with_zone(m: DataFrame, points: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """Dig zone (and its output label, if `points` has it) from the source's operation and pit and the shot."""
     v = zones.shot_lookup_value(F.col("shot"), cfg)
     on = {
         "operation_id": F.when(F.col(REQ), F.col("_src_op")),
         "pit_id": F.col("_src_pit"),
         "v": v,
     }
-    return lookup(m, prep.zones, on, None)
+    return lookup(m, points, on, None)
 
 
 def with_spot_verdict(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
@@ -270,14 +294,39 @@ def dump_summary(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
     narrow = with_source(with_scope(narrow), prep, cfg)
     narrow = with_units(narrow, prep, source_only=True)
     narrow = with_spot_verdict(narrow, prep, cfg)
-    _, src_label_id = _source_label(prep)
+    narrow = narrow.withColumn("_src_attr", _source_label(prep)[1])
+    return narrow.groupBy("dump_id").agg(*[c.alias(n) for n, c in dump_verdict().items()])
+
+
+def dump_verdict() -> dict[str, Column]:
+    """Aggregates of a dump's movements, or of groups of them, that decide its ore/waste label."""
     counted = F.col(REQ) & F.col("_src_desc").isNotNull()
-    return narrow.groupBy("dump_id").agg(
-        F.max("spot_ore").alias("_d_ore"),
-        F.max("spot_any").alias("_d_any"),
-        F.max(counted.cast("int")).alias("_d_req_src"),
-        F.min(F.when(counted, src_label_id)).alias("_d_src_attr"),
-    )
+    return {
+        "_d_ore": F.max("spot_ore"),
+        "_d_any": F.max("spot_any"),
+        "_d_req_src": F.max(counted.cast("int")),
+        "_d_src_attr": F.min(F.when(counted, F.col("_src_attr"))),
+    }
+
+
+def dump_composition(movements: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
+    """Per dump, source unit and source category: its loads, their share and both ore/waste labels.
+
+    Only required movements count as loads. The movements are counted per group before
+    anything looks at whole dumps, so a dump of any size leaves one row per source.
+    """
+    m = with_scope(feed_columns(movements).where(F.col("dump_id").isNotNull()))
+    m = with_spot_verdict(with_units(with_source(m, prep, cfg), prep, source_only=True), prep, cfg)
+    groups = m.groupBy("dump_id", REQ, "source_unit_id", "source_category_id").agg(
+        F.count(F.lit(1)).alias("loads"), *[F.max(c).alias(c) for c in ("_src_desc", "spot_ore", "spot_any")])
+    groups = groups.withColumn("_src_attr", _source_label(prep)[1])
+    dump = Window.partitionBy("dump_id")
+    labelled = with_ore_waste(groups.withColumns(
+        {"_all": F.sum(F.when(F.col(REQ), F.col("loads"))).over(dump),
+         **{n: c.over(dump) for n, c in dump_verdict().items()}}), prep)
+    return labelled.where(REQ).select(
+        "dump_id", "source_unit_id", "source_category_id", "loads",
+        (F.col("loads") / F.col("_all")).alias("load_share"), "ore_waste", "ore_waste_attr_id")
 
 
 # The movements of one dump are joined in this many parts.
@@ -325,7 +374,7 @@ def _typed(fields) -> list[str]:
 
 
 def feed_columns(movements: DataFrame) -> DataFrame:
-    """The feed's columns with their declared types (derived columns of a rerun are dropped)."""
+    """The feed's columns with their declared types."""
     return movements.selectExpr(*_typed(HAUL_MOVEMENTS.fields))
 
 
@@ -339,7 +388,7 @@ def row_frame(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
     m = with_units(m, prep)
     m = with_classes(m, cfg)
     m = with_scenario_key_shot(m, cfg)
-    return with_zone(m, prep, cfg)
+    return with_zone(m, prep.zones, cfg)
 
 
 def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
@@ -349,9 +398,13 @@ def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
     `aliases` must already include the pairs discovered from `movements`.
     """
     prep = prep if prep is not None else prepare(tables, aliases, cfg)
-    m = feed_columns(movements)
+    # What an earlier run stored in the derived columns; rows that are not required keep it.
+    stored = [n for n, _ in DERIVED_COLUMNS if n in movements.columns]
+    m = movements.selectExpr(*_typed(HAUL_MOVEMENTS.fields), *[f"`{n}` AS `_stored_{n}`" for n in stored])
     m = attach_dump_summary(m, dump_summary(m, prep, cfg))
-    return with_ore_waste(row_frame(m, prep, cfg), prep)
+    m = with_ore_waste(row_frame(m, prep, cfg), prep)
+    kept = {n: F.when(F.col(REQ), F.col(n)).otherwise(F.col(f"_stored_{n}")) for n in stored}
+    return m.withColumns(kept) if kept else m
 
 
 def enriched_columns(frame: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,26 +80,39 @@ STEPS = {
     "source_unit": (lambda m, p, c: enrich.with_units(m, p, source_only=True), ("units",)),
     "units": (lambda m, p, c: enrich.with_units(m, p), ("units",)),
     "key": (lambda m, p, c: enrich.with_scenario_key_shot(m, c), ()),
-    "zone": (enrich.with_zone, ("zones",)),
+    "zone": (lambda m, p, c: enrich.with_zone(m, p.zones, c), ("zones",)),
+    "truck": (lambda m, p, c: enrich.with_truck(m, p.trucks), ("trucks",)),
+    "source_pit": (lambda m, p, c: enrich.with_source_pit(m, p), ("pits",)),
+    "zone_id": (lambda m, p, c: enrich.with_zone(m, p.zone_ids, c), ("zone_ids",)),
 }
 
 
-def step_frame(spark: SparkSession, root: str, *steps: str, learn_aliases: bool = False,
-               cfg: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The feed after the named row-local steps, reading only the tables that these need.
+def load_for(spark: SparkSession, root: str, dims: Iterable[str], learn_aliases: bool, cfg: EnrichConfig,
+             feed: DataFrame | None = None) -> tuple[DataFrame, enrich.Prepared]:
+    """The feed (`feed`, or the stored one) and the prepared dimensions, reading only the tables they need.
 
     With `learn_aliases`, aliases found in the feed count besides the stored ones.
     """
-    dims = list(dict.fromkeys(d for s in steps for d in STEPS[s][1]))
-    tables = Tables.load(spark, root, {"haul_movements", *(t for d in dims for t in enrich.DIMENSION_TABLES[d])})
+    dims = list(dict.fromkeys(dims))
+    names = {t for d in dims for t in enrich.DIMENSION_TABLES[d]}
+    if feed is None:
+        tables = Tables.load(spark, root, {"haul_movements", *names})
+    else:
+        tables = Tables.load(spark, root, names).replace(haul_movements=feed)
     aliases = tables.location_aliases
     if dims:
         checkpoint_root(spark)
     if learn_aliases:
         found = locations.discover_aliases(tables.haul_movements, aliases, tables.site_units, cfg)
         aliases = locations.append_aliases(aliases, found)
-    prep = enrich.prepare(tables, aliases, cfg, dims)
-    m = enrich.with_scope(enrich.feed_columns(tables.haul_movements))
+    return tables.haul_movements, enrich.prepare(tables, aliases, cfg, dims)
+
+
+def step_frame(spark: SparkSession, root: str, *steps: str, learn_aliases: bool = False,
+               feed: DataFrame | None = None, cfg: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The feed after the named row-local steps (see `load_for`)."""
+    feed, prep = load_for(spark, root, (d for s in steps for d in STEPS[s][1]), learn_aliases, cfg, feed)
+    m = enrich.with_scope(enrich.feed_columns(feed))
     for s in steps:
         m = STEPS[s][0](m, prep, cfg)
     return m

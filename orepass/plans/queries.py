@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG as CFG
-from orepass.operators import equipment, locations, spotting, staging, units, zones
+from orepass.operators import equipment, locations, spotting, staging, stockpiles, units, zones
 from orepass.operators.classify import CLASS_NAMES
 from orepass.operators.lookup import sized_broadcast
-from orepass.plans import checks, enrich, job, reports
+from orepass.plans import checks, enrich, job, material, reports
 from orepass.session import checkpoint_root, new_work_dir
 from orepass.sources import tables as src
-from orepass.sources.schemas import HAUL_MOVEMENTS
+from orepass.sources.schemas import HAUL_MOVEMENTS, HAUL_PAYLOADS
 from orepass.sources.snapshots import AppendTable, SnapshotTable
 from orepass.sources.tables import Tables
 
@@ -132,7 +132,7 @@ def resolve_destination(spark, root):
 
 def haul_equipment(spark, root):
     """Truck of each required movement, matched by folded name and feed number together."""
-    return _per_row(job.step_frame(spark, root, "equipment"), haul_equip_id=F.col("haul_equip_id"))
+    return _per_row(job.step_frame(spark, root, "truck"), haul_equip_id=F.col("haul_equip_id"))
 
 
 def load_equipment(spark, root):
@@ -194,7 +194,7 @@ def clean_shot(spark, root):
 
 def dig_zone(spark, root):
     """Dig zone of each required movement from its source pit and shot number."""
-    return _per_row(job.step_frame(spark, root, "source", "source_unit", "key", "zone", learn_aliases=True), zone_id=F.col("zone_id"))
+    return _per_row(job.step_frame(spark, root, "source", "source_pit", "key", "zone_id", learn_aliases=True), zone_id=F.col("zone_id"))
 
 
 def dig_zone_attr(spark, root):
@@ -420,6 +420,54 @@ def shift_kpis(spark, root):
     return reports.shift_kpis(_enriched(spark, root), src.read_table(spark, root, "target_labels"), CFG)
 
 
+def truck_idle_gaps(spark, root):
+    """Per truck and shift date, the gaps of over an hour between its loads: count, length, longest."""
+    return reports.truck_idle_gaps(job.step_frame(spark, root, "truck", feed=_all_staged(spark, root)), CFG)
+
+
+def dump_composition(spark, root):
+    """Per dump, the source units and categories of its loads, beside the label written to the dump."""
+    feed, prep = job.load_for(spark, root, ("locations", "spot_originals", "spot_verdicts", "units"), True, CFG,
+                              feed=stage_movements(spark, root))
+    return enrich.dump_composition(feed, prep, CFG)
+
+
+def zone_tonnage_by_shift(spark, root):
+    """Per dig zone and shift date: loads, weighed loads and tonnes."""
+    moves = job.step_frame(spark, root, "times", "source", "source_pit", "key", "zone_id", learn_aliases=True,
+                           feed=stage_movements(spark, root))
+    return material.zone_tonnage_by_shift(moves, _payloads(spark, root))
+
+
+def trace_stockpile_loads(spark, root):
+    """Each load taken from a stockpile: the movement that put it there and the one that first loaded it."""
+    moves = job.step_frame(spark, root, "source", "destination", learn_aliases=True, feed=_all_staged(spark, root))
+    return _traced(moves, spark, root)
+
+
+def crusher_feed_by_origin(spark, root):
+    """Per shift date and crusher: loads and tonnes by the pit and category they were mined from."""
+    moves = job.step_frame(spark, root, "times", "source", "destination", "units", learn_aliases=True,
+                           feed=_all_staged(spark, root))
+    # Used for the trace, for the crushers' loads and for their origins.
+    moves = moves.select("movement_id", "record_ts", "shift_date", "source_unit_id", "dest_unit_id", "source_category_id",
+                         "_src_type", "_src_pit", F.col("_dst_crusher").alias("crusher_unit_id")).checkpoint(eager=True)
+    return material.crusher_feed_by_origin(moves, _traced(moves, spark, root), _payloads(spark, root), CFG)
+
+
+def _all_staged(spark, root):
+    """The staged movements, all of them to be resolved anew."""
+    return stage_movements(spark, root).withColumn("required", F.lit(1))
+
+
+def _payloads(spark, root):
+    return src.read_table(spark, root, "haul_payloads", HAUL_PAYLOADS)
+
+
+def _traced(moves, spark, root):
+    return stockpiles.trace_loads(stockpiles.taken_loads(moves, src.read_table(spark, root, "site_units"), CFG))
+
+
 def late_arrivals(spark, root):
     """Per record date: movements stored more than a day late and the longest delay."""
     return reports.late_arrivals(src.read_table(spark, root, "haul_movements"))

@@ -585,6 +585,124 @@ UNION ALL SELECT 'measure_zones', (SELECT count(*) FROM measure_zones), 4
 """
 
 
+# The same rules over the latest delivery of each movement, or with every one of these recomputed.
+STAGED_CTES = f"staged AS ({STAGE_MOVEMENTS_SQL}),\n" + ENRICHED_CTES.replace("FROM haul_movements", "FROM staged")
+ALL_STAGED_CTES = STAGED_CTES.replace("SELECT * EXCLUDE (rn)", "SELECT * EXCLUDE (rn) REPLACE (1 AS required)", 1)
+
+TRUCK_IDLE_GAPS_SQL = _with(ALL_STAGED_CTES, """
+SELECT haul_equip_id, CAST(record_ts - INTERVAL 6 HOUR AS DATE) AS shift_date, count(*) AS gaps,
+       sum(us) / 60000000.0 AS idle_minutes, max(us) / 60000000.0 AS longest_minutes,
+       arg_min(record_ts, (-us, record_ts)) AS longest_from
+FROM (SELECT haul_equip_id, record_ts, date_diff('microsecond', record_ts,
+             lead(record_ts) OVER (PARTITION BY haul_equip_id ORDER BY record_ts)) AS us
+      FROM enriched_all WHERE haul_equip_id IS NOT NULL AND record_ts IS NOT NULL) t
+WHERE us > 3600000000 GROUP BY ALL
+""")
+
+DUMP_COMPOSITION_SQL = _with(STAGED_CTES, """
+SELECT dump_id, source_unit_id, source_category_id, count(*) AS loads,
+       count(*) / sum(count(*)) OVER (PARTITION BY dump_id) AS load_share, ore_waste, ore_waste_attr_id
+FROM enriched_all WHERE required = 1 AND dump_id IS NOT NULL
+GROUP BY dump_id, source_unit_id, source_category_id, ore_waste, ore_waste_attr_id
+""")
+
+ZONE_TONNAGE_BY_SHIFT_SQL = _with(STAGED_CTES, """
+SELECT zone_id, shift_date, count(*) AS loads, count(weight) AS weighed_loads,
+       CAST(sum(weight) AS DECIMAL(28, 4)) AS tonnes
+FROM (SELECT e.*, (SELECT p.payload_t FROM haul_payloads p
+                   WHERE p.movement_id = e.movement_id AND p.payload_t IS NOT NULL
+                   ORDER BY p.weighed_at DESC, p.weighing_id DESC LIMIT 1) AS weight
+      FROM enriched_all e WHERE required = 1 AND zone_id IS NOT NULL) t
+GROUP BY zone_id, shift_date
+""")
+
+DESTINATION_HOURLY_LOAD_SQL = _with(ENRICHED_CTES, """
+SELECT dest_unit_id, hour(record_ts) AS hour, count(*) AS movements,
+       count(*) / (SELECT count(*) FROM enriched_all x WHERE x.required = 1 AND x.record_ts IS NOT NULL
+                                                       AND x.dest_unit_id = e.dest_unit_id) AS share
+FROM enriched_all e WHERE required = 1 AND dest_unit_id IS NOT NULL AND record_ts IS NOT NULL
+GROUP BY dest_unit_id, hour(record_ts)
+""")
+
+DIG_ZONE_COVERAGE_SQL = _with(f"{ENRICHED_CTES}, ancestors AS ({UNIT_ANCESTORS_SQL})", """
+SELECT a.pit_id, count(*) AS movements, count(shot) AS with_shot, count(zone_id) AS with_zone,
+       count(zone_attr_id) AS with_zone_attr
+FROM enriched_all e JOIN ancestors a ON a.unit_id = e.source_unit_id
+WHERE required = 1 AND a.pit_id IS NOT NULL GROUP BY a.pit_id
+""")
+
+DUMP_CONFLICTS_SQL = _with(ENRICHED_CTES, """
+SELECT dump_id, count(*) AS rows, count(*) FILTER (WHERE ore_waste = 'Ore') AS ore_rows,
+       count(*) FILTER (WHERE ore_waste = 'Waste') AS waste_rows,
+       count(*) FILTER (WHERE ore_waste IS NULL) AS null_rows, any_value(ore_waste_attr_id) AS written_attr_id
+FROM enriched_all WHERE required = 1 AND dump_id IS NOT NULL
+GROUP BY dump_id HAVING count(DISTINCT ore_waste) = 2
+""")
+
+PRODUCTION_BY_PIT_SQL = _with(f"{ENRICHED_CTES}, ancestors AS ({UNIT_ANCESTORS_SQL})", """
+SELECT shift_date, a.pit_id, source_category_id, count(*) AS loads,
+       count(*) FILTER (WHERE coalesce(is_valid_mining, is_valid_direct_feed) = 1) AS valid_loads,
+       count(*) FILTER (WHERE ore_waste_attr_id IN (SELECT label_id FROM target_labels
+                                                    WHERE attr_id = 15 AND label = 'Waste')) AS waste_loads
+FROM enriched_all e LEFT JOIN ancestors a ON a.unit_id = e.source_unit_id
+WHERE required = 1 AND (is_mining = 1 OR is_direct_feed = 1)
+GROUP BY shift_date, a.pit_id, source_category_id
+""")
+
+ROLLING_CLASS_COUNTS_SQL = _with(ENRICHED_CTES, """
+SELECT shift_date, movement_class, count(*) AS movements,
+       (SELECT count(*) FROM classed x WHERE x.required = 1 AND x.movement_class = c.movement_class
+        AND x.shift_date BETWEEN c.shift_date - 6 AND c.shift_date) AS rolling_7d
+FROM classed c WHERE required = 1 AND movement_class IS NOT NULL AND shift_date IS NOT NULL
+GROUP BY shift_date, movement_class
+""")
+
+SOURCE_RESOLUTION_PATHS_SQL = _with(ENRICHED_CTES, """
+SELECT source_site, CASE WHEN src_alias IS NOT NULL THEN 'alias' WHEN src_name IS NOT NULL THEN 'name'
+                         WHEN src_spot IS NOT NULL THEN 'spotted' ELSE 'none' END AS path, count(*) AS movements
+FROM enriched_all WHERE required = 1 GROUP BY ALL
+""")
+
+STOCKPILE_BALANCE_SQL = _with(ENRICHED_CTES + """,
+daily AS (
+    SELECT u.unit_id, e.shift_date, count(*) FILTER (WHERE e.dest_unit_id = u.unit_id) AS loads_in,
+           count(*) FILTER (WHERE e.source_unit_id = u.unit_id) AS loads_out
+    FROM site_units u JOIN enriched_all e ON u.unit_id IN (e.dest_unit_id, e.source_unit_id)
+    WHERE u.type_id IN (6, 7, 33, 41) AND e.required = 1 AND e.shift_date IS NOT NULL
+    GROUP BY u.unit_id, e.shift_date
+)""", """
+SELECT *, loads_in - loads_out AS net,
+       (SELECT sum(x.loads_in - x.loads_out) FROM daily x
+        WHERE x.unit_id = d.unit_id AND x.shift_date <= d.shift_date) AS running_net
+FROM daily d
+""")
+
+EQUIPMENT_FEED_ID_CHECK_SQL = f"""
+SELECT equip_id, feed_values, numeric_values, name_sharers,
+       CASE WHEN feed_values = 0 THEN 'missing' WHEN numeric_values > 1 THEN 'multiple'
+            WHEN numeric_values = 0 THEN 'non_numeric' ELSE 'ok' END AS status
+FROM (SELECT e.equip_id,
+             (SELECT count(*) FROM (SELECT unnest(e.comments) AS c) t WHERE c.comment_id = 1) AS feed_values,
+             (SELECT count(DISTINCT TRY_CAST(trim(c.value) AS BIGINT)) FROM (SELECT unnest(e.comments) AS c) t
+              WHERE c.comment_id = 1 AND regexp_matches(c.value, '{INTEGER}')) AS numeric_values,
+             (SELECT count(*) FROM equipment x WHERE {_fold('x.name')} = {_fold('e.name')}) AS name_sharers
+      FROM equipment e) t
+"""
+
+# Rows not flagged for recomputation, resolved as if they were, beside what they stored.
+STALE_PRIOR_VALUES_SQL = _with(
+    """prior AS (
+    SELECT * REPLACE (1 AS required), shift_date AS was_shift_date, shift_name AS was_shift_name,
+           source_unit_id AS was_source_unit_id, spotted_location AS was_spotted_location
+    FROM haul_movements WHERE required IS DISTINCT FROM 1
+), """ + ENRICHED_CTES.replace("FROM haul_movements h", "FROM prior h"),
+    " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(was_{c}) AS stored,
+       count(*) FILTER (WHERE was_{c} IS NOT NULL AND was_{c} IS DISTINCT FROM {fresh}) AS stale FROM e5
+""" for c, fresh in (("shift_date", "shift_date_out"), ("shift_name", "shift_name_out"),
+                     ("source_unit_id", "source_out"), ("spotted_location", "spotted_out"))))
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -648,4 +766,16 @@ def all_queries() -> dict[str, str]:
         "truck_loads_per_shift": TRUCK_LOADS_PER_SHIFT_SQL,
         "loader_loads_per_shift": LOADER_LOADS_PER_SHIFT_SQL,
         "shift_kpis": SHIFT_KPIS_SQL,
+        "truck_idle_gaps": TRUCK_IDLE_GAPS_SQL,
+        "dump_composition": DUMP_COMPOSITION_SQL,
+        "zone_tonnage_by_shift": ZONE_TONNAGE_BY_SHIFT_SQL,
+        "destination_hourly_load": DESTINATION_HOURLY_LOAD_SQL,
+        "dig_zone_coverage": DIG_ZONE_COVERAGE_SQL,
+        "dump_conflicts": DUMP_CONFLICTS_SQL,
+        "production_by_pit": PRODUCTION_BY_PIT_SQL,
+        "rolling_class_counts": ROLLING_CLASS_COUNTS_SQL,
+        "source_resolution_paths": SOURCE_RESOLUTION_PATHS_SQL,
+        "stockpile_balance": STOCKPILE_BALANCE_SQL,
+        "equipment_feed_id_check": EQUIPMENT_FEED_ID_CHECK_SQL,
+        "stale_prior_values": STALE_PRIOR_VALUES_SQL,
     }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
+from orepass.functions.shifts import shift_date
 from orepass.functions.text import fold, is_integer_text, is_numeric_text
 from orepass.operators.classify import CLASS_NAMES, class_is_valid, hold_reason, movement_class
 from orepass.operators.lookup import sized_broadcast
@@ -199,6 +200,28 @@ def truck_loads_per_shift(enriched: DataFrame) -> DataFrame:
     )
 
 
+def truck_idle_gaps(movements: DataFrame, cfg: EnrichConfig, min_minutes: float = 60) -> DataFrame:
+    """Per truck and shift date, the gaps of more than `min_minutes` between a load and the truck's next.
+
+    A gap belongs to the shift date of the load before it. Gaps within a day are found among that
+    day's loads; the gap that leads on to a later day, from each day's first and last load. So no
+    task needs a truck's whole history.
+    """
+    loads = movements.where(F.col("haul_equip_id").isNotNull() & F.col("record_ts").isNotNull()).select(
+        "haul_equip_id", shift_date(F.col("record_ts"), cfg.day_start_hour).alias("shift_date"), "record_ts").distinct()
+    in_day = Window.partitionBy("haul_equip_id", "shift_date").orderBy("record_ts")
+    days = loads.groupBy("haul_equip_id", "shift_date").agg(F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
+    by_day = Window.partitionBy("haul_equip_id").orderBy("shift_date")
+    pairs = loads.withColumn("next", F.lead("record_ts").over(in_day)).unionByName(
+        days.select("haul_equip_id", "shift_date", F.col("last").alias("record_ts"), F.lead("first").over(by_day).alias("next")))
+    idle = pairs.withColumn("us", F.expr("timestampdiff(MICROSECOND, record_ts, next)")).where(
+        F.col("us") > min_minutes * 60_000_000)
+    return idle.groupBy("haul_equip_id", "shift_date").agg(
+        F.count(F.lit(1)).alias("gaps"), (F.sum("us") / 60_000_000).alias("idle_minutes"),
+        (F.max("us") / 60_000_000).alias("longest_minutes"),
+        F.min(F.struct(-F.col("us"), "record_ts")).getField("record_ts").alias("longest_from"))
+
+
 def loader_loads_per_shift(enriched: DataFrame) -> DataFrame:
     return (
         required(enriched)
@@ -330,8 +353,6 @@ def approx_distinct_trucks_per_day(feed: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-
-
 def shift_kpis(enriched: DataFrame, target_labels: DataFrame, cfg: EnrichConfig) -> DataFrame:
     """Per shift (date and name): required movements, valid and held ones, ore and waste loads, trucks.
 

@@ -23,6 +23,11 @@ HAUL_MOVEMENTS = _schema(
     ("scenario_id", _I), ("source_key", _S), ("spotted_location", _S),
 )
 
+# Weights of the loads: a load can be weighed again, or never.
+HAUL_PAYLOADS = _schema(
+    ("weighing_id", _L), ("movement_id", _L), ("weighed_at", _TS), ("payload_t", T.DecimalType(18, 4)),
+)
+
 SITE_UNITS = _schema(("unit_id", _L), ("name", _S), ("type_id", _I), ("parent_id", _L))
 LOCATION_ALIASES = _schema(("alias", _S), ("unit_name", _S))
 SPOTTING_MATRIX = _schema(("site", _S), ("converted", _S), ("original", _S), ("spotted", _S))

@@ -41,7 +41,7 @@ def spark():
 
 def duck_catalog(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_SCHEMAS:
+    for name in (*TABLE_SCHEMAS, "haul_payloads"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

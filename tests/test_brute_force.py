@@ -101,7 +101,7 @@ def test_approximate_shot_quantiles_within_rank_tolerance(spark):
 
 
 def test_overlapping_ranges_against_all_pairs(spark):
-    # Made-up ranges: nested, touching at an end, far apart, reversed, and on another pit.
+    # Made-up ranges: nested, touching at an end, far apart, reversed, on another pit, and very wide.
     from decimal import Decimal as D
 
     from orepass.operators import zones
@@ -109,12 +109,15 @@ def test_overlapping_ranges_against_all_pairs(spark):
     rows = [(1, 10, 11, 1, 5, D("0"), D("63.5"), 1), (2, 20, 21, 1, 5, D("63.5"), D("64"), 1),
             (3, 30, 31, 1, 5, D("10"), D("500"), 2), (4, 40, 41, 1, 5, D("900"), D("901"), None),
             (5, 50, 51, 1, 5, D("70"), D("60"), 1), (6, 60, 61, 1, 6, D("0"), D("1000"), 1),
-            (7, 70, 71, 1, 5, D("-130"), D("-1"), None), (8, 80, 81, 1, 5, D("-1"), D("0"), None)]
+            (7, 70, 71, 1, 5, D("-130"), D("-1"), None), (8, 80, 81, 1, 5, D("-1"), D("0"), None),
+            (9, 90, 91, 1, 5, D("100"), D("999999999999"), 1), (9, 90, 92, 1, 5, D("62.5"), D("5000000"), 1),
+            (10, 94, 95, 1, 5, D("-99999999999999"), D("99999999999999.9999"), 3),
+            (11, 96, 97, 1, 5, D("4999999.5"), D("70000000"), 3)]
     cols = "item_id bigint, start_measure_id bigint, end_measure_id bigint, operation_id bigint, " \
            "pit_id bigint, lo decimal(18,4), hi decimal(18,4), zone_id bigint"
     ranges = spark.createDataFrame(rows, cols)
     got = sorted((r["item_a"], r["item_b"], float(r["overlap_lo"]), float(r["overlap_hi"]), r["same_zone"])
-                 for r in zones.overlapping_dig_ranges(ranges, bucket_width=16).collect())
+                 for r in zones.overlapping_dig_ranges(ranges).collect())
     want = []
     for a in rows:
         for b in rows:

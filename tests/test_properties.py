@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG as CFG
-from orepass.operators.classify import CLASS_NAMES
-from orepass.plans import enrich, job, queries
+from orepass.operators.classify import CLASS_NAMES, class_is_valid
+from orepass.plans import enrich, job, queries, releases
+from orepass.session import new_work_dir
+from orepass.sources.snapshots import SnapshotTable
 from orepass.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -25,6 +27,36 @@ def test_rerun_on_own_output_changes_nothing(spark):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
+def test_rerun_keeps_released_rows_and_recomputes_the_others(spark):
+    tables = Tables.load(spark, f"{data_root()}/sf0.001")
+    aliases = job.resolved_aliases(tables, CFG)
+    faulty = tables.replace(target_labels=tables.target_labels.where("attr_id <> 14"))
+    once = enrich.enrich_movements(tables.haul_movements, faulty, aliases, CFG)
+    stored = once.withColumn("required", F.when(class_is_valid(), 0).otherwise(F.col("required"))).checkpoint()
+    again = enrich.enrich_movements(stored, tables, aliases, CFG).checkpoint()
+    fresh = enrich.enrich_movements(stored.select(*tables.haul_movements.columns), tables, aliases, CFG)
+    kept, redone = "NOT required <=> 1", "required = 1"
+    assert not stored.where("required = 0 AND is_valid_mining = 1").isEmpty()
+    for got, want in ((again.where(kept), stored.where(kept)), (again.where(redone), fresh.where(redone)),
+                      (enrich.enrich_movements(again, tables, aliases, CFG), again)):
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_last_release_with_its_changes_is_the_current_one(spark):
+    enriched = queries.enrich_movements(spark, f"{data_root()}/sf0.001").dropDuplicates(["movement_id"]).checkpoint()
+    store = SnapshotTable(spark, new_work_dir(spark, "releases"))
+    first = releases.publish(enriched.where("movement_id % 5 <> 0"), store)
+    assert {r["action"] for r in first.select("action").distinct().collect()} == {"new"}
+    last = store.read()
+    later = enriched.where("movement_id % 5 <> 1").withColumn(
+        "zone_attr_id", F.when(F.col("movement_id") % 5 != 2, F.col("zone_attr_id")))
+    diff = releases.publish(later, store).checkpoint()
+    assert {r["action"] for r in diff.select("action").distinct().collect()} == {"new", "changed", "withdrawn"}
+    applied = last.join(diff, "movement_id", "left_anti").unionByName(diff.where("action <> 'withdrawn'").drop("action"))
+    assert applied.exceptAll(store.read()).isEmpty() and store.read().exceptAll(applied).isEmpty()
+    assert releases.publish(later, store).isEmpty()
+
+
 def test_at_most_one_class_and_valid_implies_classified(spark):
     out = job.enriched_frame(spark, f"{data_root()}/sf0.001")
     n_flags = sum(F.coalesce(F.col(f"is_{c}"), F.lit(0)) for c in CLASS_NAMES)

@@ -25,6 +25,18 @@ def test_query_matches_reference_sql(spark, name):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("name", [
+    "dump_composition", "dump_conflicts", "equipment_feed_id_check", "overlapping_dig_ranges", "stale_prior_values",
+    "stockpile_balance", "truck_idle_gaps", "zone_tonnage_by_shift"])
+def test_query_matches_reference_sql_on_odd_rows(spark, name):
+    root = f"{data_root()}/odd"
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is absent")
+    got = rows_of_spark(getattr(queries, name)(spark, root))
+    want = rows_of_duck(duck_catalog(root), SQL[name])
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_enrichment_matches_reference_sql(spark, folder):
     root = f"{data_root()}/{folder}"
