@@ -29,9 +29,12 @@ def _rank_struct(columns: list[str]) -> F.Column:
     return F.struct(newest_first, *rest, F.col("loaded_at"))
 
 
-def latest_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per movement_id: its latest delivery, all 20 feed columns unchanged."""
-    cols = [f.name for f in HAUL_MOVEMENTS.fields]
+def latest_deliveries(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per movement_id: its latest delivery, all 20 feed columns unchanged.
+
+    The columns in `carry` come along with the delivery they belong to.
+    """
+    cols = [f.name for f in HAUL_MOVEMENTS.fields] + list(carry)
     best = feed.groupBy("movement_id").agg(F.min(_rank_struct(cols)).alias("_best"))
     return best.select(
         *[F.col("movement_id") if c == "movement_id" else F.col(f"_best.{c}").alias(c) for c in cols]
@@ -77,8 +80,10 @@ class StagedMovements:
     Each batch appends its own latest row per movement to a log; cost grows
     with the batch, not with the table. Readers take the latest delivery per
     movement over the newest complete snapshot plus the log written after it.
-    Every `compact_every` appends the two are merged into the next snapshot
-    version and a new log starts. A replayed batch only appends rows that the
+    Once the log holds as many rows as the snapshot, which is checked every
+    `compact_every` appends, the two are merged into the next snapshot version and
+    a new log starts; a row is thus rewritten only a few times however large the
+    table grows. A replayed batch only appends rows that the
     latest-delivery rule already resolves, so replays change nothing.
     """
 
@@ -111,20 +116,18 @@ class StagedMovements:
         """The staged table: the latest delivery of every movement."""
         return latest_deliveries(self.versions())
 
-    def current_for(self, ids: DataFrame) -> DataFrame:
-        """The latest delivery of the movements in `ids` (a movement_id column) only.
-
-        The ids are applied before the latest-delivery aggregation, so the cost
-        follows the number of movements asked for.
-        """
-        return latest_deliveries(self.versions().join(ids, "movement_id", "left_semi"))
-
     def append(self, batch: DataFrame) -> None:
         latest_deliveries(batch).write.mode("append").parquet(self._log(self._version()))
         self._appends += 1
-        if self._appends % self.compact_every == 0:
+        if self._appends % self.compact_every == 0 and self._log_is_as_large():
             self.compact()
 
+    def _log_is_as_large(self) -> bool:
+        """Whether the log has as many rows as the snapshot; both counts come from file footers."""
+        v = self._version()
+        return v < 0 or (self.spark.read.parquet(self._log(v)).count()
+                         >= self.spark.read.parquet(self.snapshots.path(v)).count())
+
     def compact(self) -> None:
         """Write the current table as the next snapshot version; later appends start a new log."""
         self.snapshots.write(self.current())

@@ -22,10 +22,9 @@ from orepass.config import DEFAULT_CONFIG, EnrichConfig
 from orepass.functions.text import fold
 from orepass.operators import locations, staging
 from orepass.operators.classify import movement_class
-from orepass.operators.lookup import sized_broadcast
 from orepass.plans import enrich
 from orepass.sources.schemas import ENRICHED_MOVEMENTS, HAUL_MOVEMENTS, LOCATION_ALIASES
-from orepass.sources.snapshots import AppendTable, SnapshotTable
+from orepass.sources.snapshots import AppendTable
 from orepass.sources.tables import Tables
 
 
@@ -54,8 +53,8 @@ def run_latest_movements(spark: SparkSession, landing: str, work: str,
     """Keep `work/staged` holding the latest delivery of every movement.
 
     Each batch is appended to the staged table's log (newest delivery per
-    movement wins on read, ties as in staging); the log is compacted into a
-    snapshot version every `compact_every` batches.
+    movement wins on read, ties as in staging). Every `compact_every` batches the
+    log is compacted into a snapshot version if it has grown as large as the last one.
     """
     staged = staging.StagedMovements(spark, f"{work}/staged", compact_every)
 
@@ -90,58 +89,36 @@ def run_alias_discovery(spark: SparkSession, landing: str, aliases: DataFrame, u
 
 def run_class_counts(spark: SparkSession, landing: str, tables: Tables, work: str,
                      cfg: EnrichConfig = DEFAULT_CONFIG,
-                     max_files_per_trigger: int | None = None) -> SnapshotTable:
-    """Live class counts per shift date over the latest version of every movement.
-
-    Per batch: the staged table and the alias store are updated; only the
-    movements of the batch, plus stored movements whose location names equal a
-    newly appended alias (looked for only when the batch appended aliases), are
-    read back and re-enriched (every other movement's class cannot
-    have changed, since classes are row-local given the aliases); their classes
-    are appended to a class log tagged with the batch id, each movement's class
-    is the one from the last batch that re-enriched it, and the counts are
-    re-aggregated from that narrow log. Counts can be revised by later batches;
-    after the last one they equal the batch report over the staged feed.
+                     max_files_per_trigger: int | None = None) -> AppendTable:
+    """Keep a log of deliveries with their movement class, from which `read_class_counts` counts.
+
+    A movement's class depends only on its own row and on the aliases, and an alias that a
+    row needs is found in that row's own batch at the latest. So each batch is classified
+    once, as it arrives, and appended; nothing stored earlier is read again. Which delivery
+    of a movement counts is decided on reading, so a replayed batch changes nothing.
     """
-    staged = staging.StagedMovements(spark, f"{work}/staged")
     store = AppendTable(spark, f"{work}/aliases")
     store.seed(tables.location_aliases.select("alias", "unit_name"))
     classes = AppendTable(spark, f"{work}/classes")
-    counts = SnapshotTable(spark, f"{work}/class_counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged.append(batch)
         found = locations.discover_aliases(batch, store.read(LOCATION_ALIASES), tables.site_units, cfg)
-        found = found.checkpoint(eager=True)
-        store.append(found)
-        ids = batch.select("movement_id")
-        if found.limit(1).count() > 0:
-            # New aliases can change the resolution of stored movements with those names.
-            new_keys = sized_broadcast(found.select(fold("alias").alias("_k")).distinct(), cfg.broadcast_bytes)
-            stored = staged.versions()
-            for c in ("source_location", "dest_location"):
-                ids = ids.unionByName(stored.join(new_keys, fold(c) == F.col("_k"), "left_semi").select("movement_id"))
-        ids = ids.distinct().checkpoint(eager=True)
-        rows = staged.current_for(sized_broadcast(ids, cfg.broadcast_bytes)).checkpoint(eager=True)
-        prep = enrich.prepare(tables.replace(haul_movements=rows), store.read(LOCATION_ALIASES), cfg)
-        fresh = enrich.row_frame(enrich.feed_columns(rows), prep, cfg).select(
-            "movement_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "required", "shift_date",
-            movement_class().alias("movement_class"),
-        )
-        classes.append(fresh)
-        # Each movement's class is the one from the last batch that re-enriched it.
-        current = classes.read().groupBy("movement_id").agg(
-            F.max_by(F.struct("required", "shift_date", "movement_class"), "batch_id").alias("c")
-        ).select("c.*")
-        live = current.where((F.col("required") == 1) & F.col("movement_class").isNotNull())
-        counts.write(
-            live.groupBy("shift_date", "movement_class")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("movements"))
-            .coalesce(1)
-        )
+        store.append(found.checkpoint(eager=True))
+        prep = enrich.prepare(tables, store.read(LOCATION_ALIASES), cfg)
+        # The values as delivered decide between deliveries; the steps overwrite some of them.
+        rows = staging.latest_deliveries(batch).withColumn("_delivery", F.struct(*HAUL_MOVEMENTS.fieldNames()))
+        classes.append(enrich.row_frame(rows, prep, cfg).select(
+            "_delivery.*", F.col("shift_date").alias("class_date"), movement_class().alias("movement_class")))
 
     _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_counts")
-    return counts
+    return classes
+
+
+def read_class_counts(classes: AppendTable) -> DataFrame:
+    """Required movements per shift date and class, by the latest delivery of each movement so far."""
+    current = staging.latest_deliveries(classes.read(), carry=("class_date", "movement_class"))
+    return current.where((F.col("required") == 1) & F.col("movement_class").isNotNull()).groupBy(
+        F.col("class_date").alias("shift_date"), "movement_class").agg(F.count(F.lit(1)).alias("movements"))
 
 
 def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, work: str,
