@@ -66,7 +66,8 @@ class Model:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the probability, tempered for the length of the text."""
         words = Counter(_WORD.findall((text or "").lower()))
-        if not words or not self.languages:
+        # Words may also consist of number signs such as fractions.
+        if not self.languages or not any(c.isalpha() for w in words for c in w):
             return "und", 0.0
         known = self.known
         if len(known) > _REMEMBERED:

@@ -74,7 +74,7 @@ def test_languages_of_held_out_rows(spark):
     model = language.fit(docs.where("doc_id % 2 = 0"))
     found = language.identify(docs.where("doc_id % 2 = 1 and lang is not null"), model)
     assert found.where("lang_pred != lang").count() <= 0.02 * found.count()
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... _"), (4, "日本"), (5, "der und " * 50000), (6, "unserlicheinkeitung")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ½ ² ... _"), (4, "日本"), (5, "der und " * 50000), (6, "unserlicheinkeitung")], "doc_id long, text string")
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify(odd, model).collect()}
     assert got[1] == got[2] == got[3] == ("und", 0.0)
     assert got[4][0] in model.languages and got[5][0] == got[6][0] == "de"
