@@ -9,9 +9,9 @@ have coded the training texts. The sum of the logarithms is the text's
 probability; per byte it is the code length.
 
 Counting is distributed: tasks count the byte sequences and words of their texts,
-and Spark adds the counts up. The model has at most `max_contexts` byte
-sequences: where there are more, rare long ones are counted with their shorter
-endings. Words outside the `frequent_words` most frequent are scored by a join
+and Spark adds the counts up. The model has at most `max_sequences` byte
+sequences: where there are more, contexts seen less often than a common bound are
+left out whole, and what follows them is judged by their shorter endings. Words outside the `frequent_words` most frequent are scored by a join
 with the counts, so the base is exact for any vocabulary.
 
 Defined results: a NULL text counts as empty and has the end symbol alone; with
@@ -22,6 +22,7 @@ no training text every choice has probability 1/2. Words are told apart by a
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -117,14 +118,14 @@ def count_training(texts: DataFrame, depth: int) -> DataFrame:
     return texts.mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> int:
-    """The smallest power of two t such that at most `most` rows have n >= t."""
-    rows = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("p")).count().collect()
-    left, power = most, max([r["p"] for r in rows], default=0) + 1
-    for p, n in sorted(((r["p"], r["count"]) for r in rows), reverse=True):
-        if n > left:
+def _least_count(rows: DataFrame, most: int) -> int:
+    """The smallest power of two t such that the `size` of all rows with n >= t adds up to at most `most`."""
+    sizes = {r["p"]: r["size"] for r in rows.groupBy(F.floor(F.log2("n")).cast("int").alias("p")).agg(F.sum("size").alias("size")).collect()}
+    left, power = most, max(sizes, default=0) + 1
+    for p in sorted(sizes, reverse=True):
+        if sizes[p] > left:
             break
-        left, power = left - n, p
+        left, power = left - sizes[p], p
     return 1 << power
 
 
@@ -247,26 +248,23 @@ class ContextTree:
         return out
 
 
-def fit(counts: DataFrame, depth: int, max_contexts: int) -> ContextTree:
+def fit(counts: DataFrame, depth: int, max_sequences: int) -> ContextTree:
     """The context tree of `key, n` rows of byte sequences."""
-    grams, rest = {}, counts.select("key", "n")
-    most = max(1, max_contexts // (depth + 1))
+    levels, rest = {}, counts.select("key", "n")
     for d in range(depth, -1, -1):
-        least = _most_frequent(rest, most) if d else 1
-        table = rest.where(F.col("n") >= least).toArrow()
-        grams[d] = (table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(np.float64))
-        if least > 1:
-            short = F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1))
-            rest = materialize(rest.where(F.col("n") < least).groupBy(short.alias("key")).agg(F.sum("n").alias("n")))
-        else:
-            rest = rest.limit(0)
-    for d in range(depth, -1, -1):  # a sequence also counts for its shorter endings
-        key, n = grams[d]
-        if d < depth:
-            longer = grams[d + 1]
-            key, n = np.concatenate([key, longer[0] & np.uint64((1 << (8 * d + 8)) - 1)]), np.concatenate([n, longer[1]])
-        key, at = np.unique(key, return_inverse=True)
-        grams[d] = key, np.bincount(at, weights=n, minlength=len(key))
+        # A context has at most 256 sequences, one for each byte that follows it.
+        levels[d] = materialize(rest.groupBy(F.shiftrightunsigned("key", 8).alias("context")).agg(
+            F.sum("n").alias("n"), F.collect_list(F.struct("key", "n")).alias("followed")))
+        short = F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1))
+        rest = levels[d].select(F.inline("followed")).groupBy(short.alias("key")).agg(F.sum("n").alias("n"))
+    # The endings of a context are at least as frequent, so what is kept is a tree.
+    sizes = [level.select("n", F.size("followed").alias("size")) for level in levels.values()]
+    least, grams = _least_count(reduce(DataFrame.unionByName, sizes), max_sequences), {}
+    for d, level in levels.items():
+        table = level.where((F.col("n") >= least) | F.lit(d == 0)).select(F.inline("followed")).toArrow()
+        key = table["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        grams[d] = key[order], table["n"].to_numpy()[order].astype(np.float64)
     return ContextTree(grams, depth)
 
 
@@ -308,7 +306,7 @@ class Scorer:
                 "rare": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(keys[rare].view(np.int64)))}
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_contexts: int = 1 << 21,
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 6, max_sequences: int = 1 << 21,
                 frequent_words: int = 1 << 20) -> DataFrame:
     """`doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte` per row of `docs`.
 
@@ -321,8 +319,8 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_contexts:
     grams, words = counts.where("kind = 1"), counts.where("kind = 0")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     divisor = math.log10(total["n"] + total["v"] + 1)
-    table = words.where(F.col("n") >= _most_frequent(words, frequent_words)).select("key", "n").toArrow()
-    scorer = Scorer(fit(grams, depth, max_contexts), table["key"].to_numpy().view(np.uint64),
+    table = words.where(F.col("n") >= _least_count(words.select("n", F.lit(1).alias("size")), frequent_words)).select("key", "n").toArrow()
+    scorer = Scorer(fit(grams, depth, max_sequences), table["key"].to_numpy().view(np.uint64),
                     np.log10(table["n"].to_numpy() + 1.0) - divisor)
     shared = d.sparkSession.sparkContext.broadcast(scorer)
 

@@ -192,5 +192,6 @@ def test_rare_contexts_fall_back_to_shorter_ones(spark):
     docs = spark.createDataFrame([(i, " ".join(rng.choice(["lorem", "ipsum", "dolor", f"x{rng.random()}"]) for _ in range(200))) for i in range(30)], "doc_id long, text string")
     held = F.col("doc_id") % 3 == 0
     mean = lambda **o: language_model.score_texts(docs, held, **o).where("held_out").agg(F.avg("bits_per_byte")).first()[0]
-    whole, cut, flat = mean(depth=4), mean(depth=4, max_contexts=300), mean(depth=0)
+    whole, cut, none, flat = mean(depth=4), mean(depth=4, max_sequences=300), mean(depth=4, max_sequences=0), mean(depth=0)
     assert whole <= cut + 0.05 < flat
+    assert none == pytest.approx(flat)
