@@ -306,7 +306,7 @@ class Scorer:
                 "rare": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(keys[rare].view(np.int64)))}
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 6, max_sequences: int = 1 << 21,
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_sequences: int = 1 << 20,
                 frequent_words: int = 1 << 20) -> DataFrame:
     """`doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte` per row of `docs`.
 
