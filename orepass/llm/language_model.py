@@ -194,7 +194,7 @@ def _nodes(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 
 class ContextTree:
-    """The weighted context trees: for each node, the mixed probability of a one if it is the deepest one known."""
+    """The weighted context trees: for each node, the mixed log-odds of a one if it is the deepest one known."""
 
     def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], depth: int):
         """`grams[d]`: sorted sequences of d context bytes and one byte, with all their occurrences in training."""
@@ -217,7 +217,7 @@ class ContextTree:
             both = np.where(childless, own, np.logaddexp(own, below) - math.log(2))
             weighted[d], share[d] = both, np.where(childless, 1.0, np.exp(own - both - math.log(2)))
         # From the root down: what the shallower nodes say, and how much they leave to the deeper ones.
-        self.keys, self.ones = [], []
+        self.keys, self.odds = [], []
         said, left = None, None
         for d in range(depth + 1):
             keys, zeros, ones = tree[d]
@@ -227,14 +227,16 @@ class ContextTree:
             else:
                 said, left = np.zeros(len(keys)), np.ones(len(keys))
             self.keys.append(keys)
-            self.ones.append((said + left * estimate).astype(np.float32))
+            one = np.clip(said + left * estimate, 1e-15, 1 - 1e-15)
+            # Log-odds stay exact where a probability would round to 0 or 1.
+            self.odds.append((np.log(one) - np.log1p(-one)).astype(np.float32))
             said, left = said + left * share[d] * estimate, left * (1 - share[d])
 
     def log10(self, code: np.ndarray) -> np.ndarray:
         """log10 of the probability of each sequence's last byte after its context."""
         out, byte = np.zeros(len(code)), code & np.uint64(255)
         for k in range(8):
-            one, left = np.full(len(code), 0.5), np.arange(len(code))
+            odds, left = np.zeros(len(code)), np.arange(len(code))
             for d in range(self.depth, -1, -1):
                 if not len(left) or not len(self.keys[d]):
                     continue
@@ -242,9 +244,9 @@ class ContextTree:
                 key = (context << np.uint64(8)) | np.uint64(1 << k) | (byte[left] >> np.uint64(8 - k))
                 at = np.minimum(np.searchsorted(self.keys[d], key), len(self.keys[d]) - 1)
                 hit = self.keys[d][at] == key
-                one[left[hit]] = self.ones[d][at[hit]]
+                odds[left[hit]] = self.odds[d][at[hit]]
                 left = left[~hit]
-            out += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1), one, 1 - one))
+            out -= np.log1p(np.exp(np.where((byte >> np.uint64(7 - k)) & np.uint64(1), -odds, odds))) / math.log(10)
         return out
 
 

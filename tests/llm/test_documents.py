@@ -187,6 +187,11 @@ def test_scores_equal_the_definition(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_bytes_against_very_many_counts_have_a_finite_score():
+    tree = language_model.ContextTree({0: (np.array([97], np.uint64), np.array([1e9]))}, 0)
+    assert tree.log10(np.array([96], np.uint64))[0] == pytest.approx(math.log10(0.5 / (1e9 + 1)), abs=1e-4)
+
+
 def test_rare_contexts_fall_back_to_shorter_ones(spark):
     rng = random.Random(1)
     docs = spark.createDataFrame([(i, " ".join(rng.choice(["lorem", "ipsum", "dolor", f"x{rng.random()}"]) for _ in range(200))) for i in range(30)], "doc_id long, text string")
