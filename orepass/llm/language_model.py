@@ -9,10 +9,12 @@ have coded the training texts. The sum of the logarithms is the text's
 probability; per byte it is the code length.
 
 Counting is distributed: tasks count the byte sequences and words of their texts,
-and Spark adds the counts up. The model has at most `max_sequences` byte
-sequences: where there are more, contexts seen less often than a common bound are
-left out whole, and what follows them is judged by their shorter endings. Words outside the `frequent_words` most frequent are scored by a join
-with the counts, so the base is exact for any vocabulary.
+and Spark adds the counts up. The trees hold every context of the training texts,
+whatever their number. Contexts with the same last two bytes form a subtree, which a
+task weighs by itself; only the levels above, whose size is bounded by the number of
+byte pairs, are put together in one place. Each distinct sequence of the texts is scored once.
+Tasks get the scores of the most frequent sequences and words as a table; all others
+are scored by a join, so that no score depends on what is frequent.
 
 Defined results: a NULL text counts as empty and has the end symbol alone; with
 no training text every choice has probability 1/2. Words are told apart by a
@@ -22,7 +24,6 @@ no training text every choice has probability 1/2. Words are told apart by a
 from __future__ import annotations
 
 import math
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -37,6 +38,9 @@ _END = b"\n"
 _END_KEY = np.uint64(xxhash.xxh64_intdigest(_END, 0))
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BLOCK = 1 << 20  # bytes of text worked on at once
+_HELD_OUT = np.uint64(1 << 56)  # marks sequences of held-out texts; they have up to seven bytes
+_SHARED = 2  # context bytes that the sequences of a subtree have in common
+_SUBTREES = 512  # groups in which subtrees are worked on
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -82,7 +86,7 @@ def _sequences(lists: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.nda
 class _Counter:
     """Counts of integers, kept as sorted distinct values with bounded memory for the new ones."""
 
-    def __init__(self, limit: int = 1 << 22):
+    def __init__(self, limit: int = 1 << 21):
         self.keys, self.n, self.new, self.size, self.limit = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, limit
 
     def add(self, keys: np.ndarray) -> None:
@@ -93,21 +97,26 @@ class _Counter:
 
     def fold(self) -> None:
         if self.new:
-            k, n = np.unique(np.concatenate(self.new), return_counts=True)
-            both, at = np.unique(np.concatenate([self.keys, k]), return_inverse=True)
-            total = np.bincount(at, weights=np.concatenate([self.n, n]), minlength=len(both))
-            self.keys, self.n, self.new, self.size = both, total.astype(np.int64), [], 0
+            new, self.new, self.size = np.concatenate(self.new), [], 0
+            k, n = np.unique(new, return_counts=True)
+            at = np.searchsorted(self.keys, k)
+            old = np.searchsorted(self.keys, k, side="right") > at
+            self.n[at[old]] += n[old]
+            self.keys, self.n = np.insert(self.keys, at[~old], k[~old]), np.insert(self.n, at[~old], n[~old])
 
 
-def count_training(texts: DataFrame, depth: int) -> DataFrame:
-    """`kind, key, n` over the single column of `texts`: byte sequences (kind 1) and words (kind 0)."""
+def count(texts: DataFrame, depth: int) -> DataFrame:
+    """`kind, key, n` over `text, held_out` rows: byte sequences (kind 1) and the words of training texts (kind 0)."""
 
     def run(batches):
         grams, words = _Counter(), _Counter()
         for batch in batches:
-            for _, lists in _blocks(batch.column(0)):
-                grams.add(_sequences(lists, depth)[0])
-                words.add(np.concatenate([*map(_word_keys, lists), np.full(len(lists), _END_KEY)]))
+            for first, lists in _blocks(batch.column(0)):
+                held = batch.column(1).slice(first, len(lists)).to_numpy(zero_copy_only=False)
+                code, starts = _sequences(lists, depth)
+                grams.add(code | np.repeat(held * _HELD_OUT, np.diff(np.append(starts, len(code)))))
+                learnt = [w for w, h in zip(lists, held) if not h]
+                words.add(np.concatenate([*map(_word_keys, learnt), np.full(len(learnt), _END_KEY)]))
         for kind, c in ((1, grams), (0, words)):
             c.fold()
             for i in range(0, len(c.keys), 1 << 16):
@@ -115,12 +124,13 @@ def count_training(texts: DataFrame, depth: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(k), kind, np.int32)), pa.array(k), pa.array(c.n[i:i + (1 << 16)])], ["kind", "key", "n"])
 
-    return texts.mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    # A task has each key once, so that adding up before the exchange would only take memory.
+    return texts.mapInArrow(run, "kind int, key long, n long").repartition("kind", "key").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def _least_count(rows: DataFrame, most: int) -> int:
-    """The smallest power of two t such that the `size` of all rows with n >= t adds up to at most `most`."""
-    sizes = {r["p"]: r["size"] for r in rows.groupBy(F.floor(F.log2("n")).cast("int").alias("p")).agg(F.sum("size").alias("size")).collect()}
+    """The smallest power of two t such that at most `most` rows have n >= t."""
+    sizes = {r["p"]: r["count"] for r in rows.groupBy(F.floor(F.log2("n")).cast("int").alias("p")).count().collect()}
     left, power = most, max(sizes, default=0) + 1
     for p in sorted(sizes, reverse=True):
         if sizes[p] > left:
@@ -193,44 +203,62 @@ def _nodes(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return keys[order], np.concatenate(zeros)[order], np.concatenate(ones)[order]
 
 
+def _ending(key: np.ndarray, d: int) -> np.ndarray:
+    """Sequences or nodes with only the last `d` bytes of their contexts."""
+    return key & np.uint64((1 << (8 * d + 8)) - 1)
+
+
+def _levels(code: np.ndarray, n: np.ndarray, depth: int, first: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted sequences and their counts for each number of context bytes from `depth` down to `first`."""
+    levels = {}
+    for d in range(depth, first - 1, -1):
+        code, at = np.unique(_ending(code, d), return_inverse=True)
+        n = np.bincount(at, weights=n, minlength=len(code))
+        levels[d] = code, n
+    return levels
+
+
 class ContextTree:
-    """The weighted context trees: for each node, the mixed log-odds of a one if it is the deepest one known."""
+    """The weighted context trees: for each node, the mixed log-odds of a one if it is the deepest one known.
 
-    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], depth: int):
+    Trees can be worked out in parts. Subtrees begin at some depth; the tree `above` them ends there,
+    and takes the weighted probabilities `below` its last nodes from them.
+    """
+
+    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], depth: int, above: ContextTree | None = None,
+                 below: np.ndarray | None = None):
         """`grams[d]`: sorted sequences of d context bytes and one byte, with all their occurrences in training."""
-        self.depth = depth
-        tree = [_nodes(*grams[d]) if len(grams[d][0]) else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)) for d in range(depth + 1)]
+        self.depth, first = depth, min(grams)
+        tree = {d: _nodes(*g) if len(g[0]) else (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)) for d, g in grams.items()}
         # From the leaves up: weigh a node's own estimate against the product over its children.
-        weighted, share, parents = [None] * (depth + 1), [None] * (depth + 1), [None] * (depth + 1)
-        for d in range(depth, -1, -1):
+        share, parents = {}, {}
+        for d in range(depth, first - 1, -1):
             keys, zeros, ones = tree[d]
             own = _block_probability(zeros, ones)
             if d == depth:
-                weighted[d], share[d] = own, np.ones(len(keys))
+                self.weighted, share[d] = own if below is None else below, np.ones(len(keys))
                 continue
-            ck, cz, co = tree[d + 1]
-            at = parents[d + 1] = np.searchsorted(keys, ck & np.uint64((1 << (8 * d + 8)) - 1))
-            total = lambda w: np.bincount(at, weights=w, minlength=len(keys))
-            # Occurrences without a child node (of rare contexts) are one more child.
-            below = total(weighted[d + 1]) + _block_probability(np.maximum(0, zeros - total(cz)), np.maximum(0, ones - total(co)))
-            childless = total(np.ones(len(ck))) == 0
-            both = np.where(childless, own, np.logaddexp(own, below) - math.log(2))
-            weighted[d], share[d] = both, np.where(childless, 1.0, np.exp(own - both - math.log(2)))
+            at = parents[d + 1] = np.searchsorted(keys, _ending(tree[d + 1][0], d))
+            children = np.bincount(at, weights=self.weighted, minlength=len(keys))
+            self.weighted = np.logaddexp(own, children) - math.log(2)
+            share[d] = np.exp(own - self.weighted - math.log(2))
         # From the root down: what the shallower nodes say, and how much they leave to the deeper ones.
-        self.keys, self.odds = [], []
-        said, left = None, None
-        for d in range(depth + 1):
+        self.keys, self.odds = (dict(above.keys), dict(above.odds)) if above else ({}, {})
+        for d in range(first, depth + 1):
             keys, zeros, ones = tree[d]
             estimate = (ones + 0.5) / (zeros + ones + 1.0)
-            if d:
-                said, left = said[parents[d]], left[parents[d]]
+            if d > first:
+                said, left = self.said + self.left * share[d - 1] * before, self.left * (1 - share[d - 1])
+                self.said, self.left = said[parents[d]], left[parents[d]]
+            elif above:
+                at = np.searchsorted(above.keys[d], keys)
+                self.said, self.left = above.said[at], above.left[at]
             else:
-                said, left = np.zeros(len(keys)), np.ones(len(keys))
-            self.keys.append(keys)
-            one = np.clip(said + left * estimate, 1e-15, 1 - 1e-15)
+                self.said, self.left = np.zeros(len(keys)), np.ones(len(keys))
+            before, self.keys[d] = estimate, keys
+            one = np.clip(self.said + self.left * estimate, 1e-15, 1 - 1e-15)
             # Log-odds stay exact where a probability would round to 0 or 1.
-            self.odds.append((np.log(one) - np.log1p(-one)).astype(np.float32))
-            said, left = said + left * share[d] * estimate, left * (1 - share[d])
+            self.odds[d] = (np.log(one) - np.log1p(-one)).astype(np.float32)
 
     def log10(self, code: np.ndarray) -> np.ndarray:
         """log10 of the probability of each sequence's last byte after its context."""
@@ -250,65 +278,65 @@ class ContextTree:
         return out
 
 
-def fit(counts: DataFrame, depth: int, max_sequences: int) -> ContextTree:
-    """The context tree of `key, n` rows of byte sequences."""
-    levels, rest = {}, counts.select("key", "n")
-    for d in range(depth, -1, -1):
-        # A context has at most 256 sequences, one for each byte that follows it.
-        levels[d] = materialize(rest.groupBy(F.shiftrightunsigned("key", 8).alias("context")).agg(
-            F.sum("n").alias("n"), F.collect_list(F.struct("key", "n")).alias("followed")))
-        short = F.col("key").bitwiseAND(F.lit((1 << (8 * d)) - 1))
-        rest = levels[d].select(F.inline("followed")).groupBy(short.alias("key")).agg(F.sum("n").alias("n"))
-    # The endings of a context are at least as frequent, so what is kept is a tree.
-    sizes = [level.select("n", F.size("followed").alias("size")) for level in levels.values()]
-    least, grams = _least_count(reduce(DataFrame.unionByName, sizes), max_sequences), {}
-    for d, level in levels.items():
-        table = level.where((F.col("n") >= least) | F.lit(d == 0)).select(F.inline("followed")).toArrow()
-        key = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(key)
-        grams[d] = key[order], table["n"].to_numpy()[order].astype(np.float64)
-    return ContextTree(grams, depth)
+def score_sequences(counts: DataFrame, depth: int) -> DataFrame:
+    """`key, n, log` for each distinct byte sequence of `key, n` rows: its occurrences and log10 of its last byte's probability."""
+    top = min(_SHARED, depth)
+    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << (8 * top)) - 1))
+    subtrees = counts.select("key", "n", F.pmod(F.xxhash64(context), F.lit(_SUBTREES)).alias("part")).groupBy("part")
 
+    def read(table):
+        key, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        learnt = key < _HELD_OUT
+        return key & ~_HELD_OUT, n, _levels(key[learnt], n[learnt], depth, top)
 
-class Scorer:
-    """Scores texts in tasks: known byte sequences and frequent words by hash table."""
+    def weigh(table):
+        tree = ContextTree(read(table)[2], depth)
+        return pa.table({"key": tree.keys[top].view(np.int64), "weighted": tree.weighted})
+
+    def score(table):
+        key, n, grams = read(table)
+        code, at = np.unique(key, return_inverse=True)
+        return pa.table({"key": code.view(np.int64), "n": np.bincount(at, weights=n).astype(np.int64),
+                         "log": ContextTree(grams, depth, above=shared.value).log10(code)})
 
-    def __init__(self, tree: ContextTree, words: np.ndarray, logs: np.ndarray):
-        self.tree, self.words, self.logs, self.ready = tree, words, logs, False
+    below = subtrees.applyInArrow(weigh, "key long, weighted double").toArrow().sort_by("key")
+    short = (counts.where(F.col("key") < int(_HELD_OUT)).groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * top + 8)) - 1)).alias("key"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    grams = _levels(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), top, 0)
+    shared = counts.sparkSession.sparkContext.broadcast(ContextTree(grams, top, below=below["weighted"].to_numpy()))
+    return subtrees.applyInArrow(score, "key long, n long, log double")
 
-    def prepare(self) -> None:
-        known = self.tree.keys[-1]
-        last = known[(known & np.uint64(0x80)) != 0]  # nodes of the last choice: two bytes each
-        codes = np.concatenate([((last & ~np.uint64(255)) | ((last & np.uint64(127)) << np.uint64(1))) | np.uint64(b) for b in (0, 1)])
-        self.codes, self.code_logs = Lookup(codes), np.empty(len(codes), np.float32)
-        for i in range(0, len(codes), _BLOCK):
-            self.code_logs[i:i + _BLOCK] = self.tree.log10(codes[i:i + _BLOCK])
-        self.word_rows, self.ready = Lookup(self.words), True
+
+def _lists(keys: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """The chosen keys of each text."""
+    ends = np.cumsum(np.add.reduceat(chosen.astype(np.int64), starts))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(keys[chosen].view(np.int64)))
+
+
+class Scorer:
+    """Scores texts in tasks: frequent byte sequences and frequent words by hash table."""
+
+    def __init__(self, depth: int, codes: pa.Table, words: pa.Table):
+        """`codes` and `words` have `key, log` rows."""
+        self.depth, self.ready = depth, False
+        self.tables = [(t["key"].to_numpy().view(np.uint64), np.append(t["log"].to_numpy(), 0.0)) for t in (codes, words)]
 
     def __call__(self, lists: list[list[bytes]]) -> dict:
-        """Per text: score, tokens, frequent tokens, their base logs, and the keys of all other tokens."""
+        """Per text: score, tokens, frequent tokens, their base logs, and the keys of all other sequences and tokens."""
         if not self.ready:
-            self.prepare()
-        code, starts = _sequences(lists, self.tree.depth)
-        row = self.codes(code)
-        logs = self.code_logs[row].astype(np.float64) if len(self.code_logs) else np.zeros(len(code))
-        new = np.nonzero(row < 0)[0]
-        if len(new):
-            distinct, at = np.unique(code[new], return_inverse=True)
-            logs[new] = self.tree.log10(distinct)[at]
+            self.tables, self.ready = [(Lookup(keys), logs) for keys, logs in self.tables], True
+        (codes, code_logs), (words, word_logs) = self.tables
+        code, starts = _sequences(lists, self.depth)
+        row = codes(code)  # -1, for what is not frequent, is the last row: 0
         sizes = np.fromiter(map(len, lists), np.int64, len(lists)) + 1
         keys = np.concatenate([x for w in lists for x in (_word_keys(w), np.array([_END_KEY]))])
-        word = self.word_rows(keys)
+        word = words(keys)
         first = np.concatenate([[0], np.cumsum(sizes[:-1])]).astype(np.int64)
-        base = np.where(word >= 0, self.logs[word] if len(self.logs) else 0.0, 0.0)
-        rare = word < 0
-        ends = np.cumsum(np.add.reduceat(rare.astype(np.int64), first))
-        return {"score": np.add.reduceat(logs, starts), "tokens": sizes, "frequent": np.add.reduceat((~rare).astype(np.int64), first),
-                "base": np.add.reduceat(base, first),
-                "rare": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(keys[rare].view(np.int64)))}
+        return {"score": np.add.reduceat(code_logs[row], starts), "tokens": sizes, "frequent": np.add.reduceat((word >= 0).astype(np.int64), first),
+                "base": np.add.reduceat(word_logs[word], first), "rare_codes": _lists(code, row < 0, starts), "rare": _lists(keys, word < 0, first)}
 
 
-def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_sequences: int = 1 << 20,
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 6, frequent_sequences: int = 1 << 21,
                 frequent_words: int = 1 << 20) -> DataFrame:
     """`doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte` per row of `docs`.
 
@@ -317,14 +345,15 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_sequences
     if not 0 <= depth <= 6:
         raise ValueError("depth must be 0 to 6 bytes")
     d = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = materialize(count_training(d.where("not held_out").select("text"), depth))
-    grams, words = counts.where("kind = 1"), counts.where("kind = 0")
+    counts = materialize(count(d.select("text", "held_out"), depth))
+    words = counts.where("kind = 0")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     divisor = math.log10(total["n"] + total["v"] + 1)
-    table = words.where(F.col("n") >= _least_count(words.select("n", F.lit(1).alias("size")), frequent_words)).select("key", "n").toArrow()
-    scorer = Scorer(fit(grams, depth, max_sequences), table["key"].to_numpy().view(np.uint64),
-                    np.log10(table["n"].to_numpy() + 1.0) - divisor)
-    shared = d.sparkSession.sparkContext.broadcast(scorer)
+    words = words.select("key", "n", (F.log10(F.col("n") + 1) - F.lit(divisor)).alias("log"))
+    sequences = materialize(score_sequences(counts.where("kind = 1").select("key", "n"), depth))
+    frequent = [t.where(F.col("n") >= _least_count(t, most)).select("key", "log").toArrow()
+                for t, most in ((sequences, frequent_sequences), (words, frequent_words))]
+    shared = d.sparkSession.sparkContext.broadcast(Scorer(depth, *frequent))
 
     def run(batches):
         for b in batches:
@@ -334,19 +363,24 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5, max_sequences
                 size = np.fromiter((sum(map(len, w)) + max(len(w), 1) for w in lists), np.int64, len(lists))
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(2), pa.array(r["tokens"]), pa.array(r["frequent"]), pa.array(r["base"]),
-                     pa.array(r["score"]), pa.array(-r["score"] / math.log10(2) / size), r["rare"], pa.array(np.arange(first, first + len(lists)))],
-                    ["doc_id", "held_out", "n_tokens", "frequent", "base", "score", "bits_per_byte", "rare", "at"])
+                     pa.array(r["score"]), pa.array(size), r["rare_codes"], r["rare"]],
+                    ["doc_id", "held_out", "n_tokens", "frequent", "base", "frequent_score", "bytes", "rare_codes", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(d.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, frequent long, base double, "
-                                           "score double, bits_per_byte double, rare array<long>, at long")
+                                           "frequent_score double, bytes long, rare_codes array<long>, rare array<long>")
                          .withColumn("row", F.monotonically_increasing_id()))
-    known = words.select("key", F.log10(F.col("n") + 1).alias("log"))
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(known, "key").groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum("log").alias("rare_log")))
+
+    def looked_up(keys: str, table: DataFrame) -> DataFrame:
+        return scored.select("row", F.explode(keys).alias("key")).join(table.select("key", "log"), "key").groupBy("row")
+
+    rare = looked_up("rare", words).agg(F.count("*").alias("rare_known"), F.sum("log").alias("rare_log"))
+    codes = looked_up("rare_codes", sequences).agg(F.sum("log").alias("rare_score"))
     none = F.lit(0)
-    return scored.join(rare, "row", "left").select(
+    score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
+    return scored.join(rare, "row", "left").join(codes, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("frequent") + F.coalesce("rare_known", none)).alias("n_known"),
         F.lit(int(total["n"])).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_log", F.lit(0.0)) - F.size("rare") * F.lit(divisor)).alias("base_score"),
-        "score", "bits_per_byte")
+        (F.col("base") + F.coalesce("rare_log", F.lit(0.0))
+         - (F.size("rare") - F.coalesce("rare_known", none)) * F.lit(divisor)).alias("base_score"),
+        score.alias("score"), (-score / F.lit(math.log10(2)) / F.col("bytes")).alias("bits_per_byte"))

@@ -170,7 +170,7 @@ def plain_tree(data: list[bytes], depth: int):
 def test_scores_equal_the_definition(spark):
     texts = ["the cat  sat on The mat", "the cat ran", None, "", "a mat, a cat", "the dog sat on ü", "the cat sat"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
-    got = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") >= 5, depth=2, frequent_words=3).collect()}
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") >= 5, depth=2, frequent_sequences=20, frequent_words=3).collect()}
     norm = [b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
     log10 = plain_tree(norm[:5], 2)
     words = Counter(w for t in norm[:5] for w in [*t.split(), b"\n"])
@@ -192,11 +192,11 @@ def test_bytes_against_very_many_counts_have_a_finite_score():
     assert tree.log10(np.array([96], np.uint64))[0] == pytest.approx(math.log10(0.5 / (1e9 + 1)), abs=1e-4)
 
 
-def test_rare_contexts_fall_back_to_shorter_ones(spark):
+def test_scores_use_every_context_whatever_is_frequent(spark):
     rng = random.Random(1)
     docs = spark.createDataFrame([(i, " ".join(rng.choice(["lorem", "ipsum", "dolor", f"x{rng.random()}"]) for _ in range(200))) for i in range(30)], "doc_id long, text string")
     held = F.col("doc_id") % 3 == 0
-    mean = lambda **o: language_model.score_texts(docs, held, **o).where("held_out").agg(F.avg("bits_per_byte")).first()[0]
-    whole, cut, none, flat = mean(depth=4), mean(depth=4, max_sequences=300), mean(depth=4, max_sequences=0), mean(depth=0)
-    assert whole <= cut + 0.05 < flat
-    assert none == pytest.approx(flat)
+    scores = lambda **o: dict(language_model.score_texts(docs, held, **o).select("doc_id", "score").collect())
+    whole = scores(depth=4)
+    assert scores(depth=4, frequent_sequences=300) == pytest.approx(whole) == scores(depth=4, frequent_sequences=0)
+    assert sum(whole[i] for i in range(0, 30, 3)) > sum(v for i, v in scores(depth=0).items() if i % 3 == 0)
