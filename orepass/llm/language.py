@@ -141,5 +141,14 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of `docs` that are in a language, that is all but those judged `und`."""
+    """The rows of `docs` that are in a language, that is all but those judged `und`.
+
+    A model that knows no language drops only texts that are NULL or have no letter.
+    """
+    if not model.languages:
+        @F.pandas_udf("boolean")
+        def has_letter(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda t: any(map(str.isalpha, t or ""))).astype(bool)
+
+        return docs.where(has_letter("text"))
     return docs.where(_identifier(docs, model)["lang_pred"] != "und")

@@ -118,5 +118,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of `docs` with a score under 0.5."""
+    """The rows of `docs` with a score under 0.5; all of them if the model has learnt nothing."""
+    if not len(model.at) and not model.bias:
+        return docs
     return docs.where(_scorer(docs, model) < 0.5)

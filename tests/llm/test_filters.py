@@ -67,6 +67,7 @@ def test_toxicity_on_held_out_rows(spark):
     assert scored.where("doc_id = 902 and predicted = 1").count() == 1
     assert {r["doc_id"] for r in toxicity.drop_toxic(docs, model).where("toxic is null or doc_id = 900").collect()} == {900, 901}
     assert toxicity.score(docs.limit(3), toxicity.fit(docs.limit(0))).where("score = 0.5").count() == 3
+    assert toxicity.drop_toxic(docs, toxicity.fit(docs.withColumn("toxic", F.lit(None).cast("int")))).count() == len(rows)
 
 
 def test_languages_of_held_out_rows(spark):
@@ -80,6 +81,7 @@ def test_languages_of_held_out_rows(spark):
     assert got[4][0] in model.languages and got[5][0] == got[6][0] == "de"
     assert {r[0] for r in language.drop_undetermined(odd, model).collect()} == {4, 5, 6}
     assert language.identify(odd, language.fit(docs.limit(0))).where("lang_pred != 'und'").count() == 0
+    assert {r[0] for r in language.drop_undetermined(odd, language.fit(docs.limit(0))).collect()} == {4, 5, 6}
 
 
 @pytest.mark.parametrize("job, name, key", [
