@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orepass.llm.graph import connected_components, materialize
+from orepass.session import new_work_dir
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE = np.arange(8, dtype=np.int64) * 256
@@ -133,7 +134,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """`docs` with one document, the one with the smallest id, of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """`docs` with one row, the one with the smallest id, of each near-duplicate group.
+
+    Rows are told apart by a key of their own, since ids may be NULL or repeated.
+    """
+    folder = new_work_dir(docs.sparkSession, "near-duplicates")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, distance)
+    found = materialize(groups.select(F.col("doc_id").alias("row"), "component_id")
+                        .join(rows.select("row", "doc.doc_id"), "row"))
+    kept = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    dropped = found.select("row").join(kept.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from orepass.llm import embeddings, simhash
 from orepass.llm.graph import connected_components
@@ -97,3 +98,12 @@ def test_embedding_links_equal_all_pairs(spark, block):
     assert got == {i: (count[i], c, i == c) for i, c in want.items()}
     assert len(links) > 300
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    one, two, three = ("alpha beta gamma delta", "one two three four five", "red green blue black")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (3, three), (1, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x"))
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(one, 1), (two, None), (three, 1)]
