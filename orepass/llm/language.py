@@ -6,7 +6,7 @@ of four characters if one of them is known, else those of three, two or one. The
 language with the largest sum over the whole text wins.
 
 The tables are fitted on at most about `sample_rows` labelled texts, drawn by a
-hash of their ids, and keep the most frequent `max_entries` words and n-grams.
+hash of their ids, and keep all words and n-grams of these.
 
 Defined results: the language is `und` (with score 0) if the text is NULL or has
 no letter; a text without anything known, or with a tie, gets the language with more
@@ -86,7 +86,7 @@ class Model:
         return self.languages[best], float(1 / p.sum())
 
 
-def fit(examples: DataFrame, sample_rows: int = 10_000, max_entries: int = 300_000) -> Model:
+def fit(examples: DataFrame, sample_rows: int = 10_000) -> Model:
     """A model of the `doc_id, text, lang` rows that have a text and a language."""
     rows = examples.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     share = min(1.0, sample_rows / max(1, rows.count()))
@@ -110,8 +110,8 @@ def fit(examples: DataFrame, sample_rows: int = 10_000, max_entries: int = 300_0
 
     counts = (rows.where(drawn).select("text", "lang").mapInArrow(count, "lang string, entry string, n long")
               .groupBy("entry", "lang").agg(F.sum("n").alias("n")))
-    entries = (counts.groupBy("entry").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-               .orderBy(F.col("entry") != "", F.desc("all"), "entry").limit(max_entries + 1).select("entry", "by").toArrow())
+    entries = (counts.groupBy("entry").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+               .orderBy("entry").select("entry", "by").toArrow())
     if not len(entries):
         return Model([], np.zeros(0), [], np.zeros((0, 0)))
     texts = dict(entries["by"][0].as_py())

@@ -84,6 +84,12 @@ def test_languages_of_held_out_rows(spark):
     assert {r[0] for r in language.drop_undetermined(odd, language.fit(docs.limit(0))).collect()} == {4, 5, 6}
 
 
+def test_rare_words_of_the_sample_are_known(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.translate((F.col("id") * 1000 + i).cast("string"), "0123456789", "abcdefghij"))
+    docs = spark.range(310).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"), F.lit("en").alias("lang"))
+    assert sum(not e[0].isdigit() for e in language.fit(docs).rows) == 310_000
+
+
 @pytest.mark.parametrize("job, name, key", [
     (queries.near_duplicate_documents, "documents", "doc_id"), (queries.archived_pages, "pages", "page_id"),
     (queries.language_model_scores, "documents", "doc_id"), (queries.toxicity_scores, "documents", "doc_id"),
