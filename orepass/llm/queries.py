@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orepass.llm import (chat_events, decontamination, embeddings, language, language_model, packing, simhash,
-                         toxicity, url_rules, web_archive)
+from orepass.llm import (chat_events, collocations, decontamination, embeddings, language, language_model, manifest,
+                         packing, simhash, token_files, toxicity, url_rules, web_archive)
 from orepass.session import new_work_dir
 
 
@@ -91,3 +91,26 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find(table(spark, root, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's tokens as read back from the token files written from all documents."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write(table(spark, root, "documents"), tokenizer, new_work_dir(spark, "tokens"), end_id=2)
+    return token_files.read(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of all documents, and whether its `received_text` still belongs there."""
+    rest = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    proven = manifest.prove(docs, "source", "doc_id", manifest.leaf(*rest, F.col("text")),
+                            F.col("doc_id"), manifest.leaf(*rest, F.col("received_text")).alias("received"))
+    folded = proven.withColumn("folded_root", manifest.fold(F.col("received"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("proof"))).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
