@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -36,7 +38,7 @@ _BREAK = b"."
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + _BREAKS, string.ascii_lowercase.encode() + _BREAK * len(_BREAKS))
 _COUNTED_WORDS = 1 << 19  # distinct words that a task counts before it passes them on
-_COUNTED_PLACES = 1 << 21  # words whose windows a task counts at once
+_COUNTED_PLACES = 1 << 20  # words whose windows a task counts at once
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -67,38 +69,45 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Codes of frequent words by language; 0 stands for words known to be rare and for the ends of pieces."""
+    """Codes of frequent words by language; 0 stands for words known to be rare and for the ends of pieces.
+
+    Words in the table have small codes. If it has no room for some frequent words, all
+    words outside it have their hash, below zero, for a code.
+    """
 
     def __init__(self, table: pa.Table, complete: bool):
         """`table` has `lang, word, code` rows; `complete` says that all other words are rare."""
-        self.table, self.complete, self.codes = table, complete, None
-
-    def _missing(self, lang: str, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(lang.encode() + b"\n" + word, 42)
-        return code - (1 << 64) if code >> 63 else code
+        self.complete, self.codes = complete, {}
+        self.words = {lang: (b"\n".join(w.encode() for w in rows["word"].to_pylist()), rows["code"].to_numpy().astype(np.int32))
+                      for lang in table["lang"].unique().to_pylist() for rows in [table.filter(pc.equal(table["lang"], lang))]}
 
     def __call__(self, words: list[bytes], lang: str) -> np.ndarray:
-        if self.codes is None:
-            self.codes = {}
-            for name, word, code in zip(*(self.table[c].to_pylist() for c in ("lang", "word", "code"))):
-                self.codes.setdefault(name, {_BREAK: 0})[word.encode()] = code
-        known = self.codes.get(lang, {_BREAK: 0})
+        if lang not in self.codes:
+            text, codes = self.words.get(lang, (b"", np.zeros(0, np.int32)))
+            self.codes[lang] = dict(zip(text.split(b"\n"), codes.tolist())) | {_BREAK: 0}
+        known = self.codes[lang]
         if self.complete:
-            return np.fromiter((known.get(w, 0) for w in words), np.int64, len(words))
-        return np.fromiter((known[w] if w in known else self._missing(lang, w) for w in words), np.int64, len(words))
+            return np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words))
+        return np.fromiter((known[w] if w in known else _hashed(lang, w) for w in words), np.int64, len(words))
+
+
+def _hashed(lang: str, word: bytes) -> int:
+    return (xxhash.xxh64_intdigest(lang.encode() + b"\n" + word, 42) | 1 << 63) - (1 << 64)
 
 
 def _count_windows(codes: np.ndarray, longest: int) -> list[np.ndarray]:
-    """Columns of the distinct windows of `longest` words, and how often each occurs."""
+    """Columns of the distinct windows of `longest` words, in order, and how often each occurs."""
     codes = np.append(codes, np.zeros(longest - 1, np.int64))
     first = np.nonzero(codes[:len(codes) - longest + 1])[0]
-    columns, alive = [codes[first]], np.ones(len(first), bool)
+    columns, goes_on = [codes[first]], np.ones(len(first), bool)
     for i in range(1, longest):
-        alive &= codes[first + i] != 0
-        columns.append(np.where(alive, codes[first + i], 0))
-    # One number for each window, from the places of its words among the distinct ones.
-    distinct, place = np.unique(codes, return_inverse=True)
-    zero, n = np.searchsorted(distinct, 0), len(distinct)
+        goes_on &= codes[first + i] != 0
+        columns.append(np.where(goes_on, codes[first + i], 0))
+    # One number for each window: its words' places among the distinct ones as digits.
+    place, zero, n = codes, 0, int(codes.max()) + 1
+    if codes.min() < 0 or n > 1 << 21:
+        distinct, place = np.unique(codes, return_inverse=True)
+        zero, n = np.searchsorted(distinct, 0), len(distinct)
     key, size = place[first].astype(np.int64), n
     for i in range(1, longest):
         if size > (1 << 62) // n:
@@ -148,10 +157,15 @@ def find(docs: DataFrame, longest: int = 3, least: int = 10, absorbed_percent: i
     those that occur within one longer phrase `absorbed_percent` of the time. `n` counts the words of the language.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = materialize(count_words(texts).withColumn("code", F.xxhash64(F.concat("lang", F.lit("\n"), "word"))))
-    frequent = words.where(F.col("n") >= least)
-    known = frequent.orderBy(F.desc("n"), "code").limit(dictionary_words).select("lang", "word", "code").toArrow()
+    words = materialize(count_words(texts))
+    frequent = words.where(F.col("n") >= least).select("lang", "word", "n")
+    known = frequent.orderBy(F.desc("n"), "lang", "word").limit(dictionary_words).select("lang", "word").toArrow()
+    known = known.append_column("code", pa.array(np.arange(1, len(known) + 1)))
     vocabulary = Vocabulary(known, len(known) < dictionary_words)
+    names = docs.sparkSession.createDataFrame(known) if len(known) else frequent.selectExpr("lang", "word", "0L as code")
+    if not vocabulary.complete:
+        hashed = F.xxhash64(F.concat("lang", F.lit("\n"), "word")).bitwiseOR(F.lit(-1 << 63))
+        names = materialize(names.unionByName(frequent.select("lang", "word", hashed.alias("code"))))
     phrases = materialize(count_phrases(texts, vocabulary, longest, least))
 
     # Scores: every cut of a phrase, then the lowest.
@@ -169,7 +183,7 @@ def find(docs: DataFrame, longest: int = 3, least: int = 10, absorbed_percent: i
     around = phrases.where(size > 2).select(F.explode(within).alias("phrase"), "f").groupBy("phrase").agg(F.max("f").alias("longer"))
     kept = scored.join(around, "phrase", "left").where(F.coalesce(100 * F.col("longer") < absorbed_percent * F.col("a"), F.lit(True)))
 
-    named = (kept.select("phrase", "a", "cut", F.posexplode("phrase").alias("i", "code")).join(frequent.select("code", "lang", "word"), "code")
+    named = (kept.select("phrase", "a", "cut", F.posexplode("phrase").alias("i", "code")).join(names, "code")
              .groupBy("phrase").agg(F.first("lang").alias("lang"), F.first("a").cast("long").alias("a"), F.first("cut").alias("cut"),
                                     F.array_join(F.array_sort(F.collect_list(F.struct("i", "word")))["word"], " ").alias("text")))
     best = (named.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "text")))

@@ -33,6 +33,12 @@ _REMEMBERED = 1_000_000
 _TASKS_MERGED = 64
 
 
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies: those that do not print are shown from 256 on."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+
+
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space, with the ids of words remembered.
 
@@ -44,9 +50,7 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.known = self.tokenizer.model, {"": b""}
-        # Byte-level vocabularies show bytes that do not print as characters from 256 on.
-        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        self.shown = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        self.shown = byte_characters()
 
     def _part(self, part: str) -> bytes:
         if part not in self.known:

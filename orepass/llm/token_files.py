@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import uuid
 
 import numpy as np
@@ -35,6 +36,7 @@ from tokenizers import Tokenizer
 
 from orepass.llm.files import create, locate, open_file
 from orepass.llm.graph import materialize
+from orepass.llm.packing import byte_characters
 
 _MAGIC = b"DACTOKEN"
 _RANK = 4096  # ids between two entries of a directory
@@ -45,20 +47,22 @@ _RANGE_TOKENS = 1 << 20  # tokens of consecutive documents that are read at once
 _PART = re.compile(r"\s*\S+|\s+$")
 # Control characters that are white space here, but not to the tokenizer.
 _ODD = re.compile("[\x1c-\x1f]")
-# Parts whose letters and marks have tokens of their own.
-_PLAIN = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Parts whose line end, letters and marks (other than the apostrophe) have tokens of their own.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _REMEMBERED = 1_000_000
 
 
-class PartTokenizer:
-    """Token ids of whole texts by a byte-level tokenizer, with those of frequent parts remembered.
+class PartTokenizer(dict):
+    """Token ids of whole texts by a byte-level tokenizer; as a mapping, those of the parts seen so far.
 
     Ids are little-endian 32-bit integers in a byte string.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.characters = self.tokenizer.model, byte_characters()
         shape = json.loads(self.tokenizer.to_str())
         step = shape["pre_tokenizer"] or {}
         # What the parts rest on; texts are encoded whole by any other tokenizer.
@@ -66,29 +70,29 @@ class PartTokenizer:
                          and not step["add_prefix_space"] and shape["post_processor"] is None
                          and all(re.fullmatch(r"\S+", t["content"]) and not (t["lstrip"] or t["rstrip"] or t["single_word"])
                                  for t in shape["added_tokens"]))
-        self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _piece(self, piece: str) -> bytes:
+        """The ids of what the tokenizer takes as one piece, past its slower way for whole texts."""
+        if not piece:
+            return b""
+        shown = piece.replace(" ", "Ġ") if piece.isascii() and piece != "\n" else piece.encode().decode("latin-1").translate(self.characters)
+        ids = [t.id for t in self.model.tokenize(shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, parts: set[str]) -> None:
-        plain = [(p, m.groups()) for p in parts if (m := _PLAIN.fullmatch(p))]
-        whole = list((parts.difference(p for p, _ in plain) | {x for _, g in plain for x in g}).difference(self.known))
-        self.known.update(zip(whole, self._encode(whole)))
-        for p, groups in plain:
-            self.known[p] = b"".join(map(self.known.__getitem__, groups))
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        m = _PLAIN.fullmatch(part)
+        found = self[part] = b"".join(map(self._piece, m.groups())) if m else self._whole(part)
+        return found
 
     def __call__(self, text: str) -> bytes:
         if not self.by_parts or _ODD.search(text):
-            return self._encode([text])[0]
-        parts = _PART.findall(text)
-        new = set(parts).difference(self.known)
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known = {"": b""}
-            new = set(parts)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, parts))
+            return self._whole(text)
+        if len(self) > _REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PART.findall(text)))
 
 
 _tokenizers: dict[str, PartTokenizer] = {}
