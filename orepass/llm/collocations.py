@@ -38,7 +38,7 @@ _BREAK = b"."
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + _BREAKS, string.ascii_lowercase.encode() + _BREAK * len(_BREAKS))
 _COUNTED_WORDS = 1 << 19  # distinct words that a task counts before it passes them on
-_COUNTED_PLACES = 1 << 20  # words whose windows a task counts at once
+_COUNTED_PLACES = 1 << 19  # words whose windows a task counts at once
 
 
 def _words(text: str | None) -> list[bytes]:

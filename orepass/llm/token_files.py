@@ -23,8 +23,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -72,19 +72,24 @@ class PartTokenizer(dict):
                                  for t in shape["added_tokens"]))
 
     def _piece(self, piece: str) -> bytes:
-        """The ids of what the tokenizer takes as one piece, past its slower way for whole texts."""
-        if not piece:
-            return b""
-        shown = piece.replace(" ", "Ġ") if piece.isascii() and piece != "\n" else piece.encode().decode("latin-1").translate(self.characters)
-        ids = [t.id for t in self.model.tokenize(shown)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        """The ids of letters, with or without a space before them, past the tokenizer's slower way for whole texts."""
+        shown = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, part: str) -> bytes:
-        m = _PLAIN.fullmatch(part)
-        found = self[part] = b"".join(map(self._piece, m.groups())) if m else self._whole(part)
+        if m := _PLAIN.fullmatch(part):
+            before, letters, marks = m.groups()
+            found = self._piece(letters)
+            if before:
+                found = self[before] + found
+            if marks:
+                found += self[marks]
+        else:
+            found = self._whole(part)
+        self[part] = found
         return found
 
     def __call__(self, text: str) -> bytes:
