@@ -171,3 +171,22 @@ def unit_tree_paths(units: DataFrame, checkpoint_every: int = 2) -> DataFrame:
         F.when(closed, F.col("seg")).alias("path"),
         (F.col("status") == "cycle").alias("in_cycle"),
     )
+
+
+def unit_lines(units: DataFrame) -> DataFrame:
+    """`unit_id, line`: the unit and every unit that its parent links lead to, each once, also in a cycle.
+
+    Every round joins the units that were reached so far by those that the last of them reaches, so that
+    lines double in length. A line ends at a root, at a missing parent, or where it meets itself.
+    """
+    known = units.select(F.col("unit_id").alias("parent_id"))
+    up = units.join(known, "parent_id", "left_semi").select("unit_id", F.col("parent_id").alias("next"))
+    state = units.select("unit_id").join(up, "unit_id", "left").select("unit_id", F.array("unit_id").alias("line"), "next")
+    state = state.checkpoint(eager=True)
+    goes_on = F.col("next").isNotNull() & ~F.array_contains("line", F.col("next"))
+    while not state.where(goes_on).isEmpty():
+        further = state.select(F.col("unit_id").alias("next"), F.col("line").alias("_line"), F.col("next").alias("_next"))
+        state = state.where(goes_on).join(further, "next").select(
+            "unit_id", F.array_distinct(F.concat("line", "_line")).alias("line"), F.col("_next").alias("next")).unionByName(
+            state.where(~F.coalesce(goes_on, F.lit(False)))).checkpoint(eager=True)
+    return state.select("unit_id", "line")

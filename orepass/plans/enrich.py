@@ -52,6 +52,7 @@ class Prepared:
     shifts: DataFrame  # shift_id -> name
     trucks: DataFrame  # name_key, feed_number -> equip_id
     pits: DataFrame  # unit_id -> type, pit, operation
+    crushers: DataFrame  # unit_id of a hopper -> crusher_unit_id
     zone_ids: DataFrame  # operation_id, pit_id, shot value -> zone_id
     ore_attr: Column  # target label id of 'Ore' (scalar subquery)
     waste_attr: Column  # target label id of 'Waste' (scalar subquery)
@@ -69,6 +70,7 @@ DIMENSION_TABLES = {
     # Narrower forms of the above, for single steps that need no labels.
     "trucks": ("equipment",),
     "pits": ("site_units",),
+    "crushers": ("site_units",),
     "zone_ids": ("range_items", "shot_measures", "measure_zones"),
 }
 JOB_DIMENSIONS = ("locations", "spot_originals", "spot_verdicts", "equipment", "units", "zones", "shifts")
@@ -114,6 +116,7 @@ def prepare(tables: Tables, aliases: DataFrame | None, cfg: EnrichConfig,
         "trucks": lambda: equipment.named_equipment(tables.equipment, cfg),
         "pits": lambda: tables.site_units.select("unit_id", "type_id").join(
             units.unit_ancestors(tables.site_units, cfg), "unit_id"),
+        "crushers": lambda: units.hopper_crushers(tables.site_units, cfg).select("unit_id", "crusher_unit_id"),
         "zone_ids": lambda: zones.zone_id_points(zone_ranges(), cfg),
     }
     dims = sized_broadcasts({n: build[n]() for n in only}, cfg.broadcast_bytes, materialize=True)
@@ -255,6 +258,11 @@ def with_source_pit(m: DataFrame, prep: Prepared) -> DataFrame:
     return lookup(m, src, {"unit_id": F.when(F.col(REQ), F.col("source_unit_id"))}, None)
 
 
+def with_crusher(m: DataFrame, prep: Prepared) -> DataFrame:
+    """Attach the crusher of a hopper destination."""
+    return lookup(m, prep.crushers, {"unit_id": F.col("dest_unit_id")}, None)
+
+
 def with_zone(m: DataFrame, points: DataFrame, cfg: EnrichConfig) -> DataFrame:
     """Dig zone (and its output label, if `points` has it) from the source's operation and pit and the shot."""
     v = zones.shot_lookup_value(F.col("shot"), cfg)

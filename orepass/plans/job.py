@@ -82,6 +82,7 @@ STEPS = {
     "key": (lambda m, p, c: enrich.with_scenario_key_shot(m, c), ()),
     "zone": (lambda m, p, c: enrich.with_zone(m, p.zones, c), ("zones",)),
     "truck": (lambda m, p, c: enrich.with_truck(m, p.trucks), ("trucks",)),
+    "destination_unit": (lambda m, p, c: enrich.with_crusher(m, p), ("crushers",)),
     "source_pit": (lambda m, p, c: enrich.with_source_pit(m, p), ("pits",)),
     "zone_id": (lambda m, p, c: enrich.with_zone(m, p.zone_ids, c), ("zone_ids",)),
 }

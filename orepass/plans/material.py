@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orepass.config import EnrichConfig
+from orepass.operators.lookup import lookup, sized_broadcast
 from orepass.plans.reports import required
 
 
@@ -50,3 +51,24 @@ def crusher_feed_by_origin(movements: DataFrame, traces: DataFrame, payloads: Da
         "shift_date", "crusher_unit_id", F.when(piled, F.col("o_pit")).otherwise(F.col("pit_id")).alias("pit_id"),
         F.when(piled, F.col("o_category")).otherwise(F.col("source_category_id")).alias("source_category_id"),
     ).agg(*_loads_and_tonnes())
+
+
+def tonnes_by_subtree(movements: DataFrame, payloads: DataFrame, lines: DataFrame, cfg: EnrichConfig) -> DataFrame:
+    """Per unit, shift date and direction: the loads that left the unit with all below it, came in, or moved within.
+
+    `movements` has one row per movement_id with its units and shift date; `lines` gives each unit with all units
+    above it. Loads are summed up by source and destination first, and only these sums are passed up the tree.
+    """
+    loads = movements.select("movement_id", "source_unit_id", "dest_unit_id", "shift_date").where(
+        "source_unit_id is not null or dest_unit_id is not null").join(load_weights(payloads), "movement_id", "left")
+    flows = loads.groupBy("source_unit_id", "dest_unit_id", "shift_date").agg(*_loads_and_tonnes())
+    lines = sized_broadcast(lines, cfg.broadcast_bytes)
+    none = F.array().cast("array<bigint>")
+    for side in ("source", "dest"):
+        flows = lookup(flows, lines.select("unit_id", F.col("line").alias(f"_{side}")), {"unit_id": F.col(f"{side}_unit_id")}, None)
+        flows = flows.withColumn(f"_{side}", F.coalesce(f"_{side}", none))
+    part = lambda name, ids: F.transform(ids, lambda i: F.struct(i.alias("unit_id"), F.lit(name).alias("direction")))
+    areas = F.concat(part("out", F.array_except("_source", "_dest")), part("in", F.array_except("_dest", "_source")),
+                     part("within", F.array_intersect("_source", "_dest")))
+    return flows.select("shift_date", "loads", "weighed_loads", "tonnes", F.inline(areas)).groupBy("unit_id", "shift_date", "direction").agg(
+        F.sum("loads").alias("loads"), F.sum("weighed_loads").alias("weighed_loads"), F.sum("tonnes").cast("decimal(28,4)").alias("tonnes"))

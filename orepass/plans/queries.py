@@ -13,7 +13,7 @@ from orepass.config import DEFAULT_CONFIG as CFG
 from orepass.operators import equipment, locations, spotting, staging, stockpiles, units, zones
 from orepass.operators.classify import CLASS_NAMES
 from orepass.operators.lookup import sized_broadcast
-from orepass.plans import checks, enrich, job, material, reports
+from orepass.plans import checks, enrich, fixes, job, material, reports, traffic
 from orepass.session import checkpoint_root, new_work_dir
 from orepass.sources import tables as src
 from orepass.sources.schemas import HAUL_MOVEMENTS, HAUL_PAYLOADS
@@ -455,6 +455,32 @@ def crusher_feed_by_origin(spark, root):
     return material.crusher_feed_by_origin(moves, _traced(moves, spark, root), _payloads(spark, root), CFG)
 
 
+def fixes_by_release(spark, root):
+    """Every master-data fix, ranked by how many held movements it releases after those before it."""
+    feed, prep = job.load_for(spark, root, enrich.JOB_DIMENSIONS, True, CFG, feed=stage_movements(spark, root))
+    enriched = enrich.enriched_columns(enrich.row_frame(enrich.feed_columns(feed), prep, CFG))
+    return fixes.rank_fixes(fixes.missing_fixes(enriched, src.read_table(spark, root, "equipment")))
+
+
+def peak_trucks_under_way(spark, root):
+    """Per crusher and hour: the most trucks on their way to it at once, and their minutes under way."""
+    moves = job.step_frame(spark, root, "destination", "destination_unit", learn_aliases=True, feed=_all_staged(spark, root))
+    return traffic.peak_trucks_under_way(moves, _payloads(spark, root))
+
+
+def tonnes_by_subtree(spark, root):
+    """Per unit with all below it, shift date and direction: loads and tonnes that left, came in or moved within."""
+    moves = job.step_frame(spark, root, "times", "source", "destination", learn_aliases=True, feed=_all_staged(spark, root))
+    return material.tonnes_by_subtree(moves, _payloads(spark, root), units.unit_lines(src.read_table(spark, root, "site_units")), CFG)
+
+
+def weighed_truck_loads(spark, root):
+    """Each load of a known truck with its last weight."""
+    moves = job.step_frame(spark, root, "truck", feed=_all_staged(spark, root))
+    return moves.where("haul_equip_id is not null and record_ts is not null").select("movement_id", "haul_equip_id", "record_ts").join(
+        material.load_weights(_payloads(spark, root)), "movement_id")
+
+
 def _all_staged(spark, root):
     """The staged movements, all of them to be resolved anew."""
     return stage_movements(spark, root).withColumn("required", F.lit(1))

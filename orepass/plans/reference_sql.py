@@ -616,6 +616,45 @@ FROM (SELECT e.*, (SELECT p.payload_t FROM haul_payloads p
 GROUP BY zone_id, shift_date
 """)
 
+PEAK_TRUCKS_UNDER_WAY_SQL = _with(ALL_STAGED_CTES + f""",
+trips AS (
+    SELECT crusher_unit_id AS c, {_fold('haul_name')} AS truck, min(weighed_at) AS a, record_ts AS b
+    FROM enriched_all JOIN haul_payloads USING (movement_id)
+    WHERE crusher_unit_id IS NOT NULL AND record_ts IS NOT NULL AND haul_name IS NOT NULL
+    GROUP BY movement_id, crusher_unit_id, haul_name, record_ts HAVING min(weighed_at) < record_ts
+), hours AS (
+    SELECT DISTINCT c, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour FROM trips
+), moments AS (
+    SELECT DISTINCT h.c, hour, unnest([greatest(a, hour), least(b, hour + INTERVAL 1 HOUR)]) AS t
+    FROM hours h JOIN trips t ON t.c = h.c AND a < hour + INTERVAL 1 HOUR AND b > hour
+), counts AS (
+    SELECT m.c, hour, t, count(DISTINCT truck) AS n
+    FROM moments m LEFT JOIN trips x ON x.c = m.c AND a <= t AND b > t GROUP BY ALL
+), lengths AS (
+    SELECT *, coalesce(epoch_us(lead(t) OVER (PARTITION BY c, hour ORDER BY t)) - epoch_us(t), 0) AS us FROM counts
+)""", """
+SELECT c AS crusher_unit_id, hour, max(n) AS peak_trucks, arg_max(t, (n, -epoch_us(t))) AS peak_at, sum(n * us) / 60000000 AS truck_minutes
+FROM lengths WHERE t < hour + INTERVAL 1 HOUR GROUP BY c, hour""")
+
+TONNES_BY_SUBTREE_SQL = _with(ALL_STAGED_CTES + """,
+weights AS (
+    SELECT movement_id, arg_max(payload_t, (weighed_at, weighing_id)) AS payload_t FROM haul_payloads WHERE payload_t IS NOT NULL GROUP BY movement_id
+), areas AS (
+    SELECT * FROM (WITH RECURSIVE up(unit_id, area) AS (
+        SELECT unit_id, unit_id FROM site_units
+        UNION SELECT up.unit_id, u.parent_id FROM up JOIN site_units u ON u.unit_id = up.area
+              JOIN site_units p ON p.unit_id = u.parent_id
+    ) SELECT unit_id, area FROM up)
+), touched AS (
+    SELECT movement_id, shift_date, area, bool_or(side = 'out') AS gone, bool_or(side = 'in') AS come
+    FROM (SELECT movement_id, shift_date, source_unit_id AS unit_id, 'out' AS side FROM enriched_all
+          UNION ALL SELECT movement_id, shift_date, dest_unit_id, 'in' FROM enriched_all) JOIN areas USING (unit_id)
+    GROUP BY ALL
+)""", """
+SELECT area AS unit_id, shift_date, CASE WHEN gone AND come THEN 'within' WHEN gone THEN 'out' ELSE 'in' END AS direction,
+       count(*) AS loads, count(payload_t) AS weighed_loads, sum(payload_t)::DECIMAL(28, 4) AS tonnes
+FROM touched LEFT JOIN weights USING (movement_id) GROUP BY ALL""")
+
 DESTINATION_HOURLY_LOAD_SQL = _with(ENRICHED_CTES, """
 SELECT dest_unit_id, hour(record_ts) AS hour, count(*) AS movements,
        count(*) / (SELECT count(*) FROM enriched_all x WHERE x.required = 1 AND x.record_ts IS NOT NULL
@@ -769,6 +808,8 @@ def all_queries() -> dict[str, str]:
         "truck_idle_gaps": TRUCK_IDLE_GAPS_SQL,
         "dump_composition": DUMP_COMPOSITION_SQL,
         "zone_tonnage_by_shift": ZONE_TONNAGE_BY_SHIFT_SQL,
+        "peak_trucks_under_way": PEAK_TRUCKS_UNDER_WAY_SQL,
+        "tonnes_by_subtree": TONNES_BY_SUBTREE_SQL,
         "destination_hourly_load": DESTINATION_HOURLY_LOAD_SQL,
         "dig_zone_coverage": DIG_ZONE_COVERAGE_SQL,
         "dump_conflicts": DUMP_CONFLICTS_SQL,

@@ -27,7 +27,7 @@ def test_query_matches_reference_sql(spark, name):
 
 @pytest.mark.parametrize("name", [
     "dump_composition", "dump_conflicts", "equipment_feed_id_check", "overlapping_dig_ranges", "stale_prior_values",
-    "stockpile_balance", "truck_idle_gaps", "zone_tonnage_by_shift"])
+    "peak_trucks_under_way", "stockpile_balance", "tonnes_by_subtree", "truck_idle_gaps", "zone_tonnage_by_shift"])
 def test_query_matches_reference_sql_on_odd_rows(spark, name):
     root = f"{data_root()}/odd"
     if not os.path.isdir(root):
