@@ -9,9 +9,10 @@ Plan shape
    (`Prepared`). Each is broadcast only after a check of its size.
 3. The one cross-row rule (ore/waste is shared by all movements of a dump) is
    reduced to a per-dump aggregate over a narrow projection, with partial
-   aggregation, and joined back to the raw feed by dump id. This is the only
-   shuffle of the movements table, and it happens while the rows still carry
-   only the feed's columns. Movements without a dump are spread by their own id.
+   aggregation. Most movements would get the same label if they were alone in their
+   dump; only the dumps with others are looked up, after a check of their size. If
+   they are too many, all dumps are joined to the raw feed by dump id, which is the only
+   shuffle of the movements table. Movements without a dump are then spread by their own id.
 4. Every other column is a row-local expression or a one-row-per-key lookup,
    so the rest of the plan is a single map-side stage.
 
@@ -32,7 +33,7 @@ from orepass.config import EnrichConfig
 from orepass.functions.shifts import shift_date, shift_number
 from orepass.functions.text import fold, is_numeric_text
 from orepass.operators import classify, equipment, locations, spotting, units, zones
-from orepass.operators.lookup import lookup, scoped_update, sized_broadcasts
+from orepass.operators.lookup import lookup, row_bytes, scoped_update, sized_broadcasts
 from orepass.sources.schemas import DERIVED_COLUMNS, ENRICHED_MOVEMENTS, HAUL_MOVEMENTS
 from orepass.sources.tables import Tables
 
@@ -292,6 +293,8 @@ def _source_label(prep: Prepared) -> tuple[Column, Column]:
 def dump_summary(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
     """Per dump id: its spotted verdict and what its required rows' source categories give.
 
+    `_mixed` marks dumps in which some required movement gets another label than it would alone.
+
     Computed from a narrow projection of the feed (source resolution and
     spotting only), with partial aggregation, so a dump holding a large share
     of all movements is pre-reduced in every map task.
@@ -302,8 +305,24 @@ def dump_summary(m: DataFrame, prep: Prepared, cfg: EnrichConfig) -> DataFrame:
     narrow = with_source(with_scope(narrow), prep, cfg)
     narrow = with_units(narrow, prep, source_only=True)
     narrow = with_spot_verdict(narrow, prep, cfg)
-    narrow = narrow.withColumn("_src_attr", _source_label(prep)[1])
-    return narrow.groupBy("dump_id").agg(*[c.alias(n) for n, c in dump_verdict().items()])
+    narrow = with_own_verdict(narrow.withColumn("_src_attr", _source_label(prep)[1]))
+    # What each movement alone would give, in numbers without NULL.
+    label = lambda p: F.coalesce(dump_label_id(prep.ore_attr, prep.waste_attr, p), F.lit(-1))
+    spot = lambda p: F.when(F.col(f"{p}ore") == 1, 1).when(F.col(f"{p}any") == 1, 2).otherwise(0)
+    own, spotted = F.when(F.col(REQ), label("_own_")), F.when(F.col("_own_req_src") == 1, spot("_own_"))
+    per_dump = narrow.groupBy("dump_id").agg(
+        *[c.alias(n) for n, c in dump_verdict().items()], F.min(own).alias("_l0"), F.max(own).alias("_l1"),
+        F.min(spotted).alias("_s0"), F.max(spotted).alias("_s1"))
+    differs = (F.col("_l0") != label("_d_")) | (F.col("_l1") != label("_d_"))
+    overruled = (spot("_d_") != 0) & ((F.col("_s0") != spot("_d_")) | (F.col("_s1") != spot("_d_")))
+    return per_dump.withColumn("_mixed", F.coalesce(differs, F.lit(False)) | F.coalesce(overruled, F.lit(False))).drop("_l0", "_l1", "_s0", "_s1")
+
+
+def with_own_verdict(m: DataFrame) -> DataFrame:
+    """What `dump_verdict` would say of each movement if it were alone in its dump."""
+    counted = F.col(REQ) & F.col("_src_desc").isNotNull()
+    return m.withColumns({"_own_ore": F.col("spot_ore"), "_own_any": F.col("spot_any"), "_own_req_src": counted.cast("int"),
+                          "_own_src_attr": F.when(counted, F.col("_src_attr"))})
 
 
 def dump_verdict() -> dict[str, Column]:
@@ -360,11 +379,11 @@ def attach_dump_summary(m: DataFrame, summary: DataFrame) -> DataFrame:
     return keyed.join(side, ["_dk", "_part", "_dnull"], "left").drop("_dk", "_part", "_dnull")
 
 
-def dump_label_id(ore_attr: Column, waste_attr: Column) -> Column:
+def dump_label_id(ore_attr: Column, waste_attr: Column, prefix: str = "_d_") -> Column:
     """The label id that a dump's summary gives all its required movements."""
-    spotted = F.when(F.col("_d_ore") == 1, ore_attr).otherwise(waste_attr)
-    by_spot = F.coalesce((F.col("_d_ore") == 1) | (F.col("_d_any") == 1), F.lit(False))
-    return F.when(by_spot, F.when(F.col("_d_req_src") == 1, spotted)).otherwise(F.col("_d_src_attr"))
+    ore, any_, req_src, src_attr = (F.col(prefix + c) for c in ("ore", "any", "req_src", "src_attr"))
+    by_spot = F.coalesce((ore == 1) | (any_ == 1), F.lit(False))
+    return F.when(by_spot, F.when(req_src == 1, F.when(ore == 1, ore_attr).otherwise(waste_attr))).otherwise(src_attr)
 
 
 def with_ore_waste(m: DataFrame, prep: Prepared) -> DataFrame:
@@ -409,8 +428,18 @@ def enrich_frame(movements: DataFrame, tables: Tables, aliases: DataFrame,
     # What an earlier run stored in the derived columns; rows that are not required keep it.
     stored = [n for n, _ in DERIVED_COLUMNS if n in movements.columns]
     m = movements.selectExpr(*_typed(HAUL_MOVEMENTS.fields), *[f"`{n}` AS `_stored_{n}`" for n in stored])
-    m = attach_dump_summary(m, dump_summary(m, prep, cfg))
-    m = with_ore_waste(row_frame(m, prep, cfg), prep)
+    summary = dump_summary(m, prep, cfg).checkpoint(eager=True)
+    mixed = summary.where("_mixed")
+    if mixed.count() * row_bytes(mixed) <= cfg.broadcast_bytes:
+        # All other movements have their dump's label from their own source.
+        m = row_frame(lookup(m, F.broadcast(mixed), {"dump_id": F.col("dump_id")}, None), prep, cfg)
+        m = with_spot_verdict(m, prep, cfg).withColumn("_src_attr", _source_label(prep)[1])
+        m = with_own_verdict(m).withColumns({
+            f"_d_{c}": F.when(F.col("_mixed"), F.col(f"_d_{c}")).when(F.col("dump_id").isNotNull(), F.col(f"_own_{c}"))
+            for c in ("ore", "any", "req_src", "src_attr")})
+    else:
+        m = row_frame(attach_dump_summary(m, summary), prep, cfg)
+    m = with_ore_waste(m, prep)
     kept = {n: F.when(F.col(REQ), F.col(n)).otherwise(F.col(f"_stored_{n}")) for n in stored}
     return m.withColumns(kept) if kept else m
 

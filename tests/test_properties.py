@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import dataclasses
 import io
 
 import pytest
@@ -133,3 +134,17 @@ def test_reports_without_ore_and_waste_do_not_join_dumps(spark, name):
 
 def test_stale_values_take_one_scan(spark):
     assert _plan(queries.stale_prior_values(spark, f"{data_root()}/sf0.001")).count("haul_movements.parquet") == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dump_labels_take_no_shuffle_while_mixed_dumps_are_few(spark, folder):
+    root = f"{data_root()}/{folder}"
+    looked_up = queries.ore_waste_attr(spark, root)
+    plan = _plan(looked_up)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "hashpartitioning" not in plan
+    # Without room for a single dump all movements are joined to theirs, with the same result.
+    i = job.load_inputs(spark, root)
+    joined = enrich.enrich_frame(i.tables.haul_movements, i.tables, i.aliases, dataclasses.replace(CFG, broadcast_bytes=-1), prep=i.prep)
+    assert "ShuffledHashJoin" in _plan(joined) or "SortMergeJoin" in _plan(joined) or "hashpartitioning" in _plan(joined)
+    joined = joined.select(*looked_up.columns)
+    assert looked_up.exceptAll(joined).isEmpty() and joined.exceptAll(looked_up).isEmpty()
