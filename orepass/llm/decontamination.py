@@ -22,6 +22,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orepass.session import new_work_dir
+
 # What separates words: all ASCII characters but digits and letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -111,6 +113,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, span: int = 10, gram: i
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10, gram: int = 5) -> DataFrame:
-    """`docs` without the documents that share a window with the benchmark."""
-    found = find_overlaps(docs, benchmark, span, gram).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """`docs` without the rows that share a window with the benchmark.
+
+    Rows are told apart by a key of their own, since ids may be NULL or repeated.
+    """
+    folder = new_work_dir(docs.sparkSession, "decontaminated")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    found = find_overlaps(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark, span, gram).where("n_hit > 0")
+    return rows.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")

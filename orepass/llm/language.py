@@ -6,7 +6,8 @@ of four characters if one of them is known, else those of three, two or one. The
 language with the largest sum over the whole text wins.
 
 The tables are fitted on at most about `sample_rows` labelled texts, drawn by a
-hash of their ids, and keep all words and n-grams of these.
+hash of their ids, and keep all words and n-grams of these. Runs of more than 40 letters
+count by their n-grams alone.
 
 Defined results: the language is `und` (with score 0) if the text is NULL or has
 no letter; a text without anything known, or with a tie, gets the language with more
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST = 4
 _REMEMBERED = 500_000
-# Words longer than this are judged by their n-grams alone.
+# Longer runs of letters, as in scripts without spaces, are no words to remember: only their n-grams are.
 _WORD_CHARS = 40
 
 
@@ -75,9 +76,9 @@ class Model:
         n = np.fromiter(words.values(), np.float64, len(words))
         rows = []
         for w in words:
-            if w not in known:
+            if w not in known and len(w) <= _WORD_CHARS:
                 known[w] = self._word(w)
-            rows.append(known[w])
+            rows.append(known[w] if w in known else self._word(w))
         total = n @ np.array(rows, dtype=np.float64)
         best = int(total.argmax())
         if total[self.first] >= total[best]:
@@ -93,14 +94,19 @@ def fit(examples: DataFrame, sample_rows: int = 10_000) -> Model:
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
 
     def count(batches):
-        found: dict[str, Counter] = {}
+        found: dict[str, tuple[Counter, Counter]] = {}
         for b in batches:
             for text, lang in zip(b.column(0), b.column(1)):
-                found.setdefault(lang.as_py(), Counter()).update(w for w in _WORD.findall(text.as_py().lower()) if len(w) <= _WORD_CHARS)
-                found[lang.as_py()][""] += 1
-        for lang, words in found.items():
-            texts = words.pop("")
-            entries = Counter({"": texts}) + words
+                words, runs = found.setdefault(lang.as_py(), (Counter(), Counter()))
+                for w in _WORD.findall(text.as_py().lower()):
+                    if len(w) <= _WORD_CHARS:
+                        words[w] += 1
+                    else:
+                        runs.update(g for size in range(1, _LONGEST + 1) for g in _ngrams(w, size))
+                words[""] += 1
+        for lang, (words, entries) in found.items():
+            entries.update(words)
+            del words[""]
             for w, n in words.items():
                 for size in range(1, _LONGEST + 1):
                     for g in _ngrams(w, size):

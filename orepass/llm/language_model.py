@@ -29,6 +29,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ _BLOCK = 1 << 20  # bytes of text worked on at once
 _HELD_OUT = np.uint64(1 << 56)  # marks sequences of held-out texts; they have up to seven bytes
 _SHARED = 2  # context bytes that the sequences of a subtree have in common
 _SUBTREES = 512  # groups in which subtrees are worked on
+_TASKS_MERGED = 64  # tasks whose counts are added up at once
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -105,11 +107,43 @@ class _Counter:
             self.keys, self.n = np.insert(self.keys, at[~old], k[~old]), np.insert(self.n, at[~old], n[~old])
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers, small or alike at the front, in few bytes: first all lowest bytes, then all next ones, compressed."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _pack_counts(part: int, task: int, keys: np.ndarray, n: np.ndarray) -> dict:
+    """A row of sorted distinct keys and their counts; keys are kept as the steps between them."""
+    return {"part": part, "task": task, "size": len(keys), "keys": _pack(np.diff(keys, prepend=np.uint64(0))), "n": _pack(n)}
+
+
+def _unpack_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(_unpack(row["keys"], row["size"]), dtype=np.uint64), _unpack(row["n"], row["size"]).astype(np.int64)
+
+
+_COUNTS = pa.schema([("part", pa.int32()), ("task", pa.int32()), ("size", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
+_COUNTS_SQL = "part int, task int, size long, keys binary, n binary"
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """One row with the sums of several."""
+    rows = table.to_pylist()
+    keys, n = map(np.concatenate, zip(*map(_unpack_counts, rows)))
+    keys, at = np.unique(keys, return_inverse=True)
+    return pa.Table.from_pylist([_pack_counts(rows[0]["part"], rows[0]["task"], keys, np.bincount(at, weights=n).astype(np.int64))], _COUNTS)
+
+
 def count(texts: DataFrame, depth: int) -> DataFrame:
-    """`kind, key, n` over `text, held_out` rows: byte sequences (kind 1) and the words of training texts (kind 0)."""
+    """Counts over `text, held_out` rows: a packed row for each group of subtrees, then for each group of words of training texts."""
+    shared = np.uint64((1 << (8 * min(_SHARED, depth))) - 1)
 
     def run(batches):
-        grams, words = _Counter(), _Counter()
+        grams, words, task = _Counter(), _Counter(), TaskContext.get().partitionId() // _TASKS_MERGED
         for batch in batches:
             for first, lists in _blocks(batch.column(0)):
                 held = batch.column(1).slice(first, len(lists)).to_numpy(zero_copy_only=False)
@@ -117,15 +151,33 @@ def count(texts: DataFrame, depth: int) -> DataFrame:
                 grams.add(code | np.repeat(held * _HELD_OUT, np.diff(np.append(starts, len(code)))))
                 learnt = [w for w, h in zip(lists, held) if not h]
                 words.add(np.concatenate([*map(_word_keys, learnt), np.full(len(learnt), _END_KEY)]))
-        for kind, c in ((1, grams), (0, words)):
+        for c, part_of in ((grams, lambda k: (((k >> np.uint64(8)) & shared) * np.uint64(40503) & np.uint64(0xFFFF)) >> np.uint64(7)),
+                           (words, lambda k: np.uint64(_SUBTREES) + (k >> np.uint64(58)))):
             c.fold()
-            for i in range(0, len(c.keys), 1 << 16):
-                k = c.keys[i:i + (1 << 16)].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(k), kind, np.int32)), pa.array(k), pa.array(c.n[i:i + (1 << 16)])], ["kind", "key", "n"])
+            part = part_of(c.keys).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            edges = np.nonzero(np.diff(part[order], prepend=-1, append=-1))[0] if len(order) else []
+            for a, b in zip(edges[:-1], edges[1:]):
+                own = order[a:b]
+                yield pa.RecordBatch.from_pylist([_pack_counts(int(part[own[0]]), task, c.keys[own], c.n[own])], _COUNTS)
+
+    # First the counts of neighbouring tasks are added up, so that no group grows with the number of tasks.
+    found = texts.mapInArrow(run, _COUNTS_SQL).groupBy("part", "task").applyInArrow(_merge, _COUNTS_SQL)
+    return found.groupBy("part").applyInArrow(_merge, _COUNTS_SQL)
 
-    # A task has each key once, so that adding up before the exchange would only take memory.
-    return texts.mapInArrow(run, "kind int, key long, n long").repartition("kind", "key").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+def unpacked(counts: DataFrame) -> DataFrame:
+    """`key, n` rows of packed counts, with `log` if they have it."""
+    scored = "log" in counts.columns
+
+    def run(batches):
+        for b in batches:
+            for row in b.to_pylist():
+                columns = [x.view(np.int64) for x in _unpack_counts(row)] + ([np.frombuffer(row["log"], "<f4")] if scored else [])
+                for i in range(0, row["size"], 1 << 16):
+                    yield pa.RecordBatch.from_arrays([pa.array(c[i:i + (1 << 16)]) for c in columns], ["key", "n", "log"][:len(columns)])
+
+    return counts.mapInArrow(run, "key long, n long" + ", log float" * scored)
 
 
 def _least_count(rows: DataFrame, most: int) -> int:
@@ -279,32 +331,35 @@ class ContextTree:
 
 
 def score_sequences(counts: DataFrame, depth: int) -> DataFrame:
-    """`key, n, log` for each distinct byte sequence of `key, n` rows: its occurrences and log10 of its last byte's probability."""
+    """Packed counts of all distinct byte sequences with `log`: log10 of the last byte's probability, as 32-bit floats."""
     top = min(_SHARED, depth)
-    context = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << (8 * top)) - 1))
-    subtrees = counts.select("key", "n", F.pmod(F.xxhash64(context), F.lit(_SUBTREES)).alias("part")).groupBy("part")
 
-    def read(table):
-        key, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    def read(row):
+        key, n = _unpack_counts(row)
         learnt = key < _HELD_OUT
         return key & ~_HELD_OUT, n, _levels(key[learnt], n[learnt], depth, top)
 
-    def weigh(table):
-        tree = ContextTree(read(table)[2], depth)
-        return pa.table({"key": tree.keys[top].view(np.int64), "weighted": tree.weighted})
-
-    def score(table):
-        key, n, grams = read(table)
-        code, at = np.unique(key, return_inverse=True)
-        return pa.table({"key": code.view(np.int64), "n": np.bincount(at, weights=n).astype(np.int64),
-                         "log": ContextTree(grams, depth, above=shared.value).log10(code)})
+    def weigh(batches):
+        for b in batches:
+            for row in b.to_pylist():
+                tree = ContextTree(read(row)[2], depth)
+                yield pa.RecordBatch.from_arrays([pa.array(tree.keys[top].view(np.int64)), pa.array(tree.weighted)], ["key", "weighted"])
 
-    below = subtrees.applyInArrow(weigh, "key long, weighted double").toArrow().sort_by("key")
-    short = (counts.where(F.col("key") < int(_HELD_OUT)).groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * top + 8)) - 1)).alias("key"))
+    def score(batches):
+        for b in batches:
+            for row in b.to_pylist():
+                key, n, grams = read(row)
+                code, at = np.unique(key, return_inverse=True)
+                log = ContextTree(grams, depth, above=shared.value).log10(code).astype("<f4").tobytes()
+                yield pa.RecordBatch.from_pylist([_pack_counts(row["part"], 0, code, np.bincount(at, weights=n).astype(np.int64)) | {"log": log}],
+                                                 _COUNTS.append(pa.field("log", pa.binary())))
+
+    below = counts.mapInArrow(weigh, "key long, weighted double").toArrow().sort_by("key")
+    short = (unpacked(counts).where(F.col("key") < int(_HELD_OUT)).groupBy(F.col("key").bitwiseAND(F.lit((1 << (8 * top + 8)) - 1)).alias("key"))
              .agg(F.sum("n").alias("n")).toArrow())
     grams = _levels(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), top, 0)
     shared = counts.sparkSession.sparkContext.broadcast(ContextTree(grams, top, below=below["weighted"].to_numpy()))
-    return subtrees.applyInArrow(score, "key long, n long, log double")
+    return counts.mapInArrow(score, _COUNTS_SQL + ", log binary")
 
 
 def _lists(keys: np.ndarray, chosen: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -346,13 +401,14 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 6, frequent_sequ
         raise ValueError("depth must be 0 to 6 bytes")
     d = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = materialize(count(d.select("text", "held_out"), depth))
-    words = counts.where("kind = 0")
+    words = unpacked(counts.where(F.col("part") >= _SUBTREES))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     divisor = math.log10(total["n"] + total["v"] + 1)
     words = words.select("key", "n", (F.log10(F.col("n") + 1) - F.lit(divisor)).alias("log"))
-    sequences = materialize(score_sequences(counts.where("kind = 1").select("key", "n"), depth))
-    frequent = [t.where(F.col("n") >= _least_count(t, most)).select("key", "log").toArrow()
-                for t, most in ((sequences, frequent_sequences), (words, frequent_words))]
+    sequences = unpacked(materialize(score_sequences(counts.where(F.col("part") < _SUBTREES), depth)))
+    least = _least_count(sequences, frequent_sequences), _least_count(words, frequent_words)
+    frequent = [t.where(F.col("n") >= n).select("key", "log").toArrow() for t, n in zip((sequences, words), least)]
+    sequences, words = (t.where(F.col("n") < n) for t, n in zip((sequences, words), least))  # looked up by joins
     shared = d.sparkSession.sparkContext.broadcast(Scorer(depth, *frequent))
 
     def run(batches):

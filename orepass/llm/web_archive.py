@@ -5,7 +5,8 @@ holds WARC records, each a gzip member of its own, and `indexes/index.cdxj` says
 where each record lies. Readers take the ZIP directory from the file's end,
 ZIP64 entries included, find where the members start, and fetch records by byte
 range. Files are opened through Arrow's file systems, so packages may lie in any
-store those reach.
+store those reach. Packages from elsewhere may have several archives and indexes, records
+of other types, and digests in base 32.
 
 A payload that occurs several times is archived once: the record with the
 largest id is the response, all others are revisits that refer to it.
@@ -17,6 +18,7 @@ are percent-encoded; an empty table gives no packages and no records.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -27,10 +29,10 @@ import uuid
 import zipfile
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orepass.llm.files import create, locate, open_file
 from orepass.llm.graph import materialize
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -41,10 +43,6 @@ _BROADCAST_GROUPS = 100_000
 _RANGE_BYTES = 8 << 20
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
-
-
 # Writing
 
 def _record(id_: str, url: str, payload: bytes, digest: str, original: str | None, date: str) -> bytes:
@@ -70,9 +68,7 @@ class _Package:
 
     def __init__(self, folder: str, date: str):
         self.path, self.date, self.at, self.lines = f"{folder}/{uuid.uuid4().hex}.wacz", date, 0, []
-        system, path = _open(self.path)
-        system.create_dir(path.rpartition("/")[0], recursive=True)
-        self.out = system.open_output_stream(path)
+        self.out = create(self.path)
         self.zip = zipfile.ZipFile(self.out, "w", zipfile.ZIP_STORED)
         self.data = self.zip.open(DATA, "w", force_zip64=True)
 
@@ -99,6 +95,7 @@ def write_packages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     Payloads under `min_revisit_bytes` are always stored. A repeated task writes
     under a new name, and only the files of tasks that succeeded are returned.
     """
+    locate(folder)  # fails here, before any task, if the store is out of reach
     rows = pages.select("id", "url", F.coalesce(F.col("payload").cast("binary"), F.lit("").cast("binary")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     groups = materialize(rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
@@ -170,36 +167,68 @@ def members(file) -> dict[str, tuple[int, int]]:
 
 
 def _ranges(path: str):
-    """Byte ranges of consecutive records in a package: (start, length)."""
-    system, name = _open(path)
-    with system.open_input_file(name) as f:
+    """Byte ranges of consecutive records in a package: (start, length).
+
+    An archive that no index speaks of is one range.
+    """
+    with open_file(path) as f:
         where = members(f)
-        start = where[DATA][0]
-        f.seek(where[INDEX][0])
-        lines = f.read(where[INDEX][1]).decode("utf-8", "surrogatepass")
-    first = length = 0
-    for offset, n in sorted((x["offset"], x["length"]) for x in (json.loads(s[s.index(" {") + 1:]) for s in lines.split("\n") if s)):
-        if length and first + length != offset or length >= _RANGE_BYTES:
+        archives = {n.rpartition("/")[2]: at for n, at in where.items() if n.startswith("archive/") and n.endswith(".warc.gz")}
+        records: dict[str, list[tuple[int, int]]] = {}
+        for name, (start, length) in where.items():
+            if not name.startswith("indexes/"):
+                continue
+            f.seek(start)
+            text = f.read(length)
+            text = gzip.decompress(text) if name.endswith(".gz") else text
+            for line in text.decode("utf-8", "surrogatepass").split("\n"):
+                if " {" in line:
+                    x = json.loads(line[line.index(" {") + 1:])
+                    if "offset" in x:
+                        records.setdefault(x.get("filename", DATA).rpartition("/")[2], []).append((int(x["offset"]), int(x["length"])))
+    for name, (start, whole) in archives.items():
+        first = length = 0
+        for offset, n in sorted(set(records.get(name, [(0, whole)] if whole else []))):
+            if length and first + length != offset or length >= _RANGE_BYTES:
+                yield start + first, length
+                length = 0
+            first, length = (first if length else offset), length + n
+        if length:
             yield start + first, length
-            length = 0
-        first, length = (first if length else offset), length + n
-    if length:
-        yield start + first, length
+
+
+def _bare(record_id: str | None) -> str | None:
+    """The id within `<urn:record:...>`; of other records the whole URI."""
+    return record_id and record_id.strip("<>").removeprefix("urn:record:")
+
+
+def _hex_digest(digest: str) -> str:
+    """A SHA-1 digest in hexadecimal, from base 32 or hexadecimal; others stay as they are, with their algorithm."""
+    name, _, value = digest.rpartition(":")
+    if name.lower() not in ("", "sha1"):
+        return digest
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of one WARC record of an HTTP response or a revisit of one."""
+    """The fields of one WARC record. The payload is the body of an HTTP response, or the whole block of other records."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(x.split(": ", 1) for x in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    bare = lambda x: x and re.fullmatch(r"<urn:record:(.*)>", x)[1]
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if fields["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
-    return {"id": bare(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "payload_bytes": size, "payload_digest": digest, "refers_to": bare(fields.get("WARC-Refers-To")),
-            "payload": payload if fields["WARC-Type"] == "response" else None}
+    fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])}
+    kind, block = fields["warc-type"], rest[:int(fields["content-length"])]
+    http, _, payload = block.partition(b"\r\n\r\n") if kind in ("response", "revisit") and block.startswith(b"HTTP/") else (b"", b"", block)
+    stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+    size = int(stated[1]) if stated else len(payload)
+    digest = _hex_digest(fields["warc-payload-digest"]) if "warc-payload-digest" in fields else None
+    if kind != "revisit":
+        own = hashlib.sha1(payload).hexdigest()
+        # Payloads sent in chunks may have their digest taken without the marks between them.
+        whole = http and not re.search(rb"(?i)\r\ntransfer-encoding:", http)
+        if whole and (len(payload) != size or (digest and ":" not in digest and own != digest)):
+            raise ValueError(f"the payload of {fields['warc-record-id']} is damaged")
+        digest, size = digest or own, len(payload)
+    return {"id": _bare(fields["warc-record-id"]), "url": fields.get("warc-target-uri"), "record_type": kind,
+            "payload_bytes": size, "payload_digest": digest, "refers_to": _bare(fields.get("warc-refers-to")),
+            "payload": None if kind == "revisit" else payload}
 
 
 _FIELDS = pa.schema([("id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
@@ -221,8 +250,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def fetch(batches):
         for b in batches:
             for path, start, length in zip(*(c.to_pylist() for c in b.columns)):
-                system, name = _open(path)
-                with system.open_input_file(name) as f:
+                with open_file(path) as f:
                     f.seek(start)
                     data = io.BytesIO(f.read(length))
                 rows, size = [], 0
