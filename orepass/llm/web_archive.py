@@ -27,6 +27,7 @@ import re
 import struct
 import uuid
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,7 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _BROADCAST_GROUPS = 100_000
 # Bytes of consecutive records that are fetched at once.
 _RANGE_BYTES = 8 << 20
+_UNPACKED_BYTES = 1 << 14
 
 
 # Writing
@@ -271,10 +273,11 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
 def _gzip_members(data: io.BytesIO):
     """Each gzip member of `data`, unpacked."""
-    import zlib
-
-    rest = data.getbuffer()
-    while len(rest):
-        unpack = zlib.decompressobj(31)
-        yield unpack.decompress(rest)
-        rest = rest[len(rest) - len(unpack.unused_data):]
+    view, at = data.getbuffer(), 0
+    while at < len(view):
+        unpack, parts = zlib.decompressobj(31), []
+        while not unpack.eof and at < len(view):
+            piece = view[at:at + _UNPACKED_BYTES]  # what follows the member is copied, so take little at a time
+            parts.append(unpack.decompress(piece))
+            at += len(piece) - len(unpack.unused_data)
+        yield b"".join(parts)
