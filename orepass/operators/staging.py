@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orepass.sources.schemas import HAUL_MOVEMENTS
-from orepass.sources.snapshots import SnapshotTable, path_exists
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -72,62 +71,3 @@ def redelivered_movements(feed: DataFrame) -> DataFrame:
             "last_loaded_at",
         )
     )
-
-
-class StagedMovements:
-    """The staged table maintained batch by batch: merge on read, compaction by version.
-
-    Each batch appends its own latest row per movement to a log; cost grows
-    with the batch, not with the table. Readers take the latest delivery per
-    movement over the newest complete snapshot plus the log written after it.
-    Once the log holds as many rows as the snapshot, which is checked every
-    `compact_every` appends, the two are merged into the next snapshot version and
-    a new log starts; a row is thus rewritten only a few times however large the
-    table grows. A replayed batch only appends rows that the
-    latest-delivery rule already resolves, so replays change nothing.
-    """
-
-    def __init__(self, spark, root: str, compact_every: int = 8):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.snapshots = SnapshotTable(spark, f"{self.root}/snapshots")
-        self.compact_every = compact_every
-        self._appends = 0
-
-    def _version(self) -> int:
-        v = self.snapshots.versions()
-        return v[-1] if v else -1
-
-    def _log(self, version: int) -> str:
-        return f"{self.root}/log_after_{version + 1}"
-
-    def versions(self) -> DataFrame:
-        """Every stored version of every movement (newest snapshot plus its log), unresolved."""
-        v = self._version()
-        read = self.spark.read.schema(HAUL_MOVEMENTS)
-        parts = [read.parquet(self.snapshots.path(v))] if v >= 0 else []
-        if path_exists(self.spark, self._log(v)):
-            parts.append(read.parquet(self._log(v)))
-        if not parts:
-            return self.spark.createDataFrame([], HAUL_MOVEMENTS)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def current(self) -> DataFrame:
-        """The staged table: the latest delivery of every movement."""
-        return latest_deliveries(self.versions())
-
-    def append(self, batch: DataFrame) -> None:
-        latest_deliveries(batch).write.mode("append").parquet(self._log(self._version()))
-        self._appends += 1
-        if self._appends % self.compact_every == 0 and self._log_is_as_large():
-            self.compact()
-
-    def _log_is_as_large(self) -> bool:
-        """Whether the log has as many rows as the snapshot; both counts come from file footers."""
-        v = self._version()
-        return v < 0 or (self.spark.read.parquet(self._log(v)).count()
-                         >= self.spark.read.parquet(self.snapshots.path(v)).count())
-
-    def compact(self) -> None:
-        """Write the current table as the next snapshot version; later appends start a new log."""
-        self.snapshots.write(self.current())

@@ -6,7 +6,7 @@ folder that no other attempt uses; only after that write succeeds is a one-row
 commit record appended that names the version and the folder. Readers take the
 highest committed version, so what a failed write left behind is never seen and
 never in the way of the next one. Old versions stay until removed by a retention
-policy.
+policy. A table has one writer at a time: of two that write at once, one result is lost.
 """
 
 from __future__ import annotations

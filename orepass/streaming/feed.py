@@ -48,23 +48,25 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def run_latest_movements(spark: SparkSession, landing: str, work: str,
-                         max_files_per_trigger: int | None = None,
-                         compact_every: int = 8) -> staging.StagedMovements:
-    """Keep `work/staged` holding the latest delivery of every movement.
+                         max_files_per_trigger: int | None = None) -> AppendTable:
+    """Append the newest delivery of each movement in a batch to `work/staged`.
 
-    Each batch is appended to the staged table's log (newest delivery per
-    movement wins on read, ties as in staging). Every `compact_every` batches the
-    log is compacted into a snapshot version if it has grown as large as the last one.
+    `read_latest_movements` picks the latest of all batches, so a replayed batch changes nothing.
     """
-    staged = staging.StagedMovements(spark, f"{work}/staged", compact_every)
+    staged = AppendTable(spark, f"{work}/staged")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged.append(batch)
+        staged.append(staging.latest_deliveries(batch))
 
     _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_latest")
     return staged
 
 
+def read_latest_movements(staged: AppendTable) -> DataFrame:
+    """The latest delivery of every movement so far, ties as in staging."""
+    return staging.latest_deliveries(staged.read(HAUL_MOVEMENTS))
+
+
 def run_alias_discovery(spark: SparkSession, landing: str, aliases: DataFrame, units: DataFrame,
                         work: str, cfg: EnrichConfig = DEFAULT_CONFIG,
                         max_files_per_trigger: int | None = None) -> AppendTable:
