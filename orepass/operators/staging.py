@@ -28,13 +28,14 @@ def _rank_struct(columns: list[str]) -> F.Column:
     return F.struct(newest_first, *rest, F.col("loaded_at"))
 
 
-def latest_deliveries(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def latest_deliveries(feed: DataFrame, carry: tuple[str, ...] = (), each: tuple[F.Column, ...] = ()) -> DataFrame:
     """One row per movement_id: its latest delivery, all 20 feed columns unchanged.
 
-    The columns in `carry` come along with the delivery they belong to.
+    The columns in `carry` come along with the delivery they belong to. With `each`, there is
+    one row per movement_id and value of these expressions, such as the day of delivery.
     """
     cols = [f.name for f in HAUL_MOVEMENTS.fields] + list(carry)
-    best = feed.groupBy("movement_id").agg(F.min(_rank_struct(cols)).alias("_best"))
+    best = feed.groupBy("movement_id", *each).agg(F.min(_rank_struct(cols)).alias("_best"))
     return best.select(
         *[F.col("movement_id") if c == "movement_id" else F.col(f"_best.{c}").alias(c) for c in cols]
     )

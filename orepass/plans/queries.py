@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG as CFG
-from orepass.operators import equipment, locations, spotting, staging, stockpiles, units, zones
+from orepass.operators import blending, equipment, locations, spotting, staging, stockpiles, units, zones
 from orepass.operators.classify import CLASS_NAMES
 from orepass.operators.lookup import sized_broadcast
-from orepass.plans import checks, enrich, fixes, job, material, reports, traffic
+from orepass.plans import checks, enrich, fixes, job, linkage, material, reports, restatements, traffic
 from orepass.session import checkpoint_root, new_work_dir
 from orepass.sources import tables as src
 from orepass.sources.schemas import HAUL_MOVEMENTS, HAUL_PAYLOADS
@@ -474,6 +474,26 @@ def tonnes_by_subtree(spark, root):
     return material.tonnes_by_subtree(moves, _payloads(spark, root), units.unit_lines(src.read_table(spark, root, "site_units")), CFG)
 
 
+def stockpile_blend(spark, root):
+    """Per stockpile and shift date: tonnes and share of each source category it holds at the end, if its loads mix."""
+    moves = job.step_frame(spark, root, "source", "destination", "units", learn_aliases=True, feed=_all_staged(spark, root))
+    loads = moves.select("movement_id", "record_ts", "source_unit_id", "dest_unit_id", "source_category_id").join(
+        material.load_weights(_payloads(spark, root)), "movement_id")
+    return blending.stockpile_blend(loads, src.read_table(spark, root, "site_units"), CFG)
+
+
+def equipment_matches(spark, root):
+    """Per truck or loader name and number that matched nothing: the item most probably meant, and how sure that is."""
+    return linkage.equipment_matches(unresolved_equipment(spark, root), src.read_table(spark, root, "equipment"), CFG)
+
+
+def shift_restatements(spark, root):
+    """Per shift date and day on which its report changed: loads, valid loads, and loads added and removed."""
+    inputs = job.load_inputs(spark, root, CFG)
+    daily = staging.latest_deliveries(inputs.tables.haul_movements, each=(F.to_date("loaded_at"),))
+    return restatements.shift_restatements(enrich.row_frame(enrich.feed_columns(daily), inputs.prep, CFG))
+
+
 def weighed_truck_loads(spark, root):
     """Each load of a known truck with its last weight."""
     moves = job.step_frame(spark, root, "truck", feed=_all_staged(spark, root))

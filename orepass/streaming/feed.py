@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from orepass.config import DEFAULT_CONFIG, EnrichConfig
 from orepass.functions.text import fold
-from orepass.operators import locations, staging
+from orepass.operators import locations, spells, staging
 from orepass.operators.classify import movement_class
+from orepass.operators.equipment import named_equipment
+from orepass.operators.lookup import lookup
 from orepass.plans import enrich
 from orepass.sources.schemas import ENRICHED_MOVEMENTS, HAUL_MOVEMENTS, LOCATION_ALIASES
 from orepass.sources.snapshots import AppendTable
@@ -166,6 +168,40 @@ def read_enriched_batches(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.withColumn("ore_waste_attr_id", shared).select(*ENRICHED_MOVEMENTS.fieldNames())
 
 
+def run_truck_spells(spark: SparkSession, landing: str, equipment: DataFrame, work: str, cfg: EnrichConfig = DEFAULT_CONFIG,
+                     max_files_per_trigger: int | None = None, gap_minutes: int = 60) -> str:
+    """Keep the working spells of every truck and day current, whatever arrives late or corrected.
+
+    A batch's deliveries are stored with their truck. The days of a truck that they touch, or touched before they
+    were corrected, are then worked out anew; no other day is. A batch that is replayed replaces
+    its own folders. Returns the folder that `read_truck_spells` reads.
+    """
+    trucks = named_equipment(equipment, cfg).withColumnRenamed("equip_id", "haul_equip_id").checkpoint(eager=True)
+    day = F.to_date("record_ts").alias("day")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = lookup(staging.latest_deliveries(batch), trucks, {
+            "name_key": fold("haul_name"), "feed_number": F.col("haul_feed_id").cast("bigint")}, cfg.broadcast_bytes)
+        arrived.write.mode("overwrite").parquet(f"{work}/loads/batch_id={batch_id}")
+        stored = spark.read.parquet(f"{work}/loads")
+        changed = spark.read.parquet(f"{work}/loads/batch_id={batch_id}").select("movement_id")
+        placed = stored.where("haul_equip_id is not null and record_ts is not null").select("movement_id", "haul_equip_id", day)
+        touched = placed.join(changed, "movement_id", "left_semi").select(*spells.TRUCK_DAY).distinct().checkpoint(eager=True)
+        there = placed.join(touched, spells.TRUCK_DAY, "left_semi").select("movement_id")
+        latest = staging.latest_deliveries(stored.join(there, "movement_id", "left_semi"), carry=("haul_equip_id",))
+        found = spells.day_spells(latest.where("haul_equip_id is not null and record_ts is not null").withColumn("day", day), gap_minutes)
+        touched.join(found, spells.TRUCK_DAY, "left").write.mode("overwrite").parquet(f"{work}/days/batch_id={batch_id}")
+
+    _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_spells")
+    return f"{work}/days"
+
+
+def read_truck_spells(spark: SparkSession, days: str, gap_minutes: int = 60) -> DataFrame:
+    """Every spell so far: truck, first and last load, and loads. The gap must be the one they were stored with."""
+    newest = F.max_by(F.struct("spells"), "batch_id")["spells"].alias("spells")
+    return spells.truck_spells(spark.read.parquet(days).groupBy(*spells.TRUCK_DAY).agg(newest), gap_minutes)
+
+
 def folded_alias_pairs(store: AppendTable, initial: DataFrame) -> DataFrame:
     """The folded (alias, unit name) pairs appended to a store beyond its initial rows."""
 
