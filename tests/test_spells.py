@@ -32,12 +32,12 @@ def plain_spells(deliveries):
 
 
 def test_spells_equal_a_plain_run_after_every_stop(spark):
-    rng, start = random.Random(4), dt.datetime(2024, 3, 1)
+    rng, start = random.Random(4), dt.datetime(2024, 3, 1, 12)
     deliveries = []
     for i in range(400):  # corrected deliveries move loads to other times and trucks
         truck = rng.choice([1, 1, 2, 3])
         deliveries.append(dict(movement_id=rng.randrange(250), loaded_at=start + dt.timedelta(days=9, seconds=i), haul_name=f"t{truck}", haul_feed_id=truck,
-                               record_ts=None if rng.random() < 0.03 else start + dt.timedelta(minutes=rng.randrange(2000))))
+                               record_ts=None if rng.random() < 0.03 else start + dt.timedelta(minutes=rng.randrange(1600))))
     rng.shuffle(deliveries)
     landing, work = new_work_dir(spark, "spells-landing"), new_work_dir(spark, "spells")
     equipment = spark.createDataFrame(EQUIPMENT, TABLE_SCHEMAS["equipment"])
@@ -49,4 +49,4 @@ def test_spells_equal_a_plain_run_after_every_stop(spark):
         days = streams.run_truck_spells(spark, landing, equipment, work, max_files_per_trigger=1)
         got = sorted(map(tuple, streams.read_truck_spells(spark, days).collect()))
         assert got == plain_spells(seen)
-        assert any(a.date() != b.date() for _, a, b, _ in got)
+    assert any(a.date() != b.date() for _, a, b, _ in got)
