@@ -100,6 +100,22 @@ def test_embedding_links_equal_all_pairs(spark, block):
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_with_null_or_shared_ids_are_linked(spark):
+    rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.1], 1), (4, [1.0, 0.2], 1), (None, [0.0, 1.0], 1), (9, [-1.0, 0.0], 1), (2, None, 1)]
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    want = [(None, 2, 4, False), (4, 2, 4, True), (4, 2, 4, True), (None, 0, None, True), (9, 0, 9, True), (2, 0, 2, True)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_clustered_vectors_are_compared_within_their_surroundings():
+    rng = np.random.default_rng(2)
+    v = rng.normal(size=(300, 64))[rng.integers(0, 300, 4096)] + rng.normal(size=(4096, 64)) * 0.1
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    few, share = embeddings.choose_pivots(v, 0.374, 1e4)
+    many, smaller = embeddings.choose_pivots(v, 0.374, 1e7)
+    assert len(few) < len(many) and smaller < 0.5 < share
+
+
 def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
     one, two, three = ("alpha beta gamma delta", "one two three four five", "red green blue black")
     rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (3, three), (1, three)]
