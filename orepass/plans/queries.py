@@ -13,7 +13,7 @@ from orepass.config import DEFAULT_CONFIG as CFG
 from orepass.operators import blending, equipment, locations, spotting, staging, stockpiles, units, zones
 from orepass.operators.classify import CLASS_NAMES
 from orepass.operators.lookup import sized_broadcast
-from orepass.plans import checks, enrich, fixes, job, linkage, material, reports, restatements, traffic
+from orepass.plans import checks, enrich, fixes, job, linkage, material, redeliveries, reports, restatements, routes, traffic
 from orepass.session import checkpoint_root, new_work_dir
 from orepass.sources import tables as src
 from orepass.sources.schemas import HAUL_MOVEMENTS, HAUL_PAYLOADS
@@ -494,6 +494,17 @@ def shift_restatements(spark, root):
     return restatements.shift_restatements(enrich.row_frame(enrich.feed_columns(daily), inputs.prep, CFG))
 
 
+def corrections_together(spark, root):
+    """Sets of columns that redeliveries correct together, with how often and how much more than by chance."""
+    return redeliveries.corrections_together(src.read_table(spark, root, "haul_movements"))
+
+
+def unusual_routes(spark, root):
+    """Per truck and shift date: how likely its drives are by those of all others, and the least likely one."""
+    moves = job.step_frame(spark, root, "times", "source", "destination", "truck", learn_aliases=True, feed=_all_staged(spark, root))
+    return routes.unusual_routes(moves, CFG)
+
+
 def weighed_truck_loads(spark, root):
     """Each load of a known truck with its last weight."""
     moves = job.step_frame(spark, root, "truck", feed=_all_staged(spark, root))
