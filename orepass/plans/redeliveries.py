@@ -7,23 +7,46 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orepass.config import DEFAULT_CONFIG
+from orepass.operators.lookup import sized_broadcast
 from orepass.operators.staging import latest_deliveries
+from orepass.session import checkpoint_root
 
 _AT_ONCE = 6  # columns taken out of a set in one step, so that it gives at most 64 rows
+_PARTS = 8
 
 
-def _corrections(feed: DataFrame, columns: list[str]) -> DataFrame:
+def _delivered_again(feed: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The deliveries of movements that arrived at more than one moment; no others can hold a correction.
+
+    Only ids and times are shuffled to find these movements, and whole rows only if they are too many to broadcast.
+    Then the deliveries of one movement are spread over `_PARTS` parts.
+    """
+    checkpoint_root(feed.sparkSession)
+    times = feed.groupBy("movement_id").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    again = times.where("first < last").select("movement_id").checkpoint(eager=True)
+    small = sized_broadcast(again, broadcast_bytes)
+    if small is not again:
+        return feed.join(small, "movement_id", "left_semi")
+    parts = again.select("movement_id", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("_part"))
+    spread = feed.withColumn("_part", F.pmod(F.xxhash64("loaded_at"), F.lit(_PARTS)).cast("int"))
+    return spread.join(parts, ["movement_id", "_part"], "left_semi").drop("_part")
+
+
+def _corrections(feed: DataFrame, columns: list[str], broadcast_bytes: int) -> DataFrame:
     """`changed, n`: how many deliveries differ from the one before in exactly the columns whose bits are set.
 
     Deliveries are compared within a day, and the first of each day with the last of the day before it, so that no
     task needs all deliveries of a movement.
     """
-    row = F.struct("loaded_at", *columns)
-    one = latest_deliveries(feed, each=(F.col("loaded_at"),)).select("movement_id", F.to_date("loaded_at").alias("day"), row.alias("now"))
-    days = one.groupBy("movement_id", "day").agg(F.min("now").alias("now"), F.max("now").alias("last"))
+    row = F.struct("loaded_at", *columns).alias("now")
+    one = latest_deliveries(_delivered_again(feed, broadcast_bytes), each=(F.col("loaded_at"),))
     in_day = Window.partitionBy("movement_id", "day").orderBy("now.loaded_at")
-    pairs = one.select("now", F.lag("now").over(in_day).alias("was")).unionByName(
-        days.select("now", F.lag("last").over(Window.partitionBy("movement_id").orderBy("day")).alias("was")))
+    placed = one.select("movement_id", F.to_date("loaded_at").alias("day"), row).select(
+        "movement_id", "now", F.lag("now").over(in_day).alias("was"), F.lead("now").over(in_day).isNull().alias("last"))
+    ends = placed.where("was is null or last").select("now", F.col("was").isNull().alias("first"), F.lag("now").over(
+        Window.partitionBy("movement_id").orderBy("now.loaded_at")).alias("was"))
+    pairs = placed.select("now", "was").unionByName(ends.where("first").select("now", "was"))
     bits = [F.when(F.col(f"now.{c}").eqNullSafe(F.col(f"was.{c}")), 0).otherwise(1 << i).cast("long") for i, c in enumerate(columns)]
     changed = sum(bits[1:], bits[0])
     return pairs.where("was is not null").select(changed.alias("changed")).where("changed != 0").groupBy("changed").agg(F.count("*").alias("n"))
@@ -39,7 +62,7 @@ def _superset_sums(sets: DataFrame, width: int) -> DataFrame:
     return sets
 
 
-def corrections_together(feed: DataFrame) -> DataFrame:
+def corrections_together(feed: DataFrame, broadcast_bytes: int = DEFAULT_CONFIG.broadcast_bytes) -> DataFrame:
     """`columns, corrections, lift`: sets of two or more columns that redeliveries correct together.
 
     A correction is a delivery that differs from the movement's delivery before it; of deliveries at one moment,
@@ -48,7 +71,7 @@ def corrections_together(feed: DataFrame) -> DataFrame:
     A set is left out if a larger one has as many corrections, which then says more.
     """
     columns = [c for c in feed.columns if c not in ("movement_id", "loaded_at")]
-    sets = _superset_sums(_corrections(feed, columns), len(columns)).checkpoint(eager=True)
+    sets = _superset_sums(_corrections(feed, columns, broadcast_bytes), len(columns)).checkpoint(eager=True)
     # One row for the empty set, which all corrections hold, and one for each column.
     alone = {r["changed"]: r["n"] for r in sets.where(F.bit_count("changed") <= 1).collect()}
     total = alone.get(0, 0)

@@ -8,7 +8,7 @@ import random
 from itertools import combinations
 
 from orepass.plans import queries
-from orepass.plans.redeliveries import corrections_together
+from orepass.plans.redeliveries import _delivered_again, corrections_together
 from orepass.sources.schemas import HAUL_MOVEMENTS
 from tests.conftest import data_root
 from tests.helpers import movement
@@ -42,6 +42,15 @@ def test_sets_equal_a_count_over_all_sets_of_columns(spark):
         assert got[s]["corrections"] == n and math.isclose(got[s]["lift"], lift)
 
 
+def test_only_deliveries_of_movements_that_came_again_are_compared(spark):
+    later = dt.datetime(2024, 3, 9)
+    rows = [movement(1), movement(1), movement(2), movement(2, loaded_at=later, shot="7", is_active=1), movement(3)]
+    feed = spark.createDataFrame(rows, HAUL_MOVEMENTS)
+    for limit in (1 << 20, 0):  # the ids broadcast, and joined with a shuffle
+        assert [r["movement_id"] for r in _delivered_again(feed, limit).collect()] == [2, 2]
+        assert [(set(r["columns"]), r["corrections"]) for r in corrections_together(feed, limit).collect()] == [({"shot", "is_active"}, 1)]
+
+
 def test_feeds_without_corrections_have_no_sets(spark):
     once = [movement(1), movement(1), movement(1, loaded_at=dt.datetime(2024, 3, 9)), movement(2, shot="7")]
     assert corrections_together(spark.createDataFrame(once, HAUL_MOVEMENTS)).isEmpty()
