@@ -39,10 +39,10 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFr
     return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(*keys)
 
 
-def affected_movements(stored: DataFrame, before: enrich.Prepared, after: enrich.Prepared, cfg: EnrichConfig) -> DataFrame:
-    """`movement_id` of the stored movements that the change from `before` to `after` can touch.
+def mark_affected(stored: DataFrame, before: enrich.Prepared, after: enrich.Prepared, cfg: EnrichConfig) -> DataFrame:
+    """`stored`, the enriched table, with `touched`: whether the change from `before` to `after` can touch the movement.
 
-    `stored` is the enriched table, with one row per movement_id.
+    Rows are not shuffled for it, unless the dumps that hold both touched and other movements are too many to broadcast.
     """
     changed = sized_broadcasts({n: changed_keys(getattr(before, n), getattr(after, n), k) for n, k in KEYS.items()},
                                cfg.broadcast_bytes, materialize=True)
@@ -67,10 +67,26 @@ def affected_movements(stored: DataFrame, before: enrich.Prepared, after: enrich
     same_labels = stored.sparkSession.range(1).select(
         before.ore_attr.eqNullSafe(after.ore_attr) & before.waste_attr.eqNullSafe(after.waste_attr)).first()[0]
     touched = F.coalesce(*hits, F.lit(False)) | (F.lit(not same_labels) & req & F.col("dump_id").isNotNull())
-    rows = m.select("movement_id", "dump_id", touched.alias("touched")).checkpoint(eager=True)
-    dumps = rows.where("touched and dump_id is not null").select("dump_id").distinct()
-    return rows.where("touched").select("movement_id").unionByName(
-        rows.where("not touched").join(dumps, "dump_id", "left_semi").select("movement_id"))
+    m = m.select(*stored.columns, touched.alias("_own"))
+    dumps = m.where("dump_id is not null").groupBy("dump_id").agg(F.max("_own").alias("_shared"), F.min("_own").alias("_all"))
+    partly = dumps.where("_shared and not _all").select("dump_id", "_shared").checkpoint(eager=True)
+    return enrich.with_dumps(m, partly, cfg).select(*stored.columns, F.coalesce(F.col("_shared"), F.col("_own")).alias("touched"))
+
+
+def affected_movements(stored: DataFrame, before: enrich.Prepared, after: enrich.Prepared, cfg: EnrichConfig) -> DataFrame:
+    """`movement_id` of the movements that `mark_affected` marks."""
+    return mark_affected(stored, before, after, cfg).where("touched").select("movement_id")
+
+
+def as_staged(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The feed columns of stored movements, ready to be enriched again as if they came from `staged`.
+
+    Enriching stored values again gives what the staged ones would give, but for a shift name that was filled
+    in a movement that is not required: it is cleared, since shifts may have other names now.
+    """
+    unnamed = staged.where("shift_name is null and not coalesce(required = 1, false)").select("movement_id", F.lit(True).alias("_unnamed"))
+    m = lookup(enrich.feed_columns(stored), unnamed, {"movement_id": F.col("movement_id")}, None)
+    return m.withColumn("shift_name", F.when(F.col("_unnamed").isNull(), F.col("shift_name"))).drop("_unnamed")
 
 
 def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -93,9 +109,9 @@ def rerun_affected(staged: DataFrame, stored: SnapshotTable, before: Tables, bef
     aliases = locations.append_aliases(after.location_aliases, found)
     now = enrich.prepare(after, aliases, cfg)
     last = stored.read(ENRICHED_MOVEMENTS)
-    touched = affected_movements(last, enrich.prepare(before, before_aliases, cfg), now, cfg).checkpoint(eager=True)
-    fresh = enrich.enriched_columns(enrich.enrich_frame(staged.join(touched, "movement_id", "left_semi"), after, aliases, cfg, prep=now))
-    path = stored.write(last.join(touched, "movement_id", "left_anti").select(*last.columns).unionByName(fresh))
-    updated = last.sparkSession.read.schema(ENRICHED_MOVEMENTS).parquet(path)
-    only = lambda df: df.join(touched, "movement_id", "left_semi")
-    return value_changes(only(last), only(updated))
+    marked = mark_affected(last, enrich.prepare(before, before_aliases, cfg), now, cfg)
+    old = marked.where("touched").select(*last.columns).checkpoint(eager=True)
+    again = as_staged(old, staged).checkpoint(eager=True)
+    fresh = enrich.enriched_columns(enrich.enrich_frame(again, after, aliases, cfg, prep=now)).checkpoint(eager=True)
+    stored.write(marked.where("not touched").select(*last.columns).unionByName(fresh))
+    return value_changes(old, fresh)

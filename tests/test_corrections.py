@@ -32,12 +32,16 @@ def _labels(t: Tables) -> Tables:
     return t.replace(target_labels=t.target_labels.withColumn("label_id", other))
 
 
+def _shifts(t: Tables) -> Tables:
+    return t.replace(shift_types=t.shift_types.withColumn("name", F.concat(F.lit("Old "), "name")))
+
+
 def _aliases(t: Tables):
     found = locations.discover_aliases(t.haul_movements, t.location_aliases, t.site_units, CFG)
     return locations.append_aliases(t.location_aliases, found)
 
 
-@pytest.mark.parametrize("folder, spoil", [("sf0.001", _names), ("odd", _zones_and_spotting), ("odd", _labels), ("odd", lambda t: t)])
+@pytest.mark.parametrize("folder, spoil", [("sf0.001", _names), ("odd", _zones_and_spotting), ("odd", _labels), ("odd", _shifts), ("odd", lambda t: t)])
 def test_equals_a_full_rerun(spark, folder, spoil):
     t = Tables.load(spark, f"{data_root()}/{folder}")
     staged = staging.latest_deliveries(t.haul_movements).checkpoint()
