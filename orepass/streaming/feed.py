@@ -25,6 +25,7 @@ from orepass.operators.classify import movement_class
 from orepass.operators.equipment import named_equipment
 from orepass.operators.lookup import lookup
 from orepass.plans import enrich
+from orepass.session import checkpoint_root
 from orepass.sources.schemas import ENRICHED_MOVEMENTS, HAUL_MOVEMENTS, LOCATION_ALIASES
 from orepass.sources.snapshots import AppendTable
 from orepass.sources.tables import Tables
@@ -135,8 +136,9 @@ def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, wor
     `<work>/enriched/batch_id=<id>`, replacing that folder if the batch is
     replayed. Aliases carry over to later batches through the store. The
     dump-wide ore/waste label depends on all movements of a dump, which may arrive in
-    different batches: each batch stores the summary of its dumps beside its rows, and
-    `read_enriched_batches` derives the label from all of them. Returns the output folder.
+    different batches: each batch stores its rows with the label that each would get alone, and beside them
+    the summary of its dumps, from which `read_enriched_batches` tells the dumps that
+    need another label. Returns the output folder.
     """
     store = AppendTable(spark, f"{work}/aliases")
     store.seed(tables.location_aliases.select("alias", "unit_name"))
@@ -150,21 +152,27 @@ def run_enrichment_stream(spark: SparkSession, landing: str, tables: Tables, wor
         labels = {"ore_attr": prep.ore_attr, "waste_attr": prep.waste_attr}
         enrich.dump_summary(m, prep, cfg).withColumns(labels).write.mode("overwrite").parquet(
             f"{out_root}/dumps/batch_id={batch_id}")
-        enrich.enriched_columns(enrich.row_frame(m, prep, cfg)).write.mode("overwrite").parquet(
+        enrich.enriched_columns(enrich.labelled_alone(enrich.row_frame(m, prep, cfg), prep, cfg)).write.mode("overwrite").parquet(
             f"{out_root}/rows/batch_id={batch_id}")
 
     _run(feed_stream(spark, landing, max_files_per_trigger), handle, f"{work}/_checkpoint_enrich")
     return out_root
 
 
-def read_enriched_batches(spark: SparkSession, out_root: str) -> DataFrame:
-    """All batches written by `run_enrichment_stream`, with the enriched movements' columns."""
-    dumps = spark.read.parquet(f"{out_root}/dumps").groupBy("dump_id").agg(
-        *[F.max(c).alias(c) for c in ("_d_ore", "_d_any", "_d_req_src")], F.min("_d_src_attr").alias("_d_src_attr"),
-        F.max("ore_attr").alias("ore_attr"), F.max("waste_attr").alias("waste_attr"))
-    label = enrich.dump_label_id(F.col("ore_attr"), F.col("waste_attr"))
-    rows = enrich.attach_dump_summary(spark.read.parquet(f"{out_root}/rows"), dumps)
-    shared = F.when((F.col("required") == 1) & F.col("dump_id").isNotNull(), label)
+def read_enriched_batches(spark: SparkSession, out_root: str, cfg: EnrichConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All batches written by `run_enrichment_stream`, with the enriched movements' columns.
+
+    Only dumps whose movements would get different labels alone, or in their own batches, are looked up.
+    """
+    checkpoint_root(spark)
+    label = F.coalesce(enrich.dump_label_id(F.col("ore_attr"), F.col("waste_attr")), F.lit(-1))
+    dumps = spark.read.parquet(f"{out_root}/dumps").withColumn("in_batch", label).groupBy("dump_id").agg(
+        *[F.max(c).alias(c) for c in ("_d_ore", "_d_any", "_d_req_src", "ore_attr", "waste_attr", "_mixed")],
+        F.min("_d_src_attr").alias("_d_src_attr"), F.min("in_batch").alias("low"), F.max("in_batch").alias("high"))
+    mixed = dumps.withColumn("_label", label).where("_mixed or low != _label or high != _label").select("dump_id", "_label")
+    rows = enrich.with_dumps(spark.read.parquet(f"{out_root}/rows"), mixed.checkpoint(eager=True), cfg)
+    shared = F.when(F.col("_label").isNull() | F.coalesce(F.col("required") != 1, F.lit(True)), F.col("ore_waste_attr_id")).when(
+        F.col("_label") != -1, F.col("_label"))
     return rows.withColumn("ore_waste_attr_id", shared).select(*ENRICHED_MOVEMENTS.fieldNames())
 
 
