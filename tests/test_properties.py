@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import dataclasses
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,27 @@ def test_plan_has_no_python_udf_nested_loop_or_cartesian_join(spark):
     assert plan.count("ShuffledHashJoin") + plan.count("SortMergeJoin") <= 1
 
 
+@pytest.mark.parametrize("again", [False, True])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, tmp_path, again):
+    tables = Tables.load(spark, f"{data_root()}/sf0.001")
+    feed = tables.haul_movements
+    if again:  # on its own stored table, with new deliveries
+        enrich.enrich_movements(feed, tables, tables.location_aliases, CFG).write.parquet(str(tmp_path / "stored"))
+        stored = spark.read.parquet(str(tmp_path / "stored"))
+        released = stored.withColumn("required", F.when(class_is_valid(), 0).otherwise(F.col("required")))
+        feed = released.unionByName(feed, allowMissingColumns=True)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows no code before it runs
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            enrich.enrich_movements(feed, tables, tables.location_aliases, CFG).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
+    assert len(sizes) > 10 and max(sizes) <= 8000, sizes
+
+
 def test_partitioning_and_row_order_do_not_matter(spark):
     root = f"{data_root()}/sf0.001"
     tables = Tables.load(spark, root)
